@@ -65,14 +65,70 @@ def seasonal_fences(daily: DataFrame, k: float = 1.5, smooth: int = 3, keys=(KEY
     return q.select(*keys, "day_of_year", "q1", "q3", F.avg(raw_lo).over(w).alias("lower"), F.avg(raw_hi).over(w).alias("upper"))
 
 
+def _trim_series(day_of_year, values, max_iter: int, k: float, smooth: int = 3):
+    """Fixpoint of fence-and-refill on one series in day order; returns (values, rounds, converged)."""
+    import numpy as np
+    import pandas as pd
+
+    x = np.asarray(values, dtype=float).copy()
+    doy = np.asarray(day_of_year)
+    order = np.unique(doy)
+    idx = np.searchsorted(order, doy)
+    positions = np.arange(len(x), dtype=float)
+    rounds, converged = 0, False
+    for _ in range(max_iter):
+        rounds += 1
+        frame = pd.DataFrame({"d": doy, "x": x})
+        q = frame.groupby("d")["x"].quantile([0.25, 0.75]).unstack().reindex(order)
+        iqr = q[0.75] - q[0.25]
+        lower = (q[0.25] - k * iqr).rolling(smooth, min_periods=1).mean().to_numpy()
+        upper = (q[0.75] + k * iqr).rolling(smooth, min_periods=1).mean().to_numpy()
+        with np.errstate(invalid="ignore"):
+            out = (x < lower[idx]) | (x > upper[idx])
+        nulled = int(out.sum())
+        x[out] = np.nan
+        present = ~np.isnan(x)
+        if present.any():
+            first = np.argmax(present)
+            fill = np.interp(positions, positions[present], x[present])
+            fill[:first] = np.nan
+            x = np.where(present, x, fill)
+        if nulled == 0:
+            converged = True
+            break
+    return x, rounds, converged
+
+
 def trim_outliers(daily: DataFrame, max_iter: int = 100, k: float = 1.5) -> DataFrame:
     """Null values outside the seasonal fences and refill them by interpolation, per zone,
     until a round nulls nothing or ``max_iter`` rounds have run.
 
-    Each round is one Spark job over the zones still active; the state is checkpointed to the
-    cluster's checkpoint folder every round so lineage stays one round long. The driver only
-    asks whether any zone is still active. Output: demand after the last round, the rounds run
-    per zone and whether its last round nulled nothing.
+    Zones are independent and each zone's daily series is bounded by the monitored time span,
+    so the whole fixpoint of one zone runs inside one grouped task (``applyInPandas``): no
+    per-round Spark job and no lineage growing with the rounds. ``trim_outliers_rounds`` is the
+    same computation as checkpointed Spark rounds. Output: demand after the last round, the
+    rounds run per zone and whether its last round nulled nothing.
+    """
+    import pandas as pd
+
+    def per_zone(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("day")
+        values, rounds, converged = _trim_series(pdf["day_of_year"].to_numpy(), pdf["demand"].to_numpy(dtype=float), max_iter, k)
+        return pd.DataFrame(
+            {KEY: pdf[KEY].to_numpy(), "day": pdf["day"].to_numpy(), "demand": values,
+             "rounds": rounds, "converged": converged}
+        )
+
+    schema = f"{KEY} long, day date, demand double, rounds int, converged boolean"
+    return daily.select(KEY, "day", "day_of_year", "demand").groupBy(KEY).applyInPandas(per_zone, schema=schema)
+
+
+def trim_outliers_rounds(daily: DataFrame, max_iter: int = 100, k: float = 1.5) -> DataFrame:
+    """``trim_outliers`` as one Spark job per round over the zones still active.
+
+    The state is checkpointed to the cluster's checkpoint folder every round so lineage stays
+    one round long; the driver only asks whether any zone is still active. Suited to few,
+    very long series; the grouped form is faster when each series fits one task.
     """
     spark = daily.sparkSession
     ensure_checkpoint_dir(spark)

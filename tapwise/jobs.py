@@ -411,3 +411,123 @@ def stream_telemetry_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     from tapwise.streaming.jobs import stream_telemetry_daily as run
 
     return run(spark, landing_files(data_dir, "telemetry"), new_run_dir(spark, "stream_telemetry"))
+
+
+# --- geography ------------------------------------------------------------------------------
+
+def service_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tapwise.plans import geo
+
+    return geo.service_areas(_t(spark, data_dir).areas)
+
+
+def area_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tapwise.plans import geo
+
+    return geo.area_centroids(_t(spark, data_dir).areas)
+
+
+def area_web_mercator(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tapwise.plans import geo
+
+    return geo.area_web_mercator(_t(spark, data_dir).areas)
+
+
+# --- regression and panel models ------------------------------------------------------------
+
+def class_totals_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    return DL.class_totals_by_region_year(segment_cluster_yearly_frame(spark, data_dir))
+
+
+def ols_demand_year_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tapwise.plans import models
+
+    return models.ols_demand_year_class(class_totals_frame(spark, data_dir))
+
+
+def regression_fit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tapwise.plans import models
+
+    return models.regression_fit_metrics(class_totals_frame(spark, data_dir))
+
+
+def _panel_model(spark: SparkSession, data_dir: str, fit_years):
+    from tapwise.plans import panel
+
+    totals = class_totals_frame(spark, data_dir).persist()
+    return panel.PanelModel(consolidated_frame(spark, data_dir), totals, fit_years)
+
+
+def random_effects_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients of the household and business random-effects fits on 2011-2017."""
+    from tapwise.plans import panel
+
+    model = _panel_model(spark, data_dir, panel.TRAIN)
+    return panel.coefficients(spark, model.fits)
+
+
+def variance_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tapwise.plans import panel
+
+    model = _panel_model(spark, data_dir, panel.TRAIN)
+    return panel.variance_table(spark, model.fits)
+
+
+def panel_predict_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fixed-part predictions of the training fit summed per class and year, 2011-2018."""
+    from tapwise.plans import panel
+
+    model = _panel_model(spark, data_dir, panel.TRAIN)
+    return panel.yearly_sums(model.predict(panel.REFIT))
+
+
+def panel_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tapwise.plans import panel
+
+    return panel.panel_forecast_error(_panel_model(spark, data_dir, panel.TRAIN))
+
+
+def coverage_ratio_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tapwise.plans import panel
+
+    return panel.coverage_ratio(class_totals_frame(spark, data_dir))
+
+
+def scenario_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tapwise.plans import panel
+
+    model = _panel_model(spark, data_dir, panel.REFIT)
+    return panel.scenario_forecast(model, consolidated_frame(spark, data_dir))
+
+
+def gross_up_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tapwise.plans import panel
+
+    model = _panel_model(spark, data_dir, panel.REFIT)
+    forecast = panel.scenario_forecast(model, consolidated_frame(spark, data_dir))
+    return panel.gross_up(forecast, panel.coverage_ratio(model.class_totals), scenarios=(0,))
+
+
+def forecast_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tapwise.plans import panel
+
+    model = _panel_model(spark, data_dir, panel.REFIT)
+    forecast = panel.scenario_forecast(model, consolidated_frame(spark, data_dir))
+    grossed = panel.gross_up(forecast, panel.coverage_ratio(model.class_totals), scenarios=(0, 1, 2))
+    return panel.forecast_comparison(grossed)
+
+
+def panel_scenario_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole regional job: fit on 2011-2017 and test on 2018 (errors written), refit on
+    2011-2018, forecast 2019-2026 under the three scenarios and gross up by coverage."""
+    from tapwise.plans import panel
+
+    out = new_run_dir(spark, "panel_scenarios")
+    test_model = _panel_model(spark, data_dir, panel.TRAIN)
+    panel.panel_forecast_error(test_model).write.mode("overwrite").parquet(f"{out}/test_error")
+    model = _panel_model(spark, data_dir, panel.REFIT)
+    panel.coefficients(spark, model.fits).write.mode("overwrite").parquet(f"{out}/coefficients")
+    forecast = panel.scenario_forecast(model, consolidated_frame(spark, data_dir))
+    grossed = panel.gross_up(forecast, panel.coverage_ratio(model.class_totals), scenarios=(0, 1, 2))
+    grossed.write.mode("overwrite").parquet(f"{out}/forecast")
+    return spark.read.parquet(f"{out}/forecast")

@@ -531,3 +531,47 @@ def panel_scenario_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     grossed = panel.gross_up(forecast, panel.coverage_ratio(model.class_totals), scenarios=(0, 1, 2))
     grossed.write.mode("overwrite").parquet(f"{out}/forecast")
     return spark.read.parquet(f"{out}/forecast")
+
+
+# --- seasonal forecasting -------------------------------------------------------------------
+
+def zone_unit_root_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tapwise.plans import forecasting as FC
+
+    return FC.zone_unit_root_test(monthly_zone_demand(spark, data_dir))
+
+
+def zone_stl_decompose(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tapwise.plans import forecasting as FC
+
+    return FC.zone_stl_decompose(monthly_zone_demand(spark, data_dir))
+
+
+def zone_sarimax_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tapwise.plans import forecasting as FC
+
+    return FC.zone_sarimax_fit(monthly_zone_demand(spark, data_dir))
+
+
+def zone_order_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tapwise.plans import forecasting as FC
+
+    return FC.zone_order_selection(monthly_zone_demand(spark, data_dir))
+
+
+def zone_forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tapwise.plans import forecasting as FC
+
+    return FC.zone_forecast_intervals(monthly_zone_demand(spark, data_dir))
+
+
+def zone_residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tapwise.plans import forecasting as FC
+
+    return FC.zone_residual_diagnostics(monthly_zone_demand(spark, data_dir))
+
+
+def seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tapwise.plans import forecasting as FC
+
+    return FC.seasonal_forecast(monthly_zone_demand(spark, data_dir))

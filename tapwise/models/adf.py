@@ -1,0 +1,81 @@
+"""Augmented Dickey-Fuller unit-root test with a constant, lag order chosen by AIC.
+
+p-values and critical values use MacKinnon's published response surfaces for the
+constant-only case with one variable (MacKinnon 1994 for p-values, 2010 for critical values).
+"""
+
+from __future__ import annotations
+
+import math
+from statistics import NormalDist
+
+import numpy as np
+
+# MacKinnon (1994) p-value surface, constant, one variable: bounds, switch point, and
+# polynomial coefficients (constant first) for small and large test statistics.
+TAU_MAX = 2.74
+TAU_MIN = -18.83
+TAU_STAR = -1.61
+TAU_SMALL_P = [2.1659, 1.4412, 0.038269]
+TAU_LARGE_P = [1.7339, 0.93202, -0.12745, -0.010368]
+# MacKinnon (2010) critical values, constant, one variable: b0 + b1/T + b2/T^2 + b3/T^3.
+CRITICAL = {
+    "1%": [-3.43035, -6.5393, -16.786, -79.433],
+    "5%": [-2.86154, -2.8903, -4.234, -40.040],
+    "10%": [-2.56677, -1.5384, -2.809, 0.0],
+}
+
+
+def mackinnon_p(stat: float) -> float:
+    if stat > TAU_MAX:
+        return 1.0
+    if stat < TAU_MIN:
+        return 0.0
+    coefs = TAU_SMALL_P if stat <= TAU_STAR else TAU_LARGE_P
+    return NormalDist().cdf(sum(c * stat ** i for i, c in enumerate(coefs)))
+
+
+def critical_values(nobs: int) -> dict[str, float]:
+    return {k: b[0] + b[1] / nobs + b[2] / nobs ** 2 + b[3] / nobs ** 3 for k, b in CRITICAL.items()}
+
+
+def _ols(y: np.ndarray, X: np.ndarray):
+    beta, *_ = np.linalg.lstsq(X, y, rcond=None)
+    resid = y - X @ beta
+    n, k = X.shape
+    rss = float(resid @ resid)
+    sigma2 = rss / (n - k)
+    cov = sigma2 * np.linalg.pinv(X.T @ X)
+    loglik = -n / 2 * (math.log(2 * math.pi) + math.log(rss / n) + 1)
+    return beta, np.sqrt(np.diag(cov)), loglik
+
+
+def adf(x, max_lag: int | None = None) -> dict:
+    """Statistic, p-value, used lag, observations and critical values."""
+    x = np.asarray(x, dtype=float)
+    n = len(x)
+    if max_lag is None:
+        max_lag = int(math.ceil(12 * (n / 100.0) ** 0.25))
+    max_lag = max(0, min(max_lag, n // 2 - 2))
+    dx = np.diff(x)
+
+    def design(lag: int, start: int):
+        rows = np.arange(start, len(dx))
+        cols = [np.ones(len(rows)), x[rows]]
+        cols += [dx[rows - i] for i in range(1, lag + 1)]
+        return dx[rows], np.column_stack(cols)
+
+    # Choose the lag by AIC on a common sample, then refit on all rows that lag allows.
+    best_lag, best_aic = 0, float("inf")
+    for lag in range(max_lag + 1):
+        y, X = design(lag, max_lag)
+        _, _, ll = _ols(y, X)
+        aic = 2 * X.shape[1] - 2 * ll
+        if aic < best_aic:
+            best_lag, best_aic = lag, aic
+    y, X = design(best_lag, best_lag)
+    beta, se, _ = _ols(y, X)
+    stat = float(beta[1] / se[1]) if se[1] > 0 else float("nan")
+    nobs = len(y)
+    return {"statistic": stat, "p_value": mackinnon_p(stat) if math.isfinite(stat) else float("nan"),
+            "used_lag": best_lag, "nobs": nobs, "critical": critical_values(nobs), "aic": best_aic}

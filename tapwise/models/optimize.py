@@ -1,0 +1,45 @@
+"""Derivative-free minimisation (Nelder-Mead simplex) for small likelihood problems."""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def nelder_mead(fun, x0, step: float = 0.1, max_iter: int = 2000, xtol: float = 1e-7, ftol: float = 1e-9):
+    """Minimise ``fun`` from ``x0``; returns (x, f, converged)."""
+    x0 = np.asarray(x0, dtype=float)
+    k = len(x0)
+    if k == 0:
+        return x0, float(fun(x0)), True
+    simplex = [x0]
+    for i in range(k):
+        v = x0.copy()
+        v[i] = v[i] + step if v[i] == 0 else v[i] * (1 + step) + step / 2
+        simplex.append(v)
+    simplex = np.array(simplex)
+    values = np.array([fun(v) for v in simplex])
+    for _ in range(max_iter):
+        order = np.argsort(values)
+        simplex, values = simplex[order], values[order]
+        if np.max(np.abs(simplex[1:] - simplex[0])) < xtol and np.max(np.abs(values[1:] - values[0])) < ftol:
+            return simplex[0], float(values[0]), True
+        centroid = simplex[:-1].mean(axis=0)
+        worst = simplex[-1]
+        reflected = centroid + (centroid - worst)
+        fr = fun(reflected)
+        if fr < values[0]:
+            expanded = centroid + 2 * (centroid - worst)
+            fe = fun(expanded)
+            simplex[-1], values[-1] = (expanded, fe) if fe < fr else (reflected, fr)
+        elif fr < values[-2]:
+            simplex[-1], values[-1] = reflected, fr
+        else:
+            contracted = centroid + 0.5 * (worst - centroid) if fr >= values[-1] else centroid + 0.5 * (reflected - centroid)
+            fc = fun(contracted)
+            if fc < min(fr, values[-1]):
+                simplex[-1], values[-1] = contracted, fc
+            else:
+                simplex[1:] = simplex[0] + 0.5 * (simplex[1:] - simplex[0])
+                values[1:] = [fun(v) for v in simplex[1:]]
+    order = np.argsort(values)
+    return simplex[order][0], float(values[order][0]), False

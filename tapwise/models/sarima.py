@@ -1,0 +1,232 @@
+"""Seasonal ARIMA by exact Gaussian likelihood (Kalman filter) for one monthly series.
+
+The series is differenced (d regular, D seasonal) and the remaining ARMA with multiplicative
+seasonal polynomials is written in state-space form with a stationary initial covariance.
+The innovation variance is concentrated out; AR and MA parameters are mapped through partial
+autocorrelations (tanh) so every candidate is stationary and invertible; Nelder-Mead finds
+the maximum. Forecast standard errors use the psi-weights of the full integrated model.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass, field
+
+import numpy as np
+
+from tapwise.models.optimize import nelder_mead
+
+
+@dataclass
+class SarimaFit:
+    order: tuple
+    seasonal: tuple
+    params: dict
+    sigma2: float
+    loglik: float
+    aic: float
+    nobs: int
+    converged: bool
+    status: str = "ok"
+    residuals: np.ndarray = field(default_factory=lambda: np.zeros(0))
+    std_residuals: np.ndarray = field(default_factory=lambda: np.zeros(0))
+
+
+def _pacf_to_coefs(r: np.ndarray) -> np.ndarray:
+    """Partial autocorrelations in (-1, 1) to stationary AR coefficients (Durbin-Levinson)."""
+    phi = np.zeros(0)
+    for k, rk in enumerate(r):
+        phi = np.append(phi - rk * phi[::-1], rk) if k else np.array([rk])
+    return phi
+
+
+def _constrain(u: np.ndarray) -> np.ndarray:
+    return _pacf_to_coefs(np.tanh(u)) if len(u) else np.zeros(0)
+
+
+def _unconstrain(c: np.ndarray) -> np.ndarray:
+    """Inverse of ``_constrain`` for a stationary coefficient vector (reverse Durbin-Levinson)."""
+    c = np.array(c, dtype=float)
+    r = np.zeros(len(c))
+    for k in range(len(c) - 1, -1, -1):
+        rk = np.clip(c[k], -0.999, 0.999)
+        r[k] = rk
+        if k:
+            c = (c[:k] + rk * c[:k][::-1]) / (1 - rk * rk)
+    return np.arctanh(r)
+
+
+def _poly_mul(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.convolve(a, b)
+
+
+def _lag_poly(coefs: np.ndarray, step: int, sign: float) -> np.ndarray:
+    """1 + sign * sum c_i L^(i*step) as a coefficient array in powers of L."""
+    p = np.zeros(len(coefs) * step + 1)
+    p[0] = 1.0
+    for i, c in enumerate(coefs):
+        p[(i + 1) * step] = sign * c
+    return p
+
+
+def difference(y: np.ndarray, d: int, D: int, s: int) -> np.ndarray:
+    w = np.asarray(y, dtype=float)
+    for _ in range(d):
+        w = w[1:] - w[:-1]
+    for _ in range(D):
+        w = w[s:] - w[:-s]
+    return w
+
+
+class _Model:
+    def __init__(self, order, seasonal):
+        self.p, self.d, self.q = order
+        self.P, self.D, self.Q, self.s = seasonal
+        self.k = self.p + self.q + self.P + self.Q
+
+    def polys(self, u: np.ndarray):
+        i = 0
+        ar = _constrain(u[i:i + self.p]); i += self.p
+        ma = -_constrain(u[i:i + self.q]); i += self.q
+        sar = _constrain(u[i:i + self.P]); i += self.P
+        sma = -_constrain(u[i:i + self.Q]); i += self.Q
+        ar_poly = _poly_mul(_lag_poly(ar, 1, -1.0), _lag_poly(sar, self.s, -1.0))
+        ma_poly = _poly_mul(_lag_poly(ma, 1, 1.0), _lag_poly(sma, self.s, 1.0))
+        return ar, ma, sar, sma, ar_poly, ma_poly
+
+
+def _state_space(ar_poly: np.ndarray, ma_poly: np.ndarray):
+    phi = -ar_poly[1:]
+    theta = ma_poly[1:]
+    r = max(len(phi), len(theta) + 1, 1)
+    T = np.zeros((r, r))
+    T[: len(phi), 0] = phi
+    T[: r - 1, 1:] = np.eye(r - 1)
+    R = np.zeros(r)
+    R[0] = 1.0
+    R[1 : 1 + len(theta)] = theta
+    return T, R
+
+
+def _stationary_cov(T: np.ndarray, R: np.ndarray, tol: float = 1e-10, max_doublings: int = 60) -> np.ndarray:
+    """Solution of P = T P T' + R R' by doubling: P = sum_k T^k R R' T'^k in log2 steps."""
+    P = np.outer(R, R)
+    A = T.copy()
+    for _ in range(max_doublings):
+        step = A @ P @ A.T
+        P = P + step
+        if np.max(np.abs(step)) <= tol * max(1.0, np.max(np.abs(P))):
+            break
+        A = A @ A
+    return (P + P.T) / 2
+
+
+def kalman(w: np.ndarray, T: np.ndarray, R: np.ndarray):
+    """Innovations and their variances (unit innovation variance) plus the final state.
+
+    Once the prediction variance stops changing the filter has reached its steady state, and
+    the remaining steps reuse the fixed gain (vector updates only).
+    """
+    r = len(R)
+    a = np.zeros(r)
+    P = _stationary_cov(T, R)
+    Q = np.outer(R, R)
+    n = len(w)
+    v = np.zeros(n)
+    F = np.zeros(n)
+    steady = False
+    K = np.zeros(r)
+    Tt = T.T
+    f = 1.0
+    for t in range(n):
+        if not steady:
+            f = P[0, 0] if P[0, 0] > 1e-12 else 1e-12
+            K = P[:, 0] / f
+            P = T @ (P - K[:, None] * P[0]) @ Tt + Q
+            steady = abs(P[0, 0] - f) <= 1e-10 * f
+        F[t] = f
+        v[t] = w[t] - a[0]
+        a = T @ (a + K * v[t])
+    return v, F, a, P
+
+
+def _neg_loglik(u, model: _Model, w: np.ndarray):
+    *_, ar_poly, ma_poly = model.polys(u)
+    T, R = _state_space(ar_poly, ma_poly)
+    v, F, _, _ = kalman(w, T, R)
+    n = len(w)
+    sigma2 = float(np.mean(v * v / F))
+    if not np.isfinite(sigma2) or sigma2 <= 0:
+        return 1e12
+    return 0.5 * n * (math.log(2 * math.pi) + 1 + math.log(sigma2)) + 0.5 * float(np.sum(np.log(F)))
+
+
+def fit(y, order=(0, 0, 3), seasonal=(0, 1, 1, 12)) -> SarimaFit:
+    """Maximum-likelihood fit; a failed fit returns status 'failed' instead of raising."""
+    model = _Model(order, seasonal)
+    w = difference(np.asarray(y, dtype=float), model.d, model.D, model.s)
+    n_params = model.k + 1
+    if len(w) <= n_params + 2 or not np.all(np.isfinite(w)):
+        return SarimaFit(order, seasonal, {}, float("nan"), float("nan"), float("nan"), len(w), False, "too_short")
+    u, nll, ok = nelder_mead(lambda x: _neg_loglik(x, model, w), np.zeros(model.k), step=0.2,
+                             max_iter=200 * max(1, model.k), xtol=1e-4, ftol=1e-6)
+    ar, ma, sar, sma, ar_poly, ma_poly = model.polys(u)
+    T, R = _state_space(ar_poly, ma_poly)
+    v, F, _, _ = kalman(w, T, R)
+    sigma2 = float(np.mean(v * v / F))
+    params = {}
+    params.update({f"ar.L{i + 1}": float(c) for i, c in enumerate(ar)})
+    params.update({f"ma.L{i + 1}": float(c) for i, c in enumerate(ma)})
+    params.update({f"ar.S.L{(i + 1) * model.s}": float(c) for i, c in enumerate(sar)})
+    params.update({f"ma.S.L{(i + 1) * model.s}": float(c) for i, c in enumerate(sma)})
+    params["sigma2"] = sigma2
+    loglik = -nll
+    return SarimaFit(order, seasonal, params, sigma2, loglik, 2 * n_params - 2 * loglik, len(w), ok, "ok", v,
+                     v / np.sqrt(F * sigma2))
+
+
+def _full_polys(f: SarimaFit):
+    model = _Model(f.order, f.seasonal)
+    ar = np.array([f.params[f"ar.L{i + 1}"] for i in range(model.p)])
+    ma = np.array([f.params[f"ma.L{i + 1}"] for i in range(model.q)])
+    sar = np.array([f.params[f"ar.S.L{(i + 1) * model.s}"] for i in range(model.P)])
+    sma = np.array([f.params[f"ma.S.L{(i + 1) * model.s}"] for i in range(model.Q)])
+    ar_poly = _poly_mul(_lag_poly(ar, 1, -1.0), _lag_poly(sar, model.s, -1.0))
+    ma_poly = _poly_mul(_lag_poly(ma, 1, 1.0), _lag_poly(sma, model.s, 1.0))
+    return model, ar_poly, ma_poly
+
+
+def forecast(f: SarimaFit, y, steps: int, z: float = 1.959963984540054):
+    """Mean, standard error and 95% bounds of the next ``steps`` values of ``y``."""
+    y = np.asarray(y, dtype=float)
+    model, ar_poly, ma_poly = _full_polys(f)
+    w = difference(y, model.d, model.D, model.s)
+    T, R = _state_space(ar_poly, ma_poly)
+    _, _, a, _ = kalman(w, T, R)
+    w_hat = []
+    for _ in range(steps):
+        w_hat.append(a[0])
+        a = T @ a
+    # Integrate the differenced forecasts back to levels.
+    levels = list(y)
+    integ = np.array([1.0])
+    for _ in range(model.d):
+        integ = _poly_mul(integ, np.array([1.0, -1.0]))
+    for _ in range(model.D):
+        seas = np.zeros(model.s + 1)
+        seas[0], seas[-1] = 1.0, -1.0
+        integ = _poly_mul(integ, seas)
+    for h in range(steps):
+        val = w_hat[h] - sum(integ[j] * levels[-j] for j in range(1, len(integ)))
+        levels.append(val)
+    mean = np.array(levels[len(y):])
+    # psi weights of ma / (ar * integ)
+    denom = _poly_mul(ar_poly, integ)
+    psi = np.zeros(steps)
+    for j in range(steps):
+        acc = ma_poly[j] if j < len(ma_poly) else 0.0
+        for i in range(1, min(j, len(denom) - 1) + 1):
+            acc -= denom[i] * psi[j - i]
+        psi[j] = acc
+    se = np.sqrt(f.sigma2 * np.cumsum(psi ** 2))
+    return mean, se, mean - z * se, mean + z * se

@@ -1,0 +1,78 @@
+"""Seasonal-trend decomposition by loess (Cleveland, Cleveland, McRae and Terpenning, 1990).
+
+Non-robust STL for one evenly spaced series: inner loop of cycle-subseries smoothing, low-pass
+filtering of the seasonal, and trend smoothing. Windows default to those of the common
+implementations for a period p: seasonal 7, trend the next odd integer at least
+1.5 p / (1 - 1.5 / 7), low-pass the next odd integer above p. Loess is evaluated at every point.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+
+
+def _next_odd(x: float) -> int:
+    n = int(math.ceil(x))
+    return n if n % 2 == 1 else n + 1
+
+
+def loess(x: np.ndarray, y: np.ndarray, at: np.ndarray, span: int, degree: int = 1) -> np.ndarray:
+    """Local polynomial fit with tricube weights over the ``span`` nearest points."""
+    n = len(x)
+    out = np.empty(len(at))
+    for i, x0 in enumerate(at):
+        d = np.abs(x - x0)
+        if span <= n:
+            h = np.partition(d, span - 1)[span - 1]
+        else:
+            h = d.max() + (span - n) / 2.0
+        h = max(h, 1e-12)
+        u = np.clip(d / h, 0.0, 1.0)
+        w = (1 - u ** 3) ** 3
+        if w.sum() <= 0:
+            out[i] = np.nan
+            continue
+        if degree == 0:
+            out[i] = np.sum(w * y) / w.sum()
+            continue
+        xm = np.sum(w * x) / w.sum()
+        var = np.sum(w * (x - xm) ** 2)
+        ym = np.sum(w * y) / w.sum()
+        slope = np.sum(w * (x - xm) * (y - ym)) / var if var > 1e-12 * max(1.0, h * h) else 0.0
+        out[i] = ym + slope * (x0 - xm)
+    return out
+
+
+def _moving_average(v: np.ndarray, n: int) -> np.ndarray:
+    c = np.cumsum(np.insert(v, 0, 0.0))
+    return (c[n:] - c[:-n]) / n
+
+
+def stl(y, period: int = 12, seasonal: int = 7, trend: int | None = None, low_pass: int | None = None,
+        inner: int = 2) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Returns (seasonal, trend, residual) arrays of the same length as ``y``."""
+    y = np.asarray(y, dtype=float)
+    n = len(y)
+    trend = trend or _next_odd(1.5 * period / (1 - 1.5 / seasonal))
+    low_pass = low_pass or _next_odd(period + 1)
+    t = np.zeros(n)
+    s = np.zeros(n)
+    pos = np.arange(n, dtype=float)
+    for _ in range(inner):
+        detr = y - t
+        cycle = np.zeros(n + 2 * period)
+        for k in range(period):
+            idx = np.arange(k, n, period)
+            if len(idx) == 0:
+                continue
+            xs = np.arange(len(idx), dtype=float)
+            ext = np.arange(-1, len(idx) + 1, dtype=float)
+            sm = loess(xs, detr[idx], ext, seasonal)
+            cycle[k + period * np.arange(len(ext)).astype(int)] = sm
+        low = _moving_average(_moving_average(_moving_average(cycle, period), period), 3)
+        low = loess(pos, low, pos, low_pass)
+        s = cycle[period:period + n] - low
+        t = loess(pos, y - s, pos, trend)
+    return s, t, y - s - t

@@ -451,11 +451,16 @@ def regression_fit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.regression_fit_metrics(class_totals_frame(spark, data_dir))
 
 
-def _panel_model(spark: SparkSession, data_dir: str, fit_years):
+def _panel_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Consolidated features and class totals, cached: both are regions x years in size."""
+    return consolidated_frame(spark, data_dir).persist(), class_totals_frame(spark, data_dir).persist()
+
+
+def _panel_model(spark: SparkSession, data_dir: str, fit_years, inputs=None):
     from tapwise.plans import panel
 
-    totals = class_totals_frame(spark, data_dir).persist()
-    return panel.PanelModel(consolidated_frame(spark, data_dir), totals, fit_years)
+    consolidated, totals = inputs or _panel_inputs(spark, data_dir)
+    return panel.PanelModel(consolidated, totals, fit_years)
 
 
 def random_effects_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -496,23 +501,26 @@ def coverage_ratio_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def scenario_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     from tapwise.plans import panel
 
-    model = _panel_model(spark, data_dir, panel.REFIT)
-    return panel.scenario_forecast(model, consolidated_frame(spark, data_dir))
+    inputs = _panel_inputs(spark, data_dir)
+    model = _panel_model(spark, data_dir, panel.REFIT, inputs)
+    return panel.scenario_forecast(model, inputs[0])
 
 
 def gross_up_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     from tapwise.plans import panel
 
-    model = _panel_model(spark, data_dir, panel.REFIT)
-    forecast = panel.scenario_forecast(model, consolidated_frame(spark, data_dir))
+    inputs = _panel_inputs(spark, data_dir)
+    model = _panel_model(spark, data_dir, panel.REFIT, inputs)
+    forecast = panel.scenario_forecast(model, inputs[0])
     return panel.gross_up(forecast, panel.coverage_ratio(model.class_totals), scenarios=(0,))
 
 
 def forecast_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     from tapwise.plans import panel
 
-    model = _panel_model(spark, data_dir, panel.REFIT)
-    forecast = panel.scenario_forecast(model, consolidated_frame(spark, data_dir))
+    inputs = _panel_inputs(spark, data_dir)
+    model = _panel_model(spark, data_dir, panel.REFIT, inputs)
+    forecast = panel.scenario_forecast(model, inputs[0])
     grossed = panel.gross_up(forecast, panel.coverage_ratio(model.class_totals), scenarios=(0, 1, 2))
     return panel.forecast_comparison(grossed)
 
@@ -523,11 +531,12 @@ def panel_scenario_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     from tapwise.plans import panel
 
     out = new_run_dir(spark, "panel_scenarios")
-    test_model = _panel_model(spark, data_dir, panel.TRAIN)
+    inputs = _panel_inputs(spark, data_dir)
+    test_model = _panel_model(spark, data_dir, panel.TRAIN, inputs)
     panel.panel_forecast_error(test_model).write.mode("overwrite").parquet(f"{out}/test_error")
-    model = _panel_model(spark, data_dir, panel.REFIT)
+    model = _panel_model(spark, data_dir, panel.REFIT, inputs)
     panel.coefficients(spark, model.fits).write.mode("overwrite").parquet(f"{out}/coefficients")
-    forecast = panel.scenario_forecast(model, consolidated_frame(spark, data_dir))
+    forecast = panel.scenario_forecast(model, inputs[0])
     grossed = panel.gross_up(forecast, panel.coverage_ratio(model.class_totals), scenarios=(0, 1, 2))
     grossed.write.mode("overwrite").parquet(f"{out}/forecast")
     return spark.read.parquet(f"{out}/forecast")

@@ -18,20 +18,35 @@ from tapwise.operators.ordering import global_positions
 
 
 def gram(df: DataFrame, cols: Sequence[str]) -> tuple[np.ndarray, int]:
-    """Cross-product matrix of the columns (rows with a null are skipped) and the row count."""
+    """Cross-product matrix of the columns (rows with a null are skipped) and the row count.
+
+    Each partition multiplies its Arrow batches into one k x k block (BLAS on NumPy arrays);
+    only one block per partition reaches the driver, where the blocks are added.
+    """
+    import pandas as pd
+
     cols = list(cols)
-    complete = df.na.drop(subset=cols)
-    exprs = [F.count(F.lit(1)).alias("__n")]
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            exprs.append(F.sum(F.col(a) * F.col(cols[j])).alias(f"__g{i}_{j}"))
-    row = complete.agg(*exprs).first()
     k = len(cols)
+
+    def blocks(batches):
+        acc = np.zeros((k, k))
+        n = 0
+        for pdf in batches:
+            x = pdf.to_numpy(dtype=float)
+            x = x[~np.isnan(x).any(axis=1)]
+            acc += x.T @ x
+            n += len(x)
+        yield pd.DataFrame({"n": [n], "g": [acc.ravel().tolist()]})
+
+    parts = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)]).mapInPandas(
+        blocks, "n long, g array<double>"
+    ).collect()
     g = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            g[i, j] = g[j, i] = float(row[f"__g{i}_{j}"] or 0.0)
-    return g, int(row["__n"])
+    n = 0
+    for row in parts:
+        g += np.asarray(row["g"], dtype=float).reshape(k, k)
+        n += int(row["n"])
+    return g, n
 
 
 def solve_normal(xtx: np.ndarray, xty: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:

@@ -166,16 +166,18 @@ class PanelModel:
     def __init__(self, consolidated: DataFrame, class_totals: DataFrame, fit_years=TRAIN):
         self.spark = consolidated.sparkSession
         self.fit_years = fit_years
+        # The panel is regions x years: small and reused by every fit below, so it is cached once.
         self.panel_long = FT.to_long(FT.base_panel(consolidated)).persist()
-        self.scaler = FT.feature_scaler(self.panel_long, fit_years)
-        self.means = training_means(self.panel_long, self.scaler, fit_years)
-        self.rows = design(self.panel_long, self.scaler, self.means)
+        self.scaler = FT.feature_scaler(self.panel_long, fit_years).persist()
+        self.means = training_means(self.panel_long, self.scaler, fit_years).persist()
+        self.rows = design(self.panel_long, self.scaler, self.means).persist()
         self.class_totals = class_totals
         lo, hi = fit_years
         self.fits = {}
         for cls in CLASS_FEATURES:
-            data = with_target(self.rows.filter(F.col("year").between(lo, hi)), class_totals, cls)
+            data = with_target(self.rows.filter(F.col("year").between(lo, hi)), class_totals, cls).persist()
             self.fits[cls] = fit_random_effects(data, "y", regressor_names(cls))
+            data.unpersist()
 
     def predict(self, years) -> DataFrame:
         """Predictions per class, region and year for base-scenario features of ``years``."""

@@ -146,18 +146,18 @@ class YearlyStore:
             if fresh.limit(1).count() == 0:
                 log.info("batch %d: no new readings", batch)
                 return False
-            mode_conf = "spark.sql.sources.partitionOverwriteMode"
-            previous = self.spark.conf.get(mode_conf, "static")
-            self.spark.conf.set(mode_conf, "dynamic")
-            try:
-                entries = fresh.select(F.col("consumption_id").alias("processed_id")).withColumn(
-                    "date_processed", F.lit(run_date)
-                ).withColumn("batch", F.lit(batch))
-                entries.write.mode("overwrite").partitionBy("batch").parquet(f"{self.root}/ledger")
-                delta = yearly_delta(fresh, postcodes, min_year).withColumn("batch", F.lit(batch))
-                delta.write.mode("overwrite").partitionBy("batch").parquet(f"{self.root}/deltas")
-            finally:
-                self.spark.conf.set(mode_conf, previous)
+            # Dynamic overwrite replaces only this batch's partition, so a redone batch never
+            # touches committed ones.
+            entries = fresh.select(F.col("consumption_id").alias("processed_id")).withColumn(
+                "date_processed", F.lit(run_date)
+            ).withColumn("batch", F.lit(batch))
+            entries.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(
+                f"{self.root}/ledger"
+            )
+            delta = yearly_delta(fresh, postcodes, min_year).withColumn("batch", F.lit(batch))
+            delta.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(
+                f"{self.root}/deltas"
+            )
             write_marker(self.spark, f"{self.root}/_commits/{batch}", run_date.isoformat())
             return True
         finally:

@@ -28,15 +28,9 @@ class UpsertTable:
     def write_epoch(self, updates: DataFrame, epoch: int) -> None:
         if path_exists(self.spark, f"{self.root}/_commits/{epoch}"):
             return
-        conf = "spark.sql.sources.partitionOverwriteMode"
-        previous = self.spark.conf.get(conf, "static")
-        self.spark.conf.set(conf, "dynamic")
-        try:
-            updates.withColumn("epoch", F.lit(int(epoch))).write.mode("overwrite").partitionBy("epoch").parquet(
-                f"{self.root}/updates"
-            )
-        finally:
-            self.spark.conf.set(conf, previous)
+        updates.withColumn("epoch", F.lit(int(epoch))).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("epoch").parquet(f"{self.root}/updates")
         write_marker(self.spark, f"{self.root}/_commits/{epoch}")
 
     def read(self, columns: Sequence[str]) -> DataFrame:

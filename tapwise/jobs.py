@@ -128,13 +128,14 @@ def readings_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consumption_describe_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.describe(RD.distinct_readings(_t(spark, data_dir).readings), ["object_type"], "consumption")
+    readings = RD.distinct_readings(_t(spark, data_dir).readings, ["consumption_id", "object_type", "consumption"])
+    return stats.describe(readings, ["object_type"], "consumption")
 
 
 def object_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.sql import functions as F
 
-    distinct = RD.distinct_readings(_t(spark, data_dir).readings)
+    distinct = RD.distinct_readings(_t(spark, data_dir).readings, ["consumption_id", "object_type"])
     return distinct.groupBy("object_type").agg(F.count(F.lit(1)).alias("readings"))
 
 
@@ -144,7 +145,7 @@ def unmapped_postcodes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     from tapwise.operators.relational import unmatched
 
     t = _t(spark, data_dir)
-    per_code = RD.distinct_readings(t.readings).groupBy("postcode").agg(F.count(F.lit(1)).alias("readings"))
+    per_code = RD.distinct_readings(t.readings, ["consumption_id", "postcode"]).groupBy("postcode").agg(F.count(F.lit(1)).alias("readings"))
     return unmatched(per_code, t.postcodes, "postcode").select("postcode", "readings")
 
 

@@ -21,13 +21,14 @@ SEGMENT_FROM = "2010-01-01"
 
 def in_scope_readings(readings: DataFrame) -> DataFrame:
     """Distinct in-scope readings with both dates and a postcode, non-zero usage, and their rate."""
-    kept = distinct_readings(readings).filter(
+    filtered = readings.filter(
         F.col("start_date").isNotNull()
         & F.col("end_date").isNotNull()
         & F.col("postcode").isNotNull()
         & F.col("object_type").isin(IN_SCOPE_TYPES)
         & (F.col("consumption").isNull() | (F.col("consumption") != 0))
     )
+    kept = distinct_readings(filtered, ["consumption_id", "start_date", "end_date", "consumption", "postcode", "object_type"])
     return kept.withColumn("rate", intervals.safe_rate("consumption", intervals.day_count()))
 
 

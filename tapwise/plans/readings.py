@@ -9,6 +9,7 @@ shuffle on (object, year).
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, Window
@@ -25,9 +26,19 @@ ATTRIBUTE_COLUMNS = ["estimated", "postcode", "city", "object_type", "region"]
 READING_ORDER = ["start_date", "end_date", "consumption_id"]
 
 
-def distinct_readings(readings: DataFrame) -> DataFrame:
-    """One row per reading id (copies of a reading are identical rows)."""
-    return readings.dropDuplicates(["consumption_id"])
+# Columns the allocation jobs read; attribute columns are added where a job reports them.
+ALLOCATION_COLUMNS = ["consumption_id", "object_id", "start_date", "end_date", "consumption", "postcode", "object_type"]
+
+
+def distinct_readings(readings: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per reading id, keeping ``columns`` (which must include the id).
+
+    Copies of a reading are identical rows, so a distinct over the needed columns is one row
+    per id. Grouping on the columns themselves keeps the de-duplication a hash aggregate (no
+    sort) and lets the scan read only those columns.
+    """
+    cols = columns or readings.columns
+    return readings.select(*cols).distinct()
 
 
 def with_rate(readings: DataFrame) -> DataFrame:
@@ -37,22 +48,33 @@ def with_rate(readings: DataFrame) -> DataFrame:
     )
 
 
-def mapped_readings(readings: DataFrame, postcodes: DataFrame) -> DataFrame:
-    """Distinct readings with both dates whose postcode has a region, plus period and rate."""
+def mapped_readings(readings: DataFrame, postcodes: DataFrame, min_year: int | None = None,
+                    columns: list[str] | None = None) -> DataFrame:
+    """Distinct readings with both dates whose postcode has a region, plus period and rate.
+
+    Copies of a reading are identical rows, so filters and the (broadcast) region lookup run
+    before de-duplication: the filters reach the Parquet scan and unmapped rows never enter
+    the shuffle. With ``min_year``, readings ending before that year (which yield no piece) are
+    skipped at the scan as well.
+    """
     regions = postcodes.select("postcode", "region")
-    clean = distinct_readings(readings).filter(F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
-    return with_rate(lookup_join(clean, regions, "postcode", "inner"))
+    kept = readings.filter(F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
+    if min_year is not None:
+        kept = kept.filter(F.col("end_date") >= F.lit(dt.date(min_year, 1, 1)))
+    kept = kept.select(*(columns or ALLOCATION_COLUMNS))
+    return with_rate(distinct_readings(lookup_join(kept, regions, "postcode", "inner")))
 
 
 def reading_daily_rate(readings: DataFrame) -> DataFrame:
     """Per reading: length in days and average daily consumption."""
-    out = with_rate(distinct_readings(readings).filter(F.col("start_date").isNotNull() & F.col("end_date").isNotNull()))
+    both = readings.filter(F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
+    out = with_rate(distinct_readings(both, ["consumption_id", "object_id", "start_date", "end_date", "consumption"]))
     return out.select("consumption_id", "object_id", F.col("period").alias("period_days"), "rate")
 
 
 def prorate_yearly_pieces(readings: DataFrame, postcodes: DataFrame, min_year: int = 2010) -> DataFrame:
     """Kept yearly pieces of every mapped reading, with the yearly job's day counting."""
-    pieces = intervals.yearly_pieces(mapped_readings(readings, postcodes), min_year=min_year)
+    pieces = intervals.yearly_pieces(mapped_readings(readings, postcodes, min_year), min_year=min_year)
     return pieces.select(
         "consumption_id", "object_id", "piece_start", "piece_end", "year", "days", "rate", "quantity"
     )
@@ -60,19 +82,24 @@ def prorate_yearly_pieces(readings: DataFrame, postcodes: DataFrame, min_year: i
 
 def prorate_yearly_exact(readings: DataFrame, min_year: int = 2010) -> DataFrame:
     """Exact year shares of each reading by day overlap of [start, end); shares sum to the reading."""
-    shares = intervals.exact_yearly_shares(distinct_readings(readings), min_year=min_year)
+    usable = readings.filter(
+        F.col("start_date").isNotNull() & F.col("end_date").isNotNull() & F.col("consumption").isNotNull()
+        & (F.col("end_date") >= F.col("start_date")) & (F.col("end_date") >= F.lit(dt.date(min_year, 1, 1)))
+    )
+    cols = ["consumption_id", "object_id", "start_date", "end_date", "consumption"]
+    shares = intervals.exact_yearly_shares(distinct_readings(usable, cols), min_year=min_year)
     return shares.select("consumption_id", "object_id", "year", "days", "quantity")
 
 
 def prorate_monthly_pieces(readings: DataFrame, postcodes: DataFrame, min_year: int = 2010) -> DataFrame:
     """Kept monthly pieces of every mapped reading, the yearly rules applied to months."""
-    pieces = intervals.monthly_pieces(mapped_readings(readings, postcodes), min_year=min_year)
+    pieces = intervals.monthly_pieces(mapped_readings(readings, postcodes, min_year), min_year=min_year)
     return pieces.select("consumption_id", "object_id", "piece_start", "piece_end", "month", "days", "quantity")
 
 
 def yearly_pieces_with_region(readings: DataFrame, postcodes: DataFrame, min_year: int = 2010) -> DataFrame:
     """Kept yearly pieces carrying the region and object type of their reading."""
-    return intervals.yearly_pieces(mapped_readings(readings, postcodes), min_year=min_year)
+    return intervals.yearly_pieces(mapped_readings(readings, postcodes, min_year), min_year=min_year)
 
 
 def yearly_totals(pieces: DataFrame) -> DataFrame:
@@ -96,7 +123,7 @@ def yearly_object_consumption(readings: DataFrame, postcodes: DataFrame, min_yea
     ``min_year`` or crossing a year end are discarded. Attributes are each object's first
     non-null values among its kept readings, ordered by start, end and id.
     """
-    kept = mapped_readings(readings, postcodes)
+    kept = mapped_readings(readings, postcodes, columns=ALLOCATION_COLUMNS + ["estimated", "city"])
     totals = yearly_totals(intervals.yearly_pieces(kept, min_year=min_year))
     attrs = object_attributes(kept)
     return totals.join(attrs, "object_id", "left").select(
@@ -107,7 +134,7 @@ def yearly_object_consumption(readings: DataFrame, postcodes: DataFrame, min_yea
 def cleaning_report(readings: DataFrame, postcodes: DataFrame) -> dict[str, int]:
     """Counts of readings dropped for missing dates and for unmapped postcodes, in one pass."""
     regions = bounded_broadcast(postcodes.select("postcode", F.lit(True).alias("__mapped")))
-    distinct = distinct_readings(readings)
+    distinct = distinct_readings(readings, ["consumption_id", "start_date", "end_date", "postcode"])
     row = (
         distinct.join(regions, "postcode", "left")
         .agg(
@@ -139,7 +166,8 @@ def quarantine_rules() -> list:
 def validate_readings(readings: DataFrame, postcodes: DataFrame) -> DataFrame:
     """Distinct readings with ``reason``: the first rule each breaks, null when clean."""
     mapped = bounded_broadcast(postcodes.select("postcode", F.lit(True).alias("__mapped")))
-    checked = distinct_readings(readings).join(mapped, "postcode", "left")
+    cols = ["consumption_id", "start_date", "end_date", "consumption", "postcode", "object_type"]
+    checked = distinct_readings(readings, cols).join(mapped, "postcode", "left")
     reason = F.lit(None).cast("string")
     for code, broken in reversed(quarantine_rules()):
         reason = F.when(broken, F.lit(code)).otherwise(reason)
@@ -165,8 +193,9 @@ def region_year_consumption(readings: DataFrame, postcodes: DataFrame, min_year:
 def region_daily_totals(readings: DataFrame, postcodes: DataFrame) -> DataFrame:
     """Daily consumption per region, each forward reading spread evenly over [start, end)."""
     regions = postcodes.select("postcode", "region")
-    forward = distinct_readings(readings).filter(
-        F.col("consumption").isNotNull() & (F.col("start_date") < F.col("end_date"))
+    forward = distinct_readings(
+        readings.filter(F.col("consumption").isNotNull() & (F.col("start_date") < F.col("end_date"))),
+        ["consumption_id", "start_date", "end_date", "consumption", "postcode"],
     )
     spread = with_rate(lookup_join(forward, regions, "postcode", "inner")).withColumn(
         "last_day", F.date_sub("end_date", 1)

@@ -585,3 +585,27 @@ def seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     from tapwise.plans import forecasting as FC
 
     return FC.seasonal_forecast(monthly_zone_demand(spark, data_dir))
+
+
+# --- added rollups --------------------------------------------------------------------------
+
+def service_region_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area and area-weighted centre of each service region over its land districts."""
+    from tapwise.plans import geo
+
+    return geo.region_centroids(_t(spark, data_dir).areas)
+
+
+def region_month_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consumption, days and readings per region and month from the monthly pieces."""
+    from pyspark.sql import functions as F
+
+    from tapwise.operators import intervals
+
+    t = _t(spark, data_dir)
+    pieces = intervals.monthly_pieces(RD.mapped_readings(t.readings, t.postcodes, 2010), min_year=2010)
+    return pieces.groupBy("region", "month").agg(
+        F.sum("quantity").alias("consumption"),
+        F.sum("days").cast("long").alias("days"),
+        F.count(F.lit(1)).cast("long").alias("readings"),
+    )

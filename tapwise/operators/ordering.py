@@ -14,18 +14,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapwise.session import ensure_checkpoint_dir
+from tapwise.session import checkpointed
 
 
 def global_positions(df: DataFrame, order: Sequence[str | Column], name: str = "position") -> DataFrame:
     """Add a 0-based position column following ``order`` (keys should make the order total)."""
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    ordered = (
+    ordered = checkpointed(
         df.orderBy(*order)
         .withColumn("__pid", F.spark_partition_id())
         .withColumn("__mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     # One row per partition: bounded by the partition count, not the data.
     counts = ordered.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))

@@ -13,12 +13,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapwise.operators.relational import bounded_broadcast
 from tapwise.plans import features as FT
-from tapwise.plans.models import gram, solve_normal
+from tapwise.plans.models import solve_normal
 
 # Time-varying regressors of each class, as in the regional model.
 CLASS_FEATURES = {
@@ -79,56 +79,81 @@ def with_target(design_rows: DataFrame, class_totals: DataFrame, cls: str) -> Da
     return design_rows.join(target, ["region", "year"], "left")
 
 
+def _entity_blocks(rows: DataFrame, entity: str, cols: list[str]) -> list:
+    """Per entity: row count, cross-products of deviations from the entity mean, and the mean.
+
+    One grouped pass; the result has one small row per entity (regions), never data rows.
+    """
+    import pandas as pd
+
+    def per_entity(pdf: pd.DataFrame) -> pd.DataFrame:
+        x = pdf[cols].to_numpy(dtype=float)
+        m = x.mean(axis=0)
+        d = x - m
+        return pd.DataFrame({"entity": [str(pdf[entity].iloc[0])], "t": [len(x)],
+                             "within": [(d.T @ d).ravel().tolist()], "mean": [m.tolist()]})
+
+    schema = "entity string, t long, within array<double>, mean array<double>"
+    return rows.groupBy(entity).applyInPandas(per_entity, schema=schema).collect()
+
+
 def fit_random_effects(data: DataFrame, y: str, xs: Sequence[str], entity: str = "region") -> dict:
-    """Random-intercept GLS (Swamy-Arora) with a constant and robust covariance."""
+    """Random-intercept GLS (Swamy-Arora) with a constant and robust covariance.
+
+    The within, between and quasi-demeaned normal equations all follow from each entity's
+    count, mean and within cross-products, so one grouped pass gives the fit; a second pass
+    over the rows gives the heteroskedasticity-robust meat of the sandwich covariance.
+    """
+    import pandas as pd
+
     xs = list(xs)
-    rows = data.na.drop(subset=[y, *xs])
-    w = Window.partitionBy(entity)
-    cols = [y, *xs]
-    demeaned = rows.select(
-        entity, *cols,
-        F.count(F.lit(1)).over(w).alias("__t"),
-        *[F.avg(c).over(w).alias(f"__m_{c}") for c in cols],
-    ).persist()
-    try:
-        # Within regression: deviations from the entity means.
-        within = demeaned.select(*[(F.col(c) - F.col(f"__m_{c}")).alias(c) for c in cols])
-        gw, n = gram(within, [*xs, y])
-        k = len(xs)
-        bw, _, rank_w = solve_normal(gw[:k, :k], gw[:k, k])
-        rss_w = float(gw[k, k] - 2 * bw @ gw[:k, k] + bw @ gw[:k, :k] @ bw)
-        entities = demeaned.select(entity, "__t").distinct()
-        stats = entities.agg(F.count(F.lit(1)).alias("e"), F.sum(1.0 / F.col("__t")).alias("inv")).first()
-        n_ent, t_harm = int(stats["e"]), float(stats["e"]) / float(stats["inv"])
-        dof_w = n - n_ent - rank_w
-        sigma2_e = rss_w / dof_w if dof_w > 0 else 0.0
-        # Between regression: one row of means per entity, with a constant.
-        between = demeaned.select(entity, F.lit(1.0).alias("__one"), *[F.col(f"__m_{c}").alias(c) for c in cols]).distinct()
-        gb, nb = gram(between, ["__one", *xs, y])
-        kb = k + 1
-        bb, _, rank_b = solve_normal(gb[:kb, :kb], gb[:kb, kb])
-        rss_b = float(gb[kb, kb] - 2 * bb @ gb[:kb, kb] + bb @ gb[:kb, :kb] @ bb)
-        dof_b = nb - rank_b
-        sigma2_u = max(0.0, (rss_b / dof_b if dof_b > 0 else 0.0) - sigma2_e / t_harm)
-        # Quasi-demeaned GLS regression.
-        theta = F.lit(1.0) - F.sqrt(F.lit(sigma2_e) / (F.col("__t") * F.lit(sigma2_u) + F.lit(sigma2_e))) \
-            if sigma2_e > 0 else F.lit(0.0)
-        quasi = demeaned.withColumn("__theta", theta).select(
-            (F.lit(1.0) - F.col("__theta")).alias("const"),
-            *[(F.col(c) - F.col("__theta") * F.col(f"__m_{c}")).alias(c) for c in cols],
-        ).persist()
-        names = ["const", *xs]
-        g, _ = gram(quasi, [*names, y])
-        kk = len(names)
-        beta, inv, rank = solve_normal(g[:kk, :kk], g[:kk, kk])
-        resid = F.col(y) - sum((F.col(c) * float(b) for c, b in zip(names, beta)), F.lit(0.0))
-        scored = quasi.withColumn("__e", resid)
-        meat_cols = [(F.col(c) * F.col("__e")).alias(f"__s{i}") for i, c in enumerate(names)]
-        meat, _ = gram(scored.select(*meat_cols), [f"__s{i}" for i in range(kk)])
-        cov = inv @ meat @ inv
-        quasi.unpersist()
-    finally:
-        demeaned.unpersist()
+    cols = [*xs, y]
+    k = len(xs)
+    rows = data.na.drop(subset=cols).select(entity, *cols)
+    blocks = _entity_blocks(rows, entity, cols)
+    t = np.array([b["t"] for b in blocks], dtype=float)
+    means = np.array([b["mean"] for b in blocks], dtype=float)
+    within = [np.asarray(b["within"], dtype=float).reshape(k + 1, k + 1) for b in blocks]
+    n, n_ent = int(t.sum()), len(blocks)
+    # Within regression.
+    gw = np.sum(within, axis=0)
+    bw, _, rank_w = solve_normal(gw[:k, :k], gw[:k, k])
+    rss_w = float(gw[k, k] - 2 * bw @ gw[:k, k] + bw @ gw[:k, :k] @ bw)
+    dof_w = n - n_ent - rank_w
+    sigma2_e = rss_w / dof_w if dof_w > 0 else 0.0
+    # Between regression on the entity means, with a constant.
+    zb = np.column_stack([np.ones(n_ent), means])
+    gb = zb.T @ zb
+    bb, _, rank_b = solve_normal(gb[: k + 1, : k + 1], gb[: k + 1, k + 1])
+    rss_b = float(gb[k + 1, k + 1] - 2 * bb @ gb[: k + 1, k + 1] + bb @ gb[: k + 1, : k + 1] @ bb)
+    dof_b = n_ent - rank_b
+    t_harm = n_ent / float(np.sum(1.0 / t))
+    sigma2_u = max(0.0, (rss_b / dof_b if dof_b > 0 else 0.0) - sigma2_e / t_harm)
+    theta = 1.0 - np.sqrt(sigma2_e / (t * sigma2_u + sigma2_e)) if sigma2_e > 0 else np.zeros(n_ent)
+    # Quasi-demeaned system: sum over rows of (z - theta m)(z - theta m)' with z = (1, x, y).
+    kk = k + 1
+    g = np.zeros((kk + 1, kk + 1))
+    for i in range(n_ent):
+        m = np.r_[1.0, means[i]]
+        w = np.zeros((kk + 1, kk + 1))
+        w[1:, 1:] = within[i]
+        g += w + t[i] * (1 - theta[i]) ** 2 * np.outer(m, m)
+    beta, inv, rank = solve_normal(g[:kk, :kk], g[:kk, kk])
+    names = ["const", *xs]
+    # Robust meat: sum of e^2 x* x*' over rows, with each entity's theta and means.
+    params = {b["entity"]: (float(th), np.asarray(b["mean"], dtype=float)) for b, th in zip(blocks, theta)}
+
+    def meat_blocks(pdf: pd.DataFrame) -> pd.DataFrame:
+        th, m = params[str(pdf[entity].iloc[0])]
+        z = np.column_stack([np.ones(len(pdf)), pdf[cols].to_numpy(dtype=float)])
+        zq = z - th * np.r_[1.0, m]
+        e = zq[:, kk] - zq[:, :kk] @ beta
+        xe = zq[:, :kk] * e[:, None]
+        return pd.DataFrame({"m": [(xe.T @ xe).ravel().tolist()]})
+
+    parts = rows.groupBy(entity).applyInPandas(meat_blocks, schema="m array<double>").collect()
+    meat = np.sum([np.asarray(p["m"], dtype=float).reshape(kk, kk) for p in parts], axis=0)
+    cov = inv @ meat @ inv
     se = np.sqrt(np.maximum(np.diag(cov), 0.0))
     return {
         "names": names, "coef": beta, "std_err": se, "n": n, "entities": n_ent, "rank": rank,
@@ -166,7 +191,7 @@ class PanelModel:
     def __init__(self, consolidated: DataFrame, class_totals: DataFrame, fit_years=TRAIN):
         self.spark = consolidated.sparkSession
         self.fit_years = fit_years
-        # The panel is regions x years: small and reused by every fit below, so it is cached once.
+        # The panel is regions x years and every fit below rereads it, so it is cached once.
         self.panel_long = FT.to_long(FT.base_panel(consolidated)).persist()
         self.scaler = FT.feature_scaler(self.panel_long, fit_years).persist()
         self.means = training_means(self.panel_long, self.scaler, fit_years).persist()
@@ -175,9 +200,8 @@ class PanelModel:
         lo, hi = fit_years
         self.fits = {}
         for cls in CLASS_FEATURES:
-            data = with_target(self.rows.filter(F.col("year").between(lo, hi)), class_totals, cls).persist()
+            data = with_target(self.rows.filter(F.col("year").between(lo, hi)), class_totals, cls)
             self.fits[cls] = fit_random_effects(data, "y", regressor_names(cls))
-            data.unpersist()
 
     def predict(self, years) -> DataFrame:
         """Predictions per class, region and year for base-scenario features of ``years``."""

@@ -18,7 +18,7 @@ from tapwise.functions.parse import decimal_comma
 from tapwise.operators import stats
 from tapwise.operators.relational import bounded_broadcast
 from tapwise.operators.windows import difference, interpolate, rolling, series_window, with_position
-from tapwise.session import ensure_checkpoint_dir
+from tapwise.session import checkpointed, ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
 
@@ -132,12 +132,11 @@ def trim_outliers_rounds(daily: DataFrame, max_iter: int = 100, k: float = 1.5)
     """
     spark = daily.sparkSession
     ensure_checkpoint_dir(spark)
-    state = (
+    state = checkpointed(
         with_position(daily.select(KEY, "day", "day_of_year", "demand"), [KEY], "day")
         .withColumn("rounds", F.lit(0))
         .withColumn("converged", F.lit(False))
         .repartition(KEY)
-        .checkpoint(eager=True)
     )
     for _ in range(max_iter):
         active = state.filter(~F.col("converged"))
@@ -154,7 +153,7 @@ def trim_outliers_rounds(daily: DataFrame, max_iter: int = 100, k: float = 1.5)
             (F.col("rounds") + 1).alias("rounds"),
             (F.col("__nulled") == 0).alias("converged"),
         )
-        state = state.filter(F.col("converged")).unionByName(stepped).repartition(KEY).checkpoint(eager=True)
+        state = checkpointed(state.filter(F.col("converged")).unionByName(stepped).repartition(KEY))
         if state.filter(~F.col("converged")).limit(1).count() == 0:
             break
     return state.select(KEY, "day", "demand", "rounds", "converged")

@@ -71,3 +71,15 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def checkpointed(df):
+    """Write ``df`` to the reliable checkpoint folder and return it with its lineage cut.
+
+    The frame is cached while the checkpoint is written so its plan runs once, not twice.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out

@@ -609,3 +609,9 @@ def region_month_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("days").cast("long").alias("days"),
         F.count(F.lit(1)).cast("long").alias("readings"),
     )
+
+
+def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tapwise.plans import models
+
+    return models.forest_grid_search(yearly_object_consumption_frame(spark, data_dir))

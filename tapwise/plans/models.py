@@ -152,3 +152,53 @@ def expanding_folds(rows: DataFrame, order: Sequence[str], n_splits: int = 5) ->
     return expanded.select(
         "fold", *[c for c in rows.columns], F.when(F.col("position") >= test_lo, "test").otherwise("train").alias("role")
     )
+
+
+# --- random-forest search -------------------------------------------------------------------
+
+FOREST_GRID = {"num_trees": [10, 30], "max_depth": [4, 8]}
+
+
+def object_year_features(yearly: DataFrame) -> DataFrame:
+    """Object-year rows with numeric features for demand regression: year, allocated days,
+    indexed object type and region; the label is the yearly consumption."""
+    from pyspark.ml.feature import StringIndexer
+
+    indexed = StringIndexer(inputCols=["object_type", "region"], outputCols=["type_ix", "region_ix"],
+                            handleInvalid="keep").fit(yearly).transform(yearly)
+    return indexed.select("object_id", "year", F.col("year").cast("double").alias("year_x"),
+                          F.col("days").cast("double").alias("days_x"), "type_ix", "region_ix",
+                          F.col("consumption").alias("label"))
+
+
+def forest_grid_search(yearly: DataFrame, grid: dict | None = None, n_splits: int = 5, seed: int = 42) -> DataFrame:
+    """Test R squared of random forests over a parameter grid and expanding time folds.
+
+    Rows are ordered by year then object; each fold trains on every row before its test block.
+    Returns one row per setting and fold, plus one row per setting (fold null) with the mean.
+    """
+    from pyspark.ml.evaluation import RegressionEvaluator
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import RandomForestRegressor
+
+    grid = grid or FOREST_GRID
+    spark = yearly.sparkSession
+    data = object_year_features(yearly)
+    folds = expanding_folds(data, ["year", "object_id"], n_splits)
+    assembled = VectorAssembler(inputCols=["year_x", "days_x", "type_ix", "region_ix"], outputCol="features",
+                                handleInvalid="skip").transform(folds).persist()
+    evaluator = RegressionEvaluator(metricName="r2", labelCol="label", predictionCol="prediction")
+    results = []
+    for fold in range(1, n_splits + 1):
+        train = assembled.filter((F.col("fold") == fold) & (F.col("role") == "train"))
+        test = assembled.filter((F.col("fold") == fold) & (F.col("role") == "test"))
+        for trees in grid["num_trees"]:
+            for depth in grid["max_depth"]:
+                model = RandomForestRegressor(numTrees=trees, maxDepth=depth, seed=seed, labelCol="label").fit(train)
+                results.append((trees, depth, fold, float(evaluator.evaluate(model.transform(test)))))
+    assembled.unpersist()
+    out = spark.createDataFrame(results, "num_trees int, max_depth int, fold int, r2 double")
+    means = out.groupBy("num_trees", "max_depth").agg(F.avg("r2").alias("r2")).select(
+        "num_trees", "max_depth", F.lit(None).cast("int").alias("fold"), "r2"
+    )
+    return out.unionByName(means)

@@ -1,0 +1,92 @@
+"""Spreadsheet workbooks (xlsx) read in parallel, one file per task.
+
+``binaryFile`` lists and loads the files; ``mapInPandas`` opens each with the standard library
+(an xlsx file is a zip of XML parts), picks the named sheet, skips leading rows, promotes the
+next row to the header and emits the requested columns as text with the file path. Typing is
+left to the caller, as with CSV.
+"""
+
+from __future__ import annotations
+
+import io
+import re
+import zipfile
+import xml.etree.ElementTree as ET
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
+      "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
+      "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
+
+
+def _col_index(ref: str) -> int:
+    letters = re.match(r"[A-Z]+", ref).group(0)
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def sheet_rows(content: bytes, sheet: str) -> list[list[str | None]]:
+    """All rows of one sheet as lists of cell text (shared and inline strings resolved)."""
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        shared: list[str] = []
+        if "xl/sharedStrings.xml" in z.namelist():
+            root = ET.fromstring(z.read("xl/sharedStrings.xml"))
+            for si in root.findall("m:si", NS):
+                shared.append("".join(t.text or "" for t in si.iter(f"{{{NS['m']}}}t")))
+        wb = ET.fromstring(z.read("xl/workbook.xml"))
+        rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+        targets = {r.get("Id"): r.get("Target") for r in rels.findall("p:Relationship", NS)}
+        rid = None
+        for s in wb.find("m:sheets", NS).findall("m:sheet", NS):
+            if s.get("name") == sheet:
+                rid = s.get(f"{{{NS['r']}}}id")
+        if rid is None:
+            return []
+        target = targets[rid].lstrip("/")
+        path = target if target.startswith("xl/") else f"xl/{target}"
+        root = ET.fromstring(z.read(path))
+    rows = []
+    for row in root.find("m:sheetData", NS).findall("m:row", NS):
+        cells: dict[int, str | None] = {}
+        for c in row.findall("m:c", NS):
+            kind = c.get("t")
+            if kind == "inlineStr":
+                text = "".join(t.text or "" for t in c.iter(f"{{{NS['m']}}}t"))
+            else:
+                v = c.find("m:v", NS)
+                text = None if v is None else v.text
+                if kind == "s" and text is not None:
+                    text = shared[int(text)]
+            cells[_col_index(c.get("r"))] = text
+        width = max(cells) + 1 if cells else 0
+        rows.append([cells.get(i) for i in range(width)])
+    return rows
+
+
+def read_workbooks(spark: SparkSession, path_glob: str, sheet: str, columns: list[str], skip_rows: int = 0,
+                   header_row: int = 0) -> DataFrame:
+    """One table from many workbooks: sheet ``sheet``, ``skip_rows`` rows dropped, then row
+    ``header_row`` of the rest as the header; the named ``columns`` are returned as text."""
+    import pandas as pd
+
+    schema = T.StructType([T.StructField("path", T.StringType())] + [T.StructField(c, T.StringType()) for c in columns])
+
+    def parse(batches):
+        for pdf in batches:
+            out = []
+            for path, content in zip(pdf["path"], pdf["content"]):
+                rows = sheet_rows(bytes(content), sheet)[skip_rows:]
+                if len(rows) <= header_row:
+                    continue
+                header = [str(h).strip() if h is not None else "" for h in rows[header_row]]
+                index = {name: header.index(name) for name in columns if name in header}
+                for r in rows[header_row + 1:]:
+                    out.append([path] + [r[index[c]] if c in index and index[c] < len(r) else None for c in columns])
+            yield pd.DataFrame(out, columns=["path", *columns])
+
+    files = spark.read.format("binaryFile").load(path_glob).select("path", "content")
+    return files.mapInPandas(parse, schema)

@@ -615,3 +615,11 @@ def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     from tapwise.plans import models
 
     return models.forest_grid_search(yearly_object_consumption_frame(spark, data_dir))
+
+
+def mixed_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mixed model with a random intercept and random within slopes per region, 2011-2017."""
+    from tapwise.plans import panel
+
+    model = _panel_model(spark, data_dir, panel.TRAIN)
+    return panel.mixed_model_table(spark, panel.fit_mixed_models(model))

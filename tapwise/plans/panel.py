@@ -313,3 +313,109 @@ def forecast_comparison(grossed: DataFrame) -> DataFrame:
     measures = ["actual", "prior_forecast", "scenario_0", "scenario_1", "scenario_2"]
     both = table.groupBy("year").agg(*[F.sum(m).alias(m) for m in measures]).withColumn("obj_class", F.lit("HB+ZB"))
     return table.unionByName(both.select("obj_class", "year", *measures))
+
+
+def _entity_cross_products(rows: DataFrame, entity: str, cols: list[str]) -> list:
+    """Per entity: the row count and the raw cross-product matrix of ``cols`` (one grouped pass)."""
+    import pandas as pd
+
+    def per_entity(pdf: pd.DataFrame) -> pd.DataFrame:
+        x = pdf[cols].to_numpy(dtype=float)
+        return pd.DataFrame({"t": [len(x)], "s": [(x.T @ x).ravel().tolist()]})
+
+    return rows.groupBy(entity).applyInPandas(per_entity, schema="t long, s array<double>").collect()
+
+
+def fit_mixed_model(data: DataFrame, y: str, fixed: Sequence[str], random: Sequence[str], entity: str = "region",
+                    max_iter: int = 2000, tol: float = 1e-8) -> dict:
+    """Linear mixed model y = X b + Z u + e with u ~ N(0, G) per entity (unstructured G) and
+    e ~ N(0, s2 I), fitted by maximum likelihood with the EM algorithm.
+
+    X holds a constant plus ``fixed``; Z a constant (random intercept) plus ``random``. Every EM
+    quantity is a function of each entity's cross-products of (1, fixed, y), so Spark makes one
+    grouped pass and the iterations run on those k x k blocks. Returns fixed effects with
+    standard errors, G, s2, the log-likelihood, iterations and a converged flag.
+    """
+    fixed, random = list(fixed), list(random)
+    cols = ["__one", *fixed, y]
+    rows = data.na.drop(subset=[y, *fixed, *random]).select(entity, F.lit(1.0).alias("__one"), *fixed, y)
+    blocks = _entity_cross_products(rows, entity, cols)
+    p = len(fixed) + 1
+    zi = [0] + [1 + fixed.index(r) for r in random]
+    q = len(zi)
+    stats = []
+    for b in blocks:
+        s = np.asarray(b["s"], dtype=float).reshape(p + 1, p + 1)
+        stats.append((int(b["t"]), s[:p, :p], s[:p, p], float(s[p, p]), s[np.ix_(zi, zi)], s[np.ix_(zi, range(p))], s[zi, p]))
+    n = sum(st[0] for st in stats)
+    m = len(stats)
+    # Start from OLS.
+    xtx = sum(st[1] for st in stats)
+    xty = sum(st[2] for st in stats)
+    beta = np.linalg.pinv(xtx) @ xty
+    rss = sum(st[3] for st in stats) - 2 * beta @ xty + beta @ xtx @ beta
+    s2 = max(rss / n, 1e-12)
+    G = np.eye(q) * s2
+    converged, loglik, it = False, float("nan"), 0
+    for it in range(1, max_iter + 1):
+        a = np.zeros((p, p))
+        c = np.zeros(p)
+        parts = []
+        for t, XX, Xy, yy, ZZ, ZX, Zy in stats:
+            Mi = G @ np.linalg.inv(ZZ @ G + s2 * np.eye(q))   # (Z'Z + s2 G^-1)^-1 without inverting G
+            a += (XX - ZX.T @ Mi @ ZX) / s2
+            c += (Xy - ZX.T @ Mi @ Zy) / s2
+            parts.append(Mi)
+        beta_new = np.linalg.pinv(a) @ c
+        G_acc = np.zeros((q, q))
+        s2_acc = 0.0
+        ll = 0.0
+        for (t, XX, Xy, yy, ZZ, ZX, Zy), Mi in zip(stats, parts):
+            zr = Zy - ZX @ beta_new
+            rr = yy - 2 * beta_new @ Xy + beta_new @ XX @ beta_new
+            u = Mi @ zr
+            G_acc += np.outer(u, u) + s2 * Mi
+            resid2 = rr - 2 * u @ zr + u @ ZZ @ u
+            s2_acc += resid2 + s2 * np.trace(ZZ @ Mi)
+            sign, logdet = np.linalg.slogdet(np.eye(q) + ZZ @ G / s2)
+            ll += -0.5 * (t * np.log(2 * np.pi * s2) + logdet + (rr - zr @ Mi @ zr) / s2)
+        G_new = G_acc / m
+        s2_new = max(s2_acc / n, 1e-12)
+        change = max(np.max(np.abs(beta_new - beta)) / (1 + np.max(np.abs(beta))), abs(s2_new - s2) / s2,
+                     np.max(np.abs(G_new - G)) / (1e-12 + np.max(np.abs(G)) + s2))
+        beta, G, s2, loglik = beta_new, (G_new + G_new.T) / 2, s2_new, float(ll)
+        if change < tol:
+            converged = True
+            break
+    cov = np.linalg.pinv(a)
+    return {"fixed": ["const", *fixed], "coef": beta, "std_err": np.sqrt(np.maximum(np.diag(cov), 0.0)),
+            "random": ["const", *random], "G": G, "sigma2": s2, "loglik": loglik, "iterations": it,
+            "converged": converged, "entities": m, "n": n}
+
+
+def mixed_model_table(spark: SparkSession, fits: dict[str, dict]) -> DataFrame:
+    """Fixed effects (kind 'fixed'), random-effect variances (kind 'random') and the residual
+    variance, log-likelihood and convergence per class."""
+    rows = []
+    for cls, f in fits.items():
+        for name, c, s in zip(f["fixed"], f["coef"], f["std_err"]):
+            rows.append((cls, "fixed", name, float(c), float(s), f["converged"], f["iterations"]))
+        for i, name in enumerate(f["random"]):
+            rows.append((cls, "random", name, float(f["G"][i, i]), None, f["converged"], f["iterations"]))
+        rows.append((cls, "residual", "sigma2", float(f["sigma2"]), None, f["converged"], f["iterations"]))
+        rows.append((cls, "fit", "loglik", float(f["loglik"]), None, f["converged"], f["iterations"]))
+    schema = "obj_class string, kind string, term string, value double, std_err double, converged boolean, iterations int"
+    return spark.createDataFrame(rows, schema)
+
+
+def fit_mixed_models(model: "PanelModel") -> dict[str, dict]:
+    """Per class: fixed time, between and within terms; random intercept and within slopes."""
+    lo, hi = model.fit_years
+    fits = {}
+    for cls, feats in CLASS_FEATURES.items():
+        data = with_target(model.rows.filter(F.col("year").between(lo, hi)), model.class_totals, cls).withColumn(
+            "time", F.col("year").cast("double")
+        )
+        within = [f"{f}_within" for f in feats]
+        fits[cls] = fit_mixed_model(data, "y", ["time", *regressor_names(cls)], within)
+    return fits

@@ -88,3 +88,21 @@ def test_expanding_folds(spark):
         test = sorted((r["year"], r["region"]) for r in folds if r["fold"] == k and r["role"] == "test")
         train = [r for r in folds if r["fold"] == k and r["role"] == "train"]
         assert len(test) == size and len(train) == 24 - (6 - k) * size
+
+
+def test_mixed_model_recovers_planted_variances(spark):
+    from tapwise.plans.panel import fit_mixed_model
+
+    rng = np.random.default_rng(11)
+    rows = []
+    for e in range(60):
+        u0, u1 = rng.normal(scale=2.0), rng.normal(scale=0.5)
+        for t in range(20):
+            x = rng.normal()
+            rows.append((f"e{e}", float(x), float(1.0 + (2.0 + u1) * x + u0 + rng.normal(scale=1.0))))
+    df = spark.createDataFrame(rows, "region string, x double, y double")
+    fit = fit_mixed_model(df, "y", ["x"], ["x"])
+    assert fit["converged"]
+    assert fit["coef"] == pytest.approx([1.0, 2.0], abs=0.6)
+    assert fit["G"][0, 0] == pytest.approx(4.0, rel=0.5) and fit["G"][1, 1] == pytest.approx(0.25, rel=0.6)
+    assert fit["sigma2"] == pytest.approx(1.0, rel=0.2)

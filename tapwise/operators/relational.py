@@ -87,3 +87,15 @@ def duplicated_keys(df: DataFrame, key: str, name: str) -> DataFrame:
         .filter(F.col("rows") > 1)
         .select(F.lit(name).alias("lookup"), "key", "rows")
     )
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where a null key matches a null key (a null group stays one group)."""
+    renamed = right
+    for k in keys:
+        renamed = renamed.withColumnRenamed(k, f"__r_{k}")
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"__r_{k}"))
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond, how).drop(*[f"__r_{k}" for k in keys])

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapwise.operators.relational import bounded_broadcast
+from tapwise.operators.relational import bounded_broadcast, null_safe_join
 
 
 def completeness(df: DataFrame) -> DataFrame:
@@ -31,34 +31,36 @@ def completeness(df: DataFrame) -> DataFrame:
 
 def describe(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Count, mean, sample std, min, exact interpolated quartiles and max per group."""
-    qs = F.percentile(F.col(value), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return df.groupBy(*keys).agg(
+    keys = list(keys)
+    moments = df.groupBy(*keys).agg(
         F.count(value).alias("n"),
         F.avg(value).alias("mean"),
         F.stddev_samp(value).alias("std"),
         F.min(value).alias("min"),
-        qs.alias("__q"),
         F.max(value).alias("max"),
-    ).select(
+    )
+    quart = exact_quantiles(df, keys, value, [0.25, 0.5, 0.75])
+    return null_safe_join(moments, quart, keys, "left").select(
         *keys, "n", "mean", "std", "min",
-        F.col("__q")[0].alias("q25"), F.col("__q")[1].alias("median"), F.col("__q")[2].alias("q75"), "max",
+        F.col("q0").alias("q25"), F.col("q1").alias("median"), F.col("q2").alias("q75"), "max",
     )
 
 
 def box_stats(df: DataFrame, keys: Sequence[str], value: str, k: float = 1.5) -> DataFrame:
     """Quartiles, whiskers at ``k`` x IQR and the outlier count per group.
 
-    The per-group quartiles are one row per group; they are joined back (broadcast when small)
-    so that whiskers and outliers come from one more aggregation over the values.
+    Quartiles come from the distributed exact quantiles; the one-row-per-group fences are
+    joined back (broadcast when small) so whiskers and outliers are one more aggregation.
     """
-    quart = df.groupBy(*keys).agg(
-        F.percentile(F.col(value), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("__q")
-    ).select(*keys, F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"), F.col("__q")[2].alias("q3"))
+    keys = list(keys)
+    quart = exact_quantiles(df, keys, value, [0.25, 0.5, 0.75]).select(
+        *keys, F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
+    )
     fenced = quart.withColumn("__lo", F.col("q1") - k * (F.col("q3") - F.col("q1"))).withColumn(
         "__hi", F.col("q3") + k * (F.col("q3") - F.col("q1"))
     )
     v = F.col(value)
-    joined = df.filter(v.isNotNull()).join(bounded_broadcast(fenced), list(keys), "inner")
+    joined = null_safe_join(df.filter(v.isNotNull()), bounded_broadcast(fenced), keys, "inner")
     return joined.groupBy(*keys, "q1", "median", "q3").agg(
         F.min(F.when(v >= F.col("__lo"), v)).alias("lower_whisker"),
         F.max(F.when(v <= F.col("__hi"), v)).alias("upper_whisker"),
@@ -134,3 +136,44 @@ def gaussian_kde(df: DataFrame, keys: Sequence[str], value: str, grid_points: in
         .agg(F.sum(kernel).alias("density"))
         .select(*keys, "point", "x", "density")
     )
+
+
+def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
+    """Exact quantiles per group (position p * (n - 1), linear interpolation), nulls skipped.
+
+    No group is gathered into one task: rows are range-partitioned and sorted by (group, value,
+    tie-breaker), so a group holding a third of all rows spreads over many partitions; each
+    row's rank in its group is its global position minus the group's first position. Only the
+    two order statistics around each target rank are kept and interpolated. Output: keys, then
+    one column ``q<i>`` per probability, in order.
+    """
+    from tapwise.operators.ordering import global_positions
+
+    keys = list(keys)
+    v = F.col(value)
+    base = df.filter(v.isNotNull() & ~F.isnan(v)).select(*keys, v.alias("__v")).withColumn(
+        "__tie", F.monotonically_increasing_id()
+    )
+    ranked = global_positions(base, [*keys, "__v", "__tie"], "__pos")
+    groups = ranked.groupBy(*keys).agg(F.min("__pos").alias("__start"), F.count(F.lit(1)).alias("__n"))
+    targets = groups.select(
+        *keys, "__start", "__n",
+        F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)])).alias("__t"),
+    ).select(*keys, "__start", "__n", F.col("__t.i").alias("__i"),
+             (F.col("__t.p") * (F.col("__n") - 1)).alias("__h"))
+    targets = targets.withColumn("__lo", F.floor("__h").cast("long")).withColumn(
+        "__hi", F.least(F.col("__lo") + 1, F.col("__n") - 1)
+    ).withColumn("__frac", F.col("__h") - F.col("__lo"))
+    wanted = targets.select(*keys, "__i", "__frac", F.explode(F.array(
+        F.struct(F.lit(0).alias("side"), (F.col("__start") + F.col("__lo")).alias("pos")),
+        F.struct(F.lit(1).alias("side"), (F.col("__start") + F.col("__hi")).alias("pos")),
+    )).alias("__w")).select(*keys, "__i", "__frac", F.col("__w.side").alias("__side"), F.col("__w.pos").alias("__pos"))
+    # groups x probabilities x 2 rows: broadcast when the checked size allows
+    picked = null_safe_join(ranked.select(*keys, "__pos", "__v"), bounded_broadcast(wanted), [*keys, "__pos"])
+    per_q = picked.groupBy(*keys, "__i", "__frac").agg(
+        F.max(F.when(F.col("__side") == 0, F.col("__v"))).alias("__a"),
+        F.max(F.when(F.col("__side") == 1, F.col("__v"))).alias("__b"),
+    ).withColumn("__q", F.col("__a") + F.col("__frac") * (F.col("__b") - F.col("__a")))
+    return per_q.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("__i") == i, F.col("__q"))).alias(f"q{i}") for i in range(len(probs))]
+    )

@@ -151,3 +151,16 @@ def test_histogram_and_box_stats(spark):
     box = {r["k"]: r for r in stats.box_stats(df, ["k"], "v").collect()}
     assert box["a"]["q1"] == pytest.approx(2.0) and box["a"]["q3"] == pytest.approx(3.75)
     assert box["a"]["outliers"] == 1 and box["a"]["upper_whisker"] == 4.0 and box["a"]["lower_whisker"] == 1.0
+
+
+def test_exact_quantiles_match_numpy_with_a_hot_group(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(2)
+    hot = rng.normal(size=3000).round(1)  # many ties
+    rows = [("hot", float(v)) for v in hot] + [("one", 5.0), ("two", 1.0), ("two", 3.0), ("nul", None)]
+    df = spark.createDataFrame(rows, "k string, v double").repartition(7)
+    got = {r["k"]: (r["q0"], r["q1"], r["q2"]) for r in stats.exact_quantiles(df, ["k"], "v", [0.25, 0.5, 0.9]).collect()}
+    assert got["hot"] == pytest.approx(tuple(np.quantile(hot, [0.25, 0.5, 0.9])))
+    assert got["one"] == (5.0, 5.0, 5.0) and got["two"] == pytest.approx((1.5, 2.0, 2.8))
+    assert "nul" not in got

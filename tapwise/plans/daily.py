@@ -44,9 +44,14 @@ def daily_type_postcode_consumption(readings: DataFrame) -> DataFrame:
     return daily.select("day", "object_type", "postcode", "avg_day")
 
 
-def write_daily_table(daily: DataFrame, path: str, shards: int = 50) -> DataFrame:
-    """Write daily rows as date-range shards and read them back as one dataset."""
-    daily.repartitionByRange(shards, "day").write.mode("overwrite").parquet(path)
+def write_daily_table(daily: DataFrame, path: str, shards: int | None = None) -> DataFrame:
+    """Write daily rows as date-range shards and read them back as one dataset.
+
+    The shard count defaults to the session's shuffle parallelism, so it grows with the cluster
+    rather than staying at a fixed number of files.
+    """
+    n = shards or int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    daily.repartitionByRange(n, "day").write.mode("overwrite").parquet(path)
     return daily.sparkSession.read.parquet(path)
 
 

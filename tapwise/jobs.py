@@ -8,6 +8,7 @@ declared schemas, runs one plan and returns the result DataFrame; jobs with side
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -112,7 +113,8 @@ def ordered_train_test_split(spark: SparkSession, data_dir: str, train_share: fl
     yearly = yearly_object_consumption_frame(spark, data_dir).select("object_id", "year")
     ranked = global_positions(yearly, ["year", "object_id"])
     n = ranked.count()
-    cut = int(train_share * n)
+    # floor(share * N) in exact decimal arithmetic: 0.7 * 22440 is 15708, not 15707.999...
+    cut = int(Decimal(str(train_share)) * n)
     return ranked.select("object_id", "year", F.when(F.col("position") < cut, "train").otherwise("test").alias("role"))
 
 

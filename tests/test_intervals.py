@@ -11,7 +11,7 @@ from tapwise.sources.tables import POSTCODES, READINGS
 D = dt.date.fromisoformat
 
 CASES = [
-    # (id, start, end, quantity, reference-convention result, exact result)
+    # (id, start, end, quantity, result with the yearly day counting, exact result)
     ("a", "2018-03-01", "2018-03-11", 20.0, {2018: 20.0}, {2018: 20.0}),
     ("b", "2018-07-01", "2019-07-01", 365.0, {2018: 183.0, 2019: 181.0}, {2018: 184.0, 2019: 181.0}),
     ("c", "2015-12-01", "2017-01-11", 407.0, {2015: 30.0, 2016: 365.0, 2017: 10.0}, {2015: 31.0, 2016: 366.0, 2017: 10.0}),
@@ -43,7 +43,7 @@ def _by_id(rows, key="year", value="quantity"):
     return out
 
 
-def test_reference_pieces(frames):
+def test_yearly_day_counting_pieces(frames):
     readings, postcodes = frames
     got = _by_id(R.prorate_yearly_pieces(readings, postcodes).collect())
     for cid, *_, expected, _exact in CASES:

@@ -202,3 +202,10 @@ def forest_grid_search(yearly: DataFrame, grid: dict | None = None, n_splits: in
         "num_trees", "max_depth", F.lit(None).cast("int").alias("fold"), "r2"
     )
     return out.unionByName(means)
+
+
+def hash_split(df: DataFrame, key: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
+    """Seeded train/test split by a hash of ``key``: the same key always lands on the same side,
+    whatever the partitioning, and no shuffle is needed."""
+    bucket = F.pmod(F.xxhash64(F.col(key).cast("string"), F.lit(seed)), F.lit(10_000))
+    return df.withColumn("role", F.when(bucket < int(test_share * 10_000), "test").otherwise("train"))

@@ -106,3 +106,12 @@ def test_mixed_model_recovers_planted_variances(spark):
     assert fit["coef"] == pytest.approx([1.0, 2.0], abs=0.6)
     assert fit["G"][0, 0] == pytest.approx(4.0, rel=0.5) and fit["G"][1, 1] == pytest.approx(0.25, rel=0.6)
     assert fit["sigma2"] == pytest.approx(1.0, rel=0.2)
+
+
+def test_hash_split_is_stable_and_near_share(spark):
+    df = spark.range(20000).selectExpr("cast(id as string) as k")
+    a = {r["k"]: r["role"] for r in models.hash_split(df.repartition(3), "k").collect()}
+    b = {r["k"]: r["role"] for r in models.hash_split(df.repartition(11), "k").collect()}
+    assert a == b
+    share = sum(v == "test" for v in a.values()) / len(a)
+    assert 0.18 < share < 0.22

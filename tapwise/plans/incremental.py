@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -173,8 +174,12 @@ def run_yearly_batch(readings: DataFrame, postcodes: DataFrame, out_dir: str, ru
     ledger_path = f"{out_dir}/ledger"
     ids = RD.distinct_readings(readings).select(F.col("consumption_id").alias("processed_id"))
     ids.withColumn("date_processed", F.lit(run_date)).write.mode("append").parquet(ledger_path)
-    result = RD.yearly_object_consumption(readings, postcodes, min_year)
+    # Both the yearly totals and the first attributes read the distinct readings: cache them for
+    # the write so the de-duplication shuffle runs once.
+    kept = RD.kept_for_yearly(readings, postcodes).persist(StorageLevel.MEMORY_AND_DISK)
+    result = RD.yearly_from_kept(kept, min_year)
     result.write.mode("overwrite").partitionBy("year").parquet(f"{out_dir}/result")
+    kept.unpersist()
     back = spark.read.parquet(f"{out_dir}/result")
     return back.select("object_id", back["year"].cast("int").alias("year"), *[c for c in result.columns if c not in ("object_id", "year")])
 

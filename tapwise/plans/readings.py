@@ -123,7 +123,19 @@ def yearly_object_consumption(readings: DataFrame, postcodes: DataFrame, min_yea
     ``min_year`` or crossing a year end are discarded. Attributes are each object's first
     non-null values among its kept readings, ordered by start, end and id.
     """
-    kept = mapped_readings(readings, postcodes, columns=ALLOCATION_COLUMNS + ["estimated", "city"])
+    return yearly_from_kept(kept_for_yearly(readings, postcodes), min_year)
+
+
+def kept_for_yearly(readings: DataFrame, postcodes: DataFrame) -> DataFrame:
+    """The distinct mapped readings with the attribute columns the yearly result reports."""
+    return mapped_readings(readings, postcodes, columns=ALLOCATION_COLUMNS + ["estimated", "city"])
+
+
+def yearly_from_kept(kept: DataFrame, min_year: int = 2010) -> DataFrame:
+    """Yearly totals and first attributes from already cleaned, distinct readings.
+
+    A job that caches ``kept`` runs the de-duplication shuffle once for both branches.
+    """
     totals = yearly_totals(intervals.yearly_pieces(kept, min_year=min_year))
     attrs = object_attributes(kept)
     return totals.join(attrs, "object_id", "left").select(

@@ -327,14 +327,16 @@ def _entity_cross_products(rows: DataFrame, entity: str, cols: list[str]) -> lis
 
 
 def fit_mixed_model(data: DataFrame, y: str, fixed: Sequence[str], random: Sequence[str], entity: str = "region",
-                    max_iter: int = 2000, tol: float = 1e-8) -> dict:
+                    max_iter: int = 2000, tol: float = 1e-8, reml: bool = True) -> dict:
     """Linear mixed model y = X b + Z u + e with u ~ N(0, G) per entity (unstructured G) and
-    e ~ N(0, s2 I), fitted by maximum likelihood with the EM algorithm.
+    e ~ N(0, s2 I), fitted by restricted (default) or full maximum likelihood with EM.
 
     X holds a constant plus ``fixed``; Z a constant (random intercept) plus ``random``. Every EM
-    quantity is a function of each entity's cross-products of (1, fixed, y), so Spark makes one
-    grouped pass and the iterations run on those k x k blocks. Returns fixed effects with
-    standard errors, G, s2, the log-likelihood, iterations and a converged flag.
+    quantity is a function of each entity's cross-products of (1, fixed, y) (Woodbury forms of
+    V^-1 and V^-2), so Spark makes one grouped pass and the iterations run on those k x k
+    blocks. The REML updates replace V^-1 by the projection P = V^-1 - V^-1 X A X' V^-1 with
+    A = (sum X' V^-1 X)^-1. Returns fixed effects with standard errors, G, s2, the
+    log-likelihood, iterations and a converged flag.
     """
     fixed, random = list(fixed), list(random)
     cols = ["__one", *fixed, y]
@@ -349,7 +351,6 @@ def fit_mixed_model(data: DataFrame, y: str, fixed: Sequence[str], random: Seque
         stats.append((int(b["t"]), s[:p, :p], s[:p, p], float(s[p, p]), s[np.ix_(zi, zi)], s[np.ix_(zi, range(p))], s[zi, p]))
     n = sum(st[0] for st in stats)
     m = len(stats)
-    # Start from OLS.
     xtx = sum(st[1] for st in stats)
     xty = sum(st[2] for st in stats)
     beta = np.linalg.pinv(xtx) @ xty
@@ -357,28 +358,43 @@ def fit_mixed_model(data: DataFrame, y: str, fixed: Sequence[str], random: Seque
     s2 = max(rss / n, 1e-12)
     G = np.eye(q) * s2
     converged, loglik, it = False, float("nan"), 0
+    eye_q = np.eye(q)
     for it in range(1, max_iter + 1):
+        # V^-1 = (I - Z M Z') / s2 with M = G (Z'Z G + s2 I)^-1, per entity.
+        parts = []
         a = np.zeros((p, p))
         c = np.zeros(p)
-        parts = []
         for t, XX, Xy, yy, ZZ, ZX, Zy in stats:
-            Mi = G @ np.linalg.inv(ZZ @ G + s2 * np.eye(q))   # (Z'Z + s2 G^-1)^-1 without inverting G
-            a += (XX - ZX.T @ Mi @ ZX) / s2
+            Mi = G @ np.linalg.inv(ZZ @ G + s2 * eye_q)
+            xvx = (XX - ZX.T @ Mi @ ZX) / s2
+            a += xvx
             c += (Xy - ZX.T @ Mi @ Zy) / s2
-            parts.append(Mi)
-        beta_new = np.linalg.pinv(a) @ c
+            parts.append((Mi, xvx))
+        A = np.linalg.pinv(a)
+        beta_new = A @ c
         G_acc = np.zeros((q, q))
         s2_acc = 0.0
         ll = 0.0
-        for (t, XX, Xy, yy, ZZ, ZX, Zy), Mi in zip(stats, parts):
+        for (t, XX, Xy, yy, ZZ, ZX, Zy), (Mi, xvx) in zip(stats, parts):
             zr = Zy - ZX @ beta_new
             rr = yy - 2 * beta_new @ Xy + beta_new @ XX @ beta_new
             u = Mi @ zr
-            G_acc += np.outer(u, u) + s2 * Mi
             resid2 = rr - 2 * u @ zr + u @ ZZ @ u
-            s2_acc += resid2 + s2 * np.trace(ZZ @ Mi)
-            sign, logdet = np.linalg.slogdet(np.eye(q) + ZZ @ G / s2)
+            zvz = (ZZ - ZZ @ Mi @ ZZ) / s2
+            zvx = (ZX - ZZ @ Mi @ ZX) / s2
+            tr_v = (t - np.trace(Mi @ ZZ)) / s2
+            if reml:
+                zpz = zvz - zvx @ A @ zvx.T
+                xv2x = (XX - 2 * ZX.T @ Mi @ ZX + ZX.T @ Mi @ ZZ @ Mi @ ZX) / s2 ** 2
+                tr_p = tr_v - np.trace(A @ xv2x)
+            else:
+                zpz, tr_p = zvz, tr_v
+            G_acc += np.outer(u, u) + G - G @ zpz @ G
+            s2_acc += resid2 + s2 * (t - s2 * tr_p)
+            _, logdet = np.linalg.slogdet(eye_q + ZZ @ G / s2)
             ll += -0.5 * (t * np.log(2 * np.pi * s2) + logdet + (rr - zr @ Mi @ zr) / s2)
+        if reml:
+            ll += -0.5 * np.linalg.slogdet(a)[1] + 0.5 * p * np.log(2 * np.pi)
         G_new = G_acc / m
         s2_new = max(s2_acc / n, 1e-12)
         change = max(np.max(np.abs(beta_new - beta)) / (1 + np.max(np.abs(beta))), abs(s2_new - s2) / s2,
@@ -390,7 +406,7 @@ def fit_mixed_model(data: DataFrame, y: str, fixed: Sequence[str], random: Seque
     cov = np.linalg.pinv(a)
     return {"fixed": ["const", *fixed], "coef": beta, "std_err": np.sqrt(np.maximum(np.diag(cov), 0.0)),
             "random": ["const", *random], "G": G, "sigma2": s2, "loglik": loglik, "iterations": it,
-            "converged": converged, "entities": m, "n": n}
+            "converged": converged, "entities": m, "n": n, "reml": reml}
 
 
 def mixed_model_table(spark: SparkSession, fits: dict[str, dict]) -> DataFrame:

@@ -115,3 +115,25 @@ def test_hash_split_is_stable_and_near_share(spark):
     assert a == b
     share = sum(v == "test" for v in a.values()) / len(a)
     assert 0.18 < share < 0.22
+
+
+def test_reml_matches_the_unbiased_variance_for_a_random_intercept(spark):
+    from tapwise.plans.panel import fit_mixed_model
+
+    # balanced one-way layout: REML variance components equal the ANOVA estimates
+    rng = np.random.default_rng(12)
+    m, t = 30, 6
+    rows, groups = [], []
+    for e in range(m):
+        u = rng.normal(scale=1.5)
+        ys = [float(3 + u + rng.normal()) for _ in range(t)]
+        groups.append(ys)
+        rows += [(f"e{e}", 0.0, v) for v in ys]
+    df = spark.createDataFrame(rows, "region string, x double, y double")
+    fit = fit_mixed_model(df, "y", [], [], max_iter=5000, tol=1e-12)
+    g = np.array(groups)
+    msw = ((g - g.mean(axis=1, keepdims=True)) ** 2).sum() / (m * (t - 1))
+    msb = t * ((g.mean(axis=1) - g.mean()) ** 2).sum() / (m - 1)
+    assert fit["converged"]
+    assert fit["sigma2"] == pytest.approx(msw, rel=1e-4)
+    assert fit["G"][0, 0] == pytest.approx((msb - msw) / t, rel=1e-3)

@@ -173,9 +173,17 @@ def sweep_daily_totals(df: DataFrame, keys: Sequence[str], first_day: str, last_
     """
     v = F.coalesce(F.col(value), F.lit(0.0)).cast(SWEEP_DECIMAL)
     base = df.filter(F.col(first_day).isNotNull() & F.col(last_day).isNotNull() & (F.col(first_day) <= F.col(last_day)))
-    opens = base.select(*keys, F.col(first_day).alias("day"), v.alias("dv"), F.lit(1).alias("dn"))
-    closes = base.select(*keys, F.date_add(F.col(last_day), 1).alias("day"), (-v).alias("dv"), F.lit(-1).alias("dn"))
-    events = opens.unionByName(closes).groupBy(*keys, "day").agg(F.sum("dv").alias("dv"), F.sum("dn").alias("dn"))
+    # Both boundary events of an interval come from one pass over the input (no union, no rescan).
+    both = F.array(
+        F.struct(F.col(first_day).alias("day"), v.alias("dv"), F.lit(1).alias("dn")),
+        F.struct(F.date_add(F.col(last_day), 1).alias("day"), (-v).alias("dv"), F.lit(-1).alias("dn")),
+    )
+    events = (
+        base.select(*keys, F.explode(both).alias("__e"))
+        .select(*keys, "__e.day", "__e.dv", "__e.dn")
+        .groupBy(*keys, "day")
+        .agg(F.sum("dv").alias("dv"), F.sum("dn").alias("dn"))
+    )
     w = Window.partitionBy(*keys).orderBy("day")
     levels = (
         events.withColumn("level", F.sum("dv").over(w.rowsBetween(Window.unboundedPreceding, 0)))

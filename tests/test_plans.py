@@ -25,3 +25,15 @@ def test_daily_and_segment_plans_have_no_python(spark, sf001):
 def test_lookups_are_broadcast(spark, sf001):
     plan = _plan(jobs.region_year_consumption(spark, sf001))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_sweep_reads_readings_once_and_expands_after_the_running_sum(spark, sf001):
+    from tapwise.plans import daily
+    from tapwise.sources.tables import Tables
+
+    plan = _plan(daily.daily_type_postcode_consumption(Tables(spark, sf001).readings))
+    lines = plan.split("\n")
+    assert sum("FileScan parquet" in line for line in lines) == 1 and "Union" not in plan
+    window = next(i for i, line in enumerate(lines) if "Window [" in line)
+    days = next(i for i, line in enumerate(lines) if "Generate explode(sequence(day" in line)
+    assert days < window  # the day expansion sits above (after) the running sum

@@ -164,3 +164,23 @@ def test_exact_quantiles_match_numpy_with_a_hot_group(spark):
     assert got["hot"] == pytest.approx(tuple(np.quantile(hot, [0.25, 0.5, 0.9])))
     assert got["one"] == (5.0, 5.0, 5.0) and got["two"] == pytest.approx((1.5, 2.0, 2.8))
     assert "nul" not in got
+
+
+def test_wide_forms_hold_the_long_numbers(spark, sf001):
+    from tapwise.plans import rentals
+    from tapwise.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    long = rentals.daily_review_activity(t.reviews, t.listings, t.neighbourhood_regions)
+    regions = sorted(r["region"] for r in t.neighbourhood_regions.select("region").distinct().collect())
+    wide = rentals.activity_wide(long, regions).collect()
+    cells = {(r["review_date"], reg): r[reg] for r in wide for reg in regions}
+    expected = {(r["review_date"], r["region"]): r["reviews"] for r in long.collect()}
+    assert all(cells[k] == v for k, v in expected.items())
+    assert all(v == 0 for k, v in cells.items() if k not in expected)
+    clusters = DL.segment_cluster_yearly(t.readings, t.postcodes)
+    pivot = DL.class_year_pivot(clusters)
+    years = sorted({r["year"] for r in pivot.collect()})
+    wide_c = {r["object_cluster"]: r for r in DL.class_year_wide(pivot, years).collect()}
+    for r in pivot.collect():
+        assert wide_c[r["object_cluster"]][str(r["year"])] == pytest.approx(r["consumption"])

@@ -184,3 +184,17 @@ def test_wide_forms_hold_the_long_numbers(spark, sf001):
     wide_c = {r["object_cluster"]: r for r in DL.class_year_wide(pivot, years).collect()}
     for r in pivot.collect():
         assert wide_c[r["object_cluster"]][str(r["year"])] == pytest.approx(r["consumption"])
+
+
+def test_persisted_lookup_round_trip_and_region_centre(spark, tmp_path):
+    pc = spark.createDataFrame([(1, "A", None, None), (2, "B", None, None)], POSTCODES)
+    lookups.persist_lookups({"postcodes": (pc, "postcode")}, str(tmp_path))
+    back = lookups.load_lookup(spark, str(tmp_path / "postcodes"), "postcode")
+    assert sorted(r["postcode"] for r in back.collect()) == [1, 2]
+    sq = lambda x0, y0, s: [[[x0, y0], [x0 + s, y0], [x0 + s, y0 + s], [x0, y0 + s], [x0, y0]]]
+    areas = spark.createDataFrame([("Amberstad", "D1", "North", "NO", 1, sq(0.0, 0.0, 2.0)),
+                                   ("Heiveld", "D2", "a", "NO", 1, sq(10.0, 0.0, 1.0)),
+                                   ("Heiveld", "D3", "b", "NO", 1, sq(12.0, 0.0, 1.0))], AREAS)
+    got = {r["region"]: r for r in geo.region_centroids(areas).collect()}
+    assert got["North"]["area"] == pytest.approx(4.0) and got["North"]["cx"] == pytest.approx(1.0)
+    assert got["Heiveld"]["area"] == pytest.approx(2.0) and got["Heiveld"]["cx"] == pytest.approx(11.5)

@@ -134,3 +134,17 @@ def test_stream_reviews_and_telemetry_equal_batch(spark):
     assert sorted((r["day"], round(r["demand"], 9)) for r in streamed.collect()) == sorted(
         (r["day"], round(r["demand"], 9)) for r in kept.collect())
     assert streamed.count() == 2
+
+
+def test_upsert_table_compaction_keeps_latest(spark):
+    from tapwise.streaming.sinks import UpsertTable
+
+    table = UpsertTable(spark, tempfile.mkdtemp(prefix="upsert-"), ["k"])
+    schema = "k string, v long"
+    table.write_epoch(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    table.write_epoch(spark.createDataFrame([("a", 2)], schema), 1)
+    table.write_epoch(spark.createDataFrame([("a", 9)], schema), 1)  # replay of a committed epoch: ignored
+    assert table.compact(["k", "v"]) == 1
+    table.write_epoch(spark.createDataFrame([("b", 5), ("c", 1)], schema), 2)
+    got = sorted(map(tuple, table.read(["k", "v"]).collect()))
+    assert got == [("a", 2), ("b", 5), ("c", 1)]

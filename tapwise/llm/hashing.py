@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 U = np.uint64
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 BYTE_VALUES = np.random.default_rng(20240607).integers(1, 2**63, 256, dtype=np.uint64) * U(2) + U(1)
 RADIX = 0x9E3779B97F4A7C15
 RADIX_INVERSE = pow(RADIX, -1, 2**64)
@@ -56,6 +56,11 @@ def run_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix((sums[ends] - sums[starts]) * powers(len(sums), RADIX_INVERSE)[starts] + (ends - starts).astype(np.uint64))
 
 
+def rolling_hashes(sums: np.ndarray, length: int) -> np.ndarray:
+    """Hash of every run of ``length`` values, as ``run_hashes`` gives it."""
+    return mix((sums[length:] - sums[:-length]) * powers(len(sums) - length, RADIX_INVERSE) + U(length))
+
+
 def text_buffers(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a text column and the offset of each text; a null text has no bytes."""
     if isinstance(texts, pa.ChunkedArray):
@@ -118,7 +123,7 @@ def window_hashes(values: np.ndarray, firsts: np.ndarray, length: int) -> tuple[
     np.add.at(counts, np.minimum(highs, n), -1)
     inside = np.cumsum(counts)[:n] == 0
     starts = np.flatnonzero(inside)
-    return starts, run_hashes(prefix_sums(values), starts, starts + length)
+    return starts, rolling_hashes(prefix_sums(values), length)[starts]
 
 
 def covered(starts: np.ndarray, length: int, n: int) -> np.ndarray:

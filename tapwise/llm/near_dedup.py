@@ -163,6 +163,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
     members = checkpointed(members.join(checkpointed(sizes), "band"))
 
+    # The texts of all candidates are fetched once; the hint keeps this one shuffle at every size.
+    named = members.select(F.col("doc").alias("doc_id")).distinct().hint("merge")
+    texts = checkpointed(docs.join(named, "doc_id").dropDuplicates(["doc_id"]))
     pair = lambda a, b: [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
     def to_centre(members: DataFrame, turn: int) -> DataFrame:
@@ -175,8 +178,6 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     def links(pairs: DataFrame) -> DataFrame:
         """Pairs whose full shingle sets are similar enough."""
         pairs = checkpointed(pairs.distinct())
-        ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        texts = docs.join(ids, "doc_id").dropDuplicates(["doc_id"])
         left, right = (texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"{c}_text")) for c in ("a", "b"))
         similar = text_similarity("a_text", "b_text") >= similarity
         return checkpointed(pairs.join(left, "a").join(right, "b").filter(similar).select("a", "b"))

@@ -28,13 +28,13 @@ from pyspark.sql import functions as F
 
 from tapwise.llm import chunks
 from tapwise.llm.fingerprints import window_minima
-from tapwise.llm.hashing import BYTE_VALUES, covered, member, prefix_sums, repeated, run_hashes, slices, text_buffers
+from tapwise.llm.hashing import BYTE_VALUES, covered, member, prefix_sums, repeated, rolling_hashes, run_hashes, slices, text_buffers
 
 MATCH_BYTES = 50
 GRAM = 16
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 19
 NO_ID = np.iinfo(np.int64).max
-SYMBOL_BITS, PACKED = 9, 7  # seven symbols of nine bits fit one number; symbol 0 ends a span
+SYMBOL_BITS, PACKED = 9, 4  # the first sort takes four symbols of nine bits; symbol 0 ends a span
 
 ANCHORS = pa.schema([("chunk", pa.int32()), ("shard", pa.int32()), ("anchors", pa.binary())])
 SHARED = pa.schema([("chunk", pa.int32()), ("found", pa.binary())])
@@ -60,10 +60,9 @@ def find_spans(raw: np.ndarray, offsets: np.ndarray, length: int) -> Spans:
         if len(part) < length:
             continue
         sums = prefix_sums(BYTE_VALUES[part])
-        at = np.arange(len(part) - GRAM + 1)
-        grams = run_hashes(sums, at, at + GRAM)
+        grams = rolling_hashes(sums, GRAM)
         # the leftmost of equal hashes is the anchor
-        minima = window_minima((grams & ~low) | at.astype(np.uint64), length - GRAM + 1)
+        minima = window_minima((grams & ~low) | np.arange(len(grams), dtype=np.uint64), length - GRAM + 1)
         sizes = np.maximum(np.diff(cuts) - length + 1, 0)
         row = np.repeat(np.arange(b - a), sizes)
         starts = cuts[row] + np.arange(len(row)) - (np.cumsum(sizes) - sizes)[row]
@@ -86,6 +85,19 @@ def gather(raw: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray
     return raw[np.cumsum(step)]
 
 
+def sort_keys(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Stable order of keys of so many bits, and where the ordered keys change."""
+    low = np.uint64(len(keys).bit_length())
+    if bits + int(low) <= 64:  # sorting the keys with their places beats sorting places by keys
+        ordered = np.sort(keys << low | np.arange(len(keys), dtype=np.uint64))
+        order = (ordered & ((np.uint64(1) << low) - np.uint64(1))).astype(np.int64)
+        ordered >>= low
+    else:
+        order = np.argsort(keys, kind="stable")
+        ordered = keys[order]
+    return order, np.append(True, ordered[1:] != ordered[:-1])
+
+
 def earliest_holders(text: np.ndarray, sizes: np.ndarray, docs: np.ndarray, length: int) -> np.ndarray:
     """For each byte of the spans, the smallest document that holds the window starting there.
 
@@ -100,23 +112,21 @@ def earliest_holders(text: np.ndarray, sizes: np.ndarray, docs: np.ndarray, leng
 
     # sort all suffixes by doubled prefixes; a suffix ends with its span, and equal ones keep their order
     left = np.repeat(ends, sizes + 1) - np.arange(n)
-    ranks = np.zeros(n, np.uint64)
+    key = np.zeros(n, np.uint64)
     for i in range(PACKED):
-        ranks = ranks << np.uint64(SYMBOL_BITS) | symbols[i:i + n] * (left >= i)
+        key = key << np.uint64(SYMBOL_BITS) | symbols[i:i + n] * (left >= i)
     depth, levels = PACKED, []
+    order, differs = sort_keys(key, SYMBOL_BITS * PACKED)
+    differs |= left[order] < depth
     while True:
-        order = np.argsort(ranks, kind="stable")
-        ordered = ranks[order]
-        differs = np.append(True, ordered[1:] != ordered[:-1])
-        if depth == PACKED:
-            differs |= left[order] < depth
-        named = np.empty(n + 8 * length, np.int64)
-        named[n:] = -1
+        named = np.full(n + 8 * length, -1, np.int32)
         named[order] = np.cumsum(differs) - 1
         levels.append((depth, named))
         if depth >= 2 * length:
             break
-        ranks = (named[:n].astype(np.uint64) << np.uint64(32)) | (named[depth:n + depth] + 1).astype(np.uint64)
+        bits = n.bit_length()
+        key = named[:n].astype(np.uint64) << np.uint64(bits) | (named[depth:n + depth] + 1).astype(np.uint64)
+        order, differs = sort_keys(key, 2 * bits)
         depth *= 2
 
     # the transform, its runs, and match lengths at the run ends

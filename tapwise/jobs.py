@@ -366,21 +366,24 @@ def landing_files(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}*.parquet"
 
 
-def incremental_yearly_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_yearly_consumption(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, run_date: dt.date = RUN_DATE
+) -> DataFrame:
+    """Yearly totals of the readings that no earlier run over ``state_dir`` has seen."""
     from tapwise.plans.incremental import run_incremental
 
     t = _t(spark, data_dir)
-    return run_incremental(t.readings, t.ledger, t.postcodes, new_run_dir(spark, "incremental_yearly"), RUN_DATE)
+    return run_incremental(t.readings, t.ledger, t.postcodes, state_dir or new_run_dir(spark, "incremental_yearly"), run_date)
 
 
-def ledger_new_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_new_entries(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Append this run's unseen ids to a copy of the ledger table; return the appended rows."""
     from tapwise.plans.incremental import ledger_entries
 
     t = _t(spark, data_dir)
     out = new_run_dir(spark, "ledger")
     t.ledger.write.mode("overwrite").parquet(f"{out}/ledger")
-    entries = ledger_entries(t.readings, t.ledger, RUN_DATE)
+    entries = ledger_entries(t.readings, t.ledger, run_date)
     entries.write.mode("overwrite").parquet(f"{out}/entries")
     appended = spark.read.parquet(f"{out}/entries")
     appended.write.mode("append").parquet(f"{out}/ledger")
@@ -396,24 +399,27 @@ def ledger_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     return reset_ledger(spark, f"{out}/ledger")
 
 
-def stream_yearly_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_yearly_consumption(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """With a ``state_dir`` of an earlier call, only files that arrived since are read."""
     from tapwise.streaming.jobs import stream_yearly_consumption as run
 
     t = _t(spark, data_dir)
-    return run(spark, landing_files(data_dir, "readings"), t.postcodes, new_run_dir(spark, "stream_yearly"), RUN_DATE)
+    return run(spark, landing_files(data_dir, "readings"), t.postcodes, state_dir or new_run_dir(spark, "stream_yearly"), RUN_DATE)
 
 
-def stream_review_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_review_activity(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """With a ``state_dir`` of an earlier call, only files that arrived since are read."""
     from tapwise.streaming.jobs import stream_review_activity as run
 
     t = _t(spark, data_dir)
-    return run(spark, landing_files(data_dir, "reviews"), t.listings, t.neighbourhood_regions, new_run_dir(spark, "stream_reviews"))
+    return run(spark, landing_files(data_dir, "reviews"), t.listings, t.neighbourhood_regions, state_dir or new_run_dir(spark, "stream_reviews"))
 
 
-def stream_telemetry_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_telemetry_daily(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """With a ``state_dir`` of an earlier call, only files that arrived since are read."""
     from tapwise.streaming.jobs import stream_telemetry_daily as run
 
-    return run(spark, landing_files(data_dir, "telemetry"), new_run_dir(spark, "stream_telemetry"))
+    return run(spark, landing_files(data_dir, "telemetry"), state_dir or new_run_dir(spark, "stream_telemetry"))
 
 
 # --- geography ------------------------------------------------------------------------------
@@ -545,50 +551,6 @@ def panel_scenario_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/forecast")
 
 
-# --- seasonal forecasting -------------------------------------------------------------------
-
-def zone_unit_root_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tapwise.plans import forecasting as FC
-
-    return FC.zone_unit_root_test(monthly_zone_demand(spark, data_dir))
-
-
-def zone_stl_decompose(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tapwise.plans import forecasting as FC
-
-    return FC.zone_stl_decompose(monthly_zone_demand(spark, data_dir))
-
-
-def zone_sarimax_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tapwise.plans import forecasting as FC
-
-    return FC.zone_sarimax_fit(monthly_zone_demand(spark, data_dir))
-
-
-def zone_order_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tapwise.plans import forecasting as FC
-
-    return FC.zone_order_selection(monthly_zone_demand(spark, data_dir))
-
-
-def zone_forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tapwise.plans import forecasting as FC
-
-    return FC.zone_forecast_intervals(monthly_zone_demand(spark, data_dir))
-
-
-def zone_residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tapwise.plans import forecasting as FC
-
-    return FC.zone_residual_diagnostics(monthly_zone_demand(spark, data_dir))
-
-
-def seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tapwise.plans import forecasting as FC
-
-    return FC.seasonal_forecast(monthly_zone_demand(spark, data_dir))
-
-
 # --- added rollups --------------------------------------------------------------------------
 
 def service_region_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -617,11 +579,3 @@ def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     from tapwise.plans import models
 
     return models.forest_grid_search(yearly_object_consumption_frame(spark, data_dir))
-
-
-def mixed_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mixed model with a random intercept and random within slopes per region, 2011-2017."""
-    from tapwise.plans import panel
-
-    model = _panel_model(spark, data_dir, panel.TRAIN)
-    return panel.mixed_model_table(spark, panel.fit_mixed_models(model))

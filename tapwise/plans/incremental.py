@@ -57,7 +57,7 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 def new_readings(readings: DataFrame, ledger: DataFrame) -> DataFrame:
     """Readings whose id has no ledger row (ids compared exactly)."""
-    ids = ledger.select(F.col("processed_id").alias("consumption_id")).distinct()
+    ids = ledger.select(F.col("processed_id").alias("consumption_id"))
     return readings.join(ids, "consumption_id", "left_anti")
 
 
@@ -172,7 +172,7 @@ def run_yearly_batch(readings: DataFrame, postcodes: DataFrame, out_dir: str, ru
     run_date = run_date or dt.date.today()
     RD.cleaning_report(readings, postcodes)
     ledger_path = f"{out_dir}/ledger"
-    ids = RD.distinct_readings(readings).select(F.col("consumption_id").alias("processed_id"))
+    ids = readings.select(F.col("consumption_id").alias("processed_id")).distinct()
     ids.withColumn("date_processed", F.lit(run_date)).write.mode("append").parquet(ledger_path)
     # Both the yearly totals and the first attributes read the distinct readings: cache them for
     # the write so the de-duplication shuffle runs once.
@@ -188,19 +188,21 @@ def run_incremental(readings: DataFrame, ledger: DataFrame, postcodes: DataFrame
                     run_date: dt.date, min_year: int = 2010) -> DataFrame:
     """One restartable incremental run over a store seeded with the existing ledger.
 
-    The readings the seed ledger already covers form batch 0 (the existing result); the unseen
-    ones form batch 1. Returns the delta of batch 1 (no rows when nothing was new).
+    A new store first takes the readings that the ledger already covers as batch 0, the existing
+    result. Every run then takes the next free batch number for the readings that neither the
+    ledger nor an earlier batch holds; a batch stopped before its commit is redone under the same
+    number. Returns the delta of this run (no rows when nothing was new).
     """
     spark = readings.sparkSession
     store = YearlyStore(spark, store_dir)
     if not store.is_committed(0):
-        seen_ids = ledger.select(F.col("processed_id").alias("consumption_id")).distinct()
+        seen_ids = ledger.select(F.col("processed_id").alias("consumption_id"))
         already = readings.join(seen_ids, "consumption_id", "left_semi")
         store.process(already, postcodes, 0, run_date, min_year)
         if not store.is_committed(0):
             write_marker(spark, f"{store_dir}/_commits/0", run_date.isoformat())
     store.seed_ledger = ledger
-    store.process(readings, postcodes, 1, run_date, min_year)
-    if store.is_committed(1):
-        return store.delta(1)
+    batch = max(store.committed()) + 1
+    if store.process(readings, postcodes, batch, run_date, min_year):
+        return store.delta(batch)
     return spark.createDataFrame([], DELTA_SCHEMA)

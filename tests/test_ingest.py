@@ -148,3 +148,17 @@ def test_upsert_table_compaction_keeps_latest(spark):
     table.write_epoch(spark.createDataFrame([("b", 5), ("c", 1)], schema), 2)
     got = sorted(map(tuple, table.read(["k", "v"]).collect()))
     assert got == [("a", 2), ("b", 5), ("c", 1)]
+
+
+def test_runs_over_one_store_add_up_to_a_full_run(spark, postcodes, tmp_path):
+    batches = [_rows("e", 20), _rows("f", 15, "2016-06-01"), _rows("g", 10, "2017-03-01"), _rows("h", 5, "2018-03-01")]
+    ledger = spark.createDataFrame([(r[0], D("2020-01-01")) for r in batches[0]], LEDGER)
+    arrived = []
+    for i, batch in enumerate(batches):
+        arrived += batch
+        readings = _readings(spark, arrived)
+        delta = INC.run_incremental(readings, ledger, postcodes, str(tmp_path), RUN)
+        expected = _readings(spark, batch if i else [])
+        assert _as_dict(delta) == _as_dict(R.yearly_object_consumption(expected, postcodes))
+        assert INC.run_incremental(readings, ledger, postcodes, str(tmp_path), RUN).count() == 0
+    assert _as_dict(INC.YearlyStore(spark, str(tmp_path)).result()) == _as_dict(R.yearly_object_consumption(readings, postcodes))

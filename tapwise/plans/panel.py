@@ -16,7 +16,6 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapwise.operators.relational import bounded_broadcast
 from tapwise.plans import features as FT
 from tapwise.plans.models import solve_normal
 
@@ -100,6 +99,11 @@ def _entity_blocks(rows: DataFrame, entity: str, cols: list[str]) -> list:
 def fit_random_effects(data: DataFrame, y: str, xs: Sequence[str], entity: str = "region") -> dict:
     """Random-intercept GLS (Swamy-Arora) with a constant and robust covariance.
 
+    Regional means of a ``_within`` column and yearly changes of a ``_between`` column carry no
+    information, so each kind enters only its own auxiliary regression; columns that hardly vary
+    there, measured on their own scale, are left out. The variance of the effects is NaN when too
+    few regions remain to tell it.
+
     The within, between and quasi-demeaned normal equations all follow from each entity's
     count, mean and within cross-products, so one grouped pass gives the fit; a second pass
     over the rows gives the heteroskedasticity-robust meat of the sandwich covariance.
@@ -115,20 +119,28 @@ def fit_random_effects(data: DataFrame, y: str, xs: Sequence[str], entity: str =
     means = np.array([b["mean"] for b in blocks], dtype=float)
     within = [np.asarray(b["within"], dtype=float).reshape(k + 1, k + 1) for b in blocks]
     n, n_ent = int(t.sum()), len(blocks)
-    # Within regression.
     gw = np.sum(within, axis=0)
-    bw, _, rank_w = solve_normal(gw[:k, :k], gw[:k, k])
-    rss_w = float(gw[k, k] - 2 * bw @ gw[:k, k] + bw @ gw[:k, :k] @ bw)
+    mean_sq = (t[:, None] * means**2).sum(axis=0)
+    spread_sq = (t[:, None] * (means - means.mean(axis=0)) ** 2).sum(axis=0)
+    scale = np.diag(gw) + mean_sq
+    w_cols = [j for j, c in enumerate(xs) if not c.endswith("_between") and gw[j, j] > 1e-12 * scale[j]]
+    b_cols = [j for j, c in enumerate(xs) if not c.endswith("_within") and spread_sq[j] > 1e-12 * scale[j]]
+    # Within regression.
+    gww, gwy = gw[np.ix_(w_cols, w_cols)], gw[w_cols, k]
+    bw, _, rank_w = solve_normal(gww, gwy) if w_cols else (np.zeros(0), None, 0)
+    rss_w = float(gw[k, k] - 2 * bw @ gwy + bw @ gww @ bw)
     dof_w = n - n_ent - rank_w
-    sigma2_e = rss_w / dof_w if dof_w > 0 else 0.0
-    # Between regression on the entity means, with a constant.
-    zb = np.column_stack([np.ones(n_ent), means])
-    gb = zb.T @ zb
-    bb, _, rank_b = solve_normal(gb[: k + 1, : k + 1], gb[: k + 1, k + 1])
-    rss_b = float(gb[k + 1, k + 1] - 2 * bb @ gb[: k + 1, k + 1] + bb @ gb[: k + 1, : k + 1] @ bb)
-    dof_b = n_ent - rank_b
+    sigma2_e = max(rss_w, 0.0) / dof_w if dof_w > 0 else 0.0
+    # Between regression on the entity means, with a constant; centred columns keep their precision.
+    zb = means[:, b_cols] - means[:, b_cols].mean(axis=0)
+    yb = means[:, k] - means[:, k].mean()
+    zb = zb / np.sqrt((zb**2).sum(axis=0))
+    bb, _, rank_b, _ = np.linalg.lstsq(zb, yb, rcond=1e-10)
+    dof_b = n_ent - 1 - int(rank_b)
     t_harm = n_ent / float(np.sum(1.0 / t))
-    sigma2_u = max(0.0, (rss_b / dof_b if dof_b > 0 else 0.0) - sigma2_e / t_harm)
+    between = float(((yb - zb @ bb) ** 2).sum()) / dof_b if dof_b > 0 else float("nan")
+    effects = max(0.0, between - sigma2_e / t_harm) if dof_b > 0 else float("nan")
+    sigma2_u = effects if dof_b > 0 else 0.0
     theta = 1.0 - np.sqrt(sigma2_e / (t * sigma2_u + sigma2_e)) if sigma2_e > 0 else np.zeros(n_ent)
     # Quasi-demeaned system: sum over rows of (z - theta m)(z - theta m)' with z = (1, x, y).
     kk = k + 1
@@ -157,7 +169,7 @@ def fit_random_effects(data: DataFrame, y: str, xs: Sequence[str], entity: str =
     se = np.sqrt(np.maximum(np.diag(cov), 0.0))
     return {
         "names": names, "coef": beta, "std_err": se, "n": n, "entities": n_ent, "rank": rank,
-        "sigma2_e": sigma2_e, "sigma2_u": sigma2_u,
+        "sigma2_e": sigma2_e, "sigma2_u": effects,
     }
 
 
@@ -172,8 +184,9 @@ def coefficients(spark: SparkSession, fits: dict[str, dict]) -> DataFrame:
 def variance_table(spark: SparkSession, fits: dict[str, dict]) -> DataFrame:
     rows = []
     for cls, fit in fits.items():
-        total = fit["sigma2_u"] + fit["sigma2_e"]
-        rows.append((cls, fit["sigma2_u"], fit["sigma2_e"], fit["sigma2_u"] / total if total > 0 else None))
+        effects = fit["sigma2_u"] if np.isfinite(fit["sigma2_u"]) else None
+        total = (effects or 0.0) + fit["sigma2_e"]
+        rows.append((cls, effects, fit["sigma2_e"], effects / total if effects is not None and total > 0 else None))
     return spark.createDataFrame(rows, "obj_class string, effects double, residual double, percent_due_to_effects double")
 
 
@@ -262,7 +275,7 @@ def coverage_ratio(class_totals: DataFrame, totals: dict | None = None, fit_year
     lo, hi = fit_years
     total = series_table(spark, totals or TOTAL_DEMAND, "total")
     metered = class_totals.groupBy("obj_class", "year").agg(F.sum("consumption").alias("metered"))
-    ratios = metered.join(bounded_broadcast(total), ["obj_class", "year"]).filter(F.col("year").between(lo, hi)).withColumn(
+    ratios = metered.join(total, ["obj_class", "year"]).filter(F.col("year").between(lo, hi)).withColumn(
         "ratio", F.col("metered") / F.col("total")
     )
     fit = ratios.groupBy("obj_class").agg(
@@ -290,7 +303,7 @@ def gross_up(forecast: DataFrame, ratios: DataFrame, scenarios: Sequence[int] =
     kept = forecast.filter(F.col("scenario").isin(list(scenarios)))
     return (
         kept.join(ratios.select("obj_class", "year", "ratio"), ["obj_class", "year"], "left")
-        .join(bounded_broadcast(prior), ["obj_class", "year"], "left")
+        .join(prior, ["obj_class", "year"], "left")
         .select("scenario", "obj_class", "year", F.col("predicted").alias("predicted_metered"), "ratio",
                 F.when(F.col("ratio") != 0, F.col("predicted") / F.col("ratio")).alias("predicted_total"), "prior_forecast")
     )
@@ -313,125 +326,3 @@ def forecast_comparison(grossed: DataFrame) -> DataFrame:
     measures = ["actual", "prior_forecast", "scenario_0", "scenario_1", "scenario_2"]
     both = table.groupBy("year").agg(*[F.sum(m).alias(m) for m in measures]).withColumn("obj_class", F.lit("HB+ZB"))
     return table.unionByName(both.select("obj_class", "year", *measures))
-
-
-def _entity_cross_products(rows: DataFrame, entity: str, cols: list[str]) -> list:
-    """Per entity: the row count and the raw cross-product matrix of ``cols`` (one grouped pass)."""
-    import pandas as pd
-
-    def per_entity(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = pdf[cols].to_numpy(dtype=float)
-        return pd.DataFrame({"t": [len(x)], "s": [(x.T @ x).ravel().tolist()]})
-
-    return rows.groupBy(entity).applyInPandas(per_entity, schema="t long, s array<double>").collect()
-
-
-def fit_mixed_model(data: DataFrame, y: str, fixed: Sequence[str], random: Sequence[str], entity: str = "region",
-                    max_iter: int = 2000, tol: float = 1e-8, reml: bool = True) -> dict:
-    """Linear mixed model y = X b + Z u + e with u ~ N(0, G) per entity (unstructured G) and
-    e ~ N(0, s2 I), fitted by restricted (default) or full maximum likelihood with EM.
-
-    X holds a constant plus ``fixed``; Z a constant (random intercept) plus ``random``. Every EM
-    quantity is a function of each entity's cross-products of (1, fixed, y) (Woodbury forms of
-    V^-1 and V^-2), so Spark makes one grouped pass and the iterations run on those k x k
-    blocks. The REML updates replace V^-1 by the projection P = V^-1 - V^-1 X A X' V^-1 with
-    A = (sum X' V^-1 X)^-1. Returns fixed effects with standard errors, G, s2, the
-    log-likelihood, iterations and a converged flag.
-    """
-    fixed, random = list(fixed), list(random)
-    cols = ["__one", *fixed, y]
-    rows = data.na.drop(subset=[y, *fixed, *random]).select(entity, F.lit(1.0).alias("__one"), *fixed, y)
-    blocks = _entity_cross_products(rows, entity, cols)
-    p = len(fixed) + 1
-    zi = [0] + [1 + fixed.index(r) for r in random]
-    q = len(zi)
-    stats = []
-    for b in blocks:
-        s = np.asarray(b["s"], dtype=float).reshape(p + 1, p + 1)
-        stats.append((int(b["t"]), s[:p, :p], s[:p, p], float(s[p, p]), s[np.ix_(zi, zi)], s[np.ix_(zi, range(p))], s[zi, p]))
-    n = sum(st[0] for st in stats)
-    m = len(stats)
-    xtx = sum(st[1] for st in stats)
-    xty = sum(st[2] for st in stats)
-    beta = np.linalg.pinv(xtx) @ xty
-    rss = sum(st[3] for st in stats) - 2 * beta @ xty + beta @ xtx @ beta
-    s2 = max(rss / n, 1e-12)
-    G = np.eye(q) * s2
-    converged, loglik, it = False, float("nan"), 0
-    eye_q = np.eye(q)
-    for it in range(1, max_iter + 1):
-        # V^-1 = (I - Z M Z') / s2 with M = G (Z'Z G + s2 I)^-1, per entity.
-        parts = []
-        a = np.zeros((p, p))
-        c = np.zeros(p)
-        for t, XX, Xy, yy, ZZ, ZX, Zy in stats:
-            Mi = G @ np.linalg.inv(ZZ @ G + s2 * eye_q)
-            xvx = (XX - ZX.T @ Mi @ ZX) / s2
-            a += xvx
-            c += (Xy - ZX.T @ Mi @ Zy) / s2
-            parts.append((Mi, xvx))
-        A = np.linalg.pinv(a)
-        beta_new = A @ c
-        G_acc = np.zeros((q, q))
-        s2_acc = 0.0
-        ll = 0.0
-        for (t, XX, Xy, yy, ZZ, ZX, Zy), (Mi, xvx) in zip(stats, parts):
-            zr = Zy - ZX @ beta_new
-            rr = yy - 2 * beta_new @ Xy + beta_new @ XX @ beta_new
-            u = Mi @ zr
-            resid2 = rr - 2 * u @ zr + u @ ZZ @ u
-            zvz = (ZZ - ZZ @ Mi @ ZZ) / s2
-            zvx = (ZX - ZZ @ Mi @ ZX) / s2
-            tr_v = (t - np.trace(Mi @ ZZ)) / s2
-            if reml:
-                zpz = zvz - zvx @ A @ zvx.T
-                xv2x = (XX - 2 * ZX.T @ Mi @ ZX + ZX.T @ Mi @ ZZ @ Mi @ ZX) / s2 ** 2
-                tr_p = tr_v - np.trace(A @ xv2x)
-            else:
-                zpz, tr_p = zvz, tr_v
-            G_acc += np.outer(u, u) + G - G @ zpz @ G
-            s2_acc += resid2 + s2 * (t - s2 * tr_p)
-            _, logdet = np.linalg.slogdet(eye_q + ZZ @ G / s2)
-            ll += -0.5 * (t * np.log(2 * np.pi * s2) + logdet + (rr - zr @ Mi @ zr) / s2)
-        if reml:
-            ll += -0.5 * np.linalg.slogdet(a)[1] + 0.5 * p * np.log(2 * np.pi)
-        G_new = G_acc / m
-        s2_new = max(s2_acc / n, 1e-12)
-        change = max(np.max(np.abs(beta_new - beta)) / (1 + np.max(np.abs(beta))), abs(s2_new - s2) / s2,
-                     np.max(np.abs(G_new - G)) / (1e-12 + np.max(np.abs(G)) + s2))
-        beta, G, s2, loglik = beta_new, (G_new + G_new.T) / 2, s2_new, float(ll)
-        if change < tol:
-            converged = True
-            break
-    cov = np.linalg.pinv(a)
-    return {"fixed": ["const", *fixed], "coef": beta, "std_err": np.sqrt(np.maximum(np.diag(cov), 0.0)),
-            "random": ["const", *random], "G": G, "sigma2": s2, "loglik": loglik, "iterations": it,
-            "converged": converged, "entities": m, "n": n, "reml": reml}
-
-
-def mixed_model_table(spark: SparkSession, fits: dict[str, dict]) -> DataFrame:
-    """Fixed effects (kind 'fixed'), random-effect variances (kind 'random') and the residual
-    variance, log-likelihood and convergence per class."""
-    rows = []
-    for cls, f in fits.items():
-        for name, c, s in zip(f["fixed"], f["coef"], f["std_err"]):
-            rows.append((cls, "fixed", name, float(c), float(s), f["converged"], f["iterations"]))
-        for i, name in enumerate(f["random"]):
-            rows.append((cls, "random", name, float(f["G"][i, i]), None, f["converged"], f["iterations"]))
-        rows.append((cls, "residual", "sigma2", float(f["sigma2"]), None, f["converged"], f["iterations"]))
-        rows.append((cls, "fit", "loglik", float(f["loglik"]), None, f["converged"], f["iterations"]))
-    schema = "obj_class string, kind string, term string, value double, std_err double, converged boolean, iterations int"
-    return spark.createDataFrame(rows, schema)
-
-
-def fit_mixed_models(model: "PanelModel") -> dict[str, dict]:
-    """Per class: fixed time, between and within terms; random intercept and within slopes."""
-    lo, hi = model.fit_years
-    fits = {}
-    for cls, feats in CLASS_FEATURES.items():
-        data = with_target(model.rows.filter(F.col("year").between(lo, hi)), model.class_totals, cls).withColumn(
-            "time", F.col("year").cast("double")
-        )
-        within = [f"{f}_within" for f in feats]
-        fits[cls] = fit_mixed_model(data, "y", ["time", *regressor_names(cls)], within)
-    return fits

@@ -90,24 +90,6 @@ def test_expanding_folds(spark):
         assert len(test) == size and len(train) == 24 - (6 - k) * size
 
 
-def test_mixed_model_recovers_planted_variances(spark):
-    from tapwise.plans.panel import fit_mixed_model
-
-    rng = np.random.default_rng(11)
-    rows = []
-    for e in range(60):
-        u0, u1 = rng.normal(scale=2.0), rng.normal(scale=0.5)
-        for t in range(20):
-            x = rng.normal()
-            rows.append((f"e{e}", float(x), float(1.0 + (2.0 + u1) * x + u0 + rng.normal(scale=1.0))))
-    df = spark.createDataFrame(rows, "region string, x double, y double")
-    fit = fit_mixed_model(df, "y", ["x"], ["x"])
-    assert fit["converged"]
-    assert fit["coef"] == pytest.approx([1.0, 2.0], abs=0.6)
-    assert fit["G"][0, 0] == pytest.approx(4.0, rel=0.5) and fit["G"][1, 1] == pytest.approx(0.25, rel=0.6)
-    assert fit["sigma2"] == pytest.approx(1.0, rel=0.2)
-
-
 def test_hash_split_is_stable_and_near_share(spark):
     df = spark.range(20000).selectExpr("cast(id as string) as k")
     a = {r["k"]: r["role"] for r in models.hash_split(df.repartition(3), "k").collect()}
@@ -117,23 +99,17 @@ def test_hash_split_is_stable_and_near_share(spark):
     assert 0.18 < share < 0.22
 
 
-def test_reml_matches_the_unbiased_variance_for_a_random_intercept(spark):
-    from tapwise.plans.panel import fit_mixed_model
-
-    # balanced one-way layout: REML variance components equal the ANOVA estimates
-    rng = np.random.default_rng(12)
-    m, t = 30, 6
-    rows, groups = [], []
-    for e in range(m):
-        u = rng.normal(scale=1.5)
-        ys = [float(3 + u + rng.normal()) for _ in range(t)]
-        groups.append(ys)
-        rows += [(f"e{e}", 0.0, v) for v in ys]
-    df = spark.createDataFrame(rows, "region string, x double, y double")
-    fit = fit_mixed_model(df, "y", [], [], max_iter=5000, tol=1e-12)
-    g = np.array(groups)
-    msw = ((g - g.mean(axis=1, keepdims=True)) ** 2).sum() / (m * (t - 1))
-    msb = t * ((g.mean(axis=1) - g.mean()) ** 2).sum() / (m - 1)
-    assert fit["converged"]
-    assert fit["sigma2"] == pytest.approx(msw, rel=1e-4)
-    assert fit["G"][0, 0] == pytest.approx((msb - msw) / t, rel=1e-3)
+def test_random_effects_find_regional_levels_between_and_within(spark):
+    rng = np.random.default_rng(9)
+    rows = []
+    for i in range(40):
+        level, between = rng.normal(scale=20), rng.normal()
+        within = rng.normal(size=7)
+        for w in within - within.mean():
+            rows.append((f"r{i}", float(between), float(w), float(5 + 3 * between - 2 * w + level + rng.normal())))
+    df = spark.createDataFrame(rows, "region string, x_between double, x_within double, y double")
+    fit = fit_random_effects(df, "y", ["x_between", "x_within"])
+    assert fit["sigma2_u"] == pytest.approx(400, rel=0.5)
+    assert fit["sigma2_e"] == pytest.approx(1, rel=0.2)
+    few = fit_random_effects(df.filter("region IN ('r1', 'r2')"), "y", ["x_between", "x_within"])
+    assert np.isnan(few["sigma2_u"]) and np.isfinite(few["coef"]).all()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,16 @@ def parse_date(col: str | Column, fmt: str = "yyyy-MM-dd") -> Column:
 
 
 def parse_utc(col: str | Column) -> Column:
-    """ISO-8601 text (with 'Z') as a timestamp; the session runs in UTC."""
+    """ISO-8601 text, with or without its 'Z', as the instant it names in UTC."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.try_to_timestamp(F.regexp_replace(c, "Z$", ""))
+    return F.try_to_timestamp(F.concat(F.regexp_replace(c, "Z$", ""), F.lit("Z")))
+
+
+def utc_day(ts: str | Column) -> Column:
+    """The UTC date of an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))
+
+
+def utc_instant(moment: dt.datetime) -> Column:
+    """A naive date and time, read as UTC."""
+    return F.timestamp_seconds(F.lit(int(moment.replace(tzinfo=dt.timezone.utc).timestamp())))

@@ -14,7 +14,7 @@ BROADCAST_MAX_ROWS = 200_000
 def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast hint for a dimension whose row count is checked first.
 
-    The count runs on the (small) dimension only. Above ``max_rows`` the frame is returned
+    Give it stored lookup tables only: the count would run everything behind a derived frame. Above ``max_rows`` the frame is returned
     unchanged and Spark plans a shuffle join instead, so a lookup that grows never
     overloads executors.
     """

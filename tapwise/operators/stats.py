@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapwise.operators.relational import bounded_broadcast, null_safe_join
+from tapwise.operators.relational import null_safe_join
 
 
 def completeness(df: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def box_stats(df: DataFrame, keys: Sequence[str], value: str, k: float = 1.5) ->
         "__hi", F.col("q3") + k * (F.col("q3") - F.col("q1"))
     )
     v = F.col(value)
-    joined = null_safe_join(df.filter(v.isNotNull()), bounded_broadcast(fenced), keys, "inner")
+    joined = null_safe_join(df.filter(v.isNotNull()), fenced, keys, "inner")
     return joined.groupBy(*keys, "q1", "median", "q3").agg(
         F.min(F.when(v >= F.col("__lo"), v)).alias("lower_whisker"),
         F.max(F.when(v <= F.col("__hi"), v)).alias("upper_whisker"),
@@ -82,7 +82,7 @@ def histogram(df: DataFrame, keys: Sequence[str], value: str, bins: int = 20) ->
     raw_bin = F.floor((v - F.col("__min")) / width).cast("int") + 1
     binned = (
         df.filter(v.isNotNull())
-        .join(bounded_broadcast(stats.select(*keys, "__min", "__max", "__nb")), list(keys))
+        .join(stats.select(*keys, "__min", "__max", "__nb"), list(keys))
         .withColumn("bin", F.when(F.col("__nb") == 1, F.lit(1)).otherwise(F.least(raw_bin, F.col("__nb"))))
         .groupBy(*keys, "bin")
         .agg(F.count(F.lit(1)).cast("long").alias("count"))
@@ -118,7 +118,7 @@ def gaussian_kde(df: DataFrame, keys: Sequence[str], value: str, grid_points: in
     span = F.greatest(F.col("__max") - F.col("__min"), F.lit(1e-12))
     binned = (
         df.filter(v.isNotNull())
-        .join(bounded_broadcast(stats.select(*keys, "__min", "__max")), list(keys))
+        .join(stats.select(*keys, "__min", "__max"), list(keys))
         .withColumn("__b", F.least(F.floor((v - F.col("__min")) / span * fine_bins), F.lit(fine_bins - 1)))
         .groupBy(*keys, "__b")
         .agg(F.count(F.lit(1)).alias("__w"), F.avg(v).alias("__c"))
@@ -169,7 +169,7 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
         F.struct(F.lit(1).alias("side"), (F.col("__start") + F.col("__hi")).alias("pos")),
     )).alias("__w")).select(*keys, "__i", "__frac", F.col("__w.side").alias("__side"), F.col("__w.pos").alias("__pos"))
     # groups x probabilities x 2 rows: broadcast when the checked size allows
-    picked = null_safe_join(ranked.select(*keys, "__pos", "__v"), bounded_broadcast(wanted), [*keys, "__pos"])
+    picked = null_safe_join(ranked.select(*keys, "__pos", "__v"), wanted, [*keys, "__pos"])
     per_q = picked.groupBy(*keys, "__i", "__frac").agg(
         F.max(F.when(F.col("__side") == 0, F.col("__v"))).alias("__a"),
         F.max(F.when(F.col("__side") == 1, F.col("__v"))).alias("__b"),

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapwise.operators.relational import bounded_broadcast
 from tapwise.sources.tables import FEATURE_COLUMNS
 
 TRAIN_YEARS = (2011, 2017)
@@ -90,7 +89,7 @@ def feature_scaler(long: DataFrame, train_years=TRAIN_YEARS) -> DataFrame:
 def standardize(long: DataFrame, scaler: DataFrame) -> DataFrame:
     """z = (value - mean) / std per feature, null when std is 0."""
     z = F.when(F.col("std") != 0, (F.col("value") - F.col("mean")) / F.col("std"))
-    return long.join(bounded_broadcast(scaler), "feature").withColumn("z", z)
+    return long.join(scaler, "feature").withColumn("z", z)
 
 
 def standardized_features(consolidated: DataFrame, train_years=TRAIN_YEARS) -> DataFrame:
@@ -168,7 +167,7 @@ def region_year_demand_drivers(postcodes: DataFrame, class_totals: DataFrame, ac
     return (
         grid.join(demand, ["region", "year"], "left")
         .join(reviews, ["region", "year"], "left")
-        .join(bounded_broadcast(beds), "region", "left")
+        .join(beds, "region", "left")
         .join(pop, ["region", "year"], "left")
         .select(
             "region",

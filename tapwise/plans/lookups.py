@@ -22,12 +22,16 @@ def lookup_key_check(lookups: dict[str, tuple[DataFrame, str]]) -> DataFrame:
 
 
 def persist_lookups(lookups: dict[str, tuple[DataFrame, str]], out_dir: str) -> DataFrame:
-    """Write every lookup as a table after checking its keys; fail on any duplicate."""
-    report = lookup_key_check(lookups)
-    bad = report.limit(20).collect()
-    if bad:
-        listed = ", ".join(f"{r['lookup']}:{r['key']} x{r['rows']}" for r in bad)
-        raise DuplicateLookupKey(f"lookup keys repeat: {listed}")
+    """Write every lookup as a table after checking its keys.
+
+    The report of repeated keys is written first, as ``duplicate_keys``; any row in it is an error.
+    """
+    path = f"{out_dir}/duplicate_keys"
+    lookup_key_check(lookups).write.mode("overwrite").parquet(path)
+    report = next(iter(lookups.values()))[0].sparkSession.read.parquet(path)
+    repeated = report.count()
+    if repeated:
+        raise DuplicateLookupKey(f"{repeated} lookup keys repeat; see {path}")
     for name, (df, _key) in lookups.items():
         df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
     return report

@@ -42,7 +42,7 @@ def daily_review_activity(reviews: DataFrame, listings: DataFrame, neighbourhood
                           from_date: str = ACTIVITY_FROM) -> DataFrame:
     """Reviews per date and region; dates without reviews are absent."""
     counts = review_counts(reviews, from_date)
-    resolved = bounded_broadcast(listing_regions(listings, neighbourhoods))
+    resolved = listing_regions(listings, neighbourhoods)
     return (
         counts.join(resolved, "listing_id", "inner")
         .groupBy("review_date", "region")

@@ -13,10 +13,10 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapwise.functions.parse import utc_day, utc_instant
 from tapwise.functions.calendar import days_in_month, is_public_holiday
 from tapwise.functions.parse import decimal_comma
 from tapwise.operators import stats
-from tapwise.operators.relational import bounded_broadcast
 from tapwise.operators.windows import difference, interpolate, rolling, series_window, with_position
 from tapwise.session import checkpointed, ensure_checkpoint_dir
 
@@ -41,8 +41,8 @@ def telemetry_daily_demand(telemetry: DataFrame, lo: dt.datetime = DAILY_LO, hi:
     Rows with lo <= ts <= hi count (copies too, status unfiltered, null demand as 0), so the
     last day holds only samples at exactly ``hi``.
     """
-    kept = telemetry.filter((F.col("ts") >= F.lit(lo)) & (F.col("ts") <= F.lit(hi)))
-    daily = kept.groupBy(KEY, F.to_date("ts").alias("day")).agg(
+    kept = telemetry.filter((F.col("ts") >= utc_instant(lo)) & (F.col("ts") <= utc_instant(hi)))
+    daily = kept.groupBy(KEY, utc_day("ts").alias("day")).agg(
         (F.sum(F.coalesce("demand_m3", F.lit(0.0))) / divisor).alias("demand")
     )
     return (
@@ -204,8 +204,8 @@ def monthly_demand_features(monthly: DataFrame, weather: DataFrame) -> DataFrame
     )
     cal = month_calendar(monthly)
     return (
-        monthly.join(bounded_broadcast(cal), "month_end", "left")
-        .join(bounded_broadcast(weather_m), "month_end", "left")
+        monthly.join(cal, "month_end", "left")
+        .join(weather_m, "month_end", "left")
         .select(KEY, "month_end", "demand", "holidays", *WEEKDAYS, "days_in_month", "sun_hours", "temperature", "rain_hours")
     )
 
@@ -231,7 +231,7 @@ def zone_rolling_stats(monthly: DataFrame, n: int = 12) -> DataFrame:
 
 def daily_gap_interpolation(telemetry: DataFrame) -> DataFrame:
     """Daily mean demand per zone; days without a valid sample are interpolated by day position."""
-    raw = telemetry.groupBy(KEY, F.to_date("ts").alias("day")).agg(F.avg("demand_m3").alias("raw"))
+    raw = telemetry.groupBy(KEY, utc_day("ts").alias("day")).agg(F.avg("demand_m3").alias("raw"))
     spine = dense_days(raw)
     joined = spine.join(raw, [KEY, "day"], "left")
     bounds_w = Window.partitionBy(KEY)
@@ -244,7 +244,7 @@ def approx_minute_demand_quantiles(telemetry: DataFrame, accuracy: int = 10000)
     v = F.col("demand_m3")
     return (
         telemetry.filter(v.isNotNull())
-        .groupBy(KEY, F.trunc(F.to_date("ts"), "month").alias("month"))
+        .groupBy(KEY, F.trunc(utc_day("ts"), "month").alias("month"))
         .agg(
             F.count(v).alias("n"),
             F.percentile_approx(v, [0.5, 0.95, 0.99], accuracy).alias("__q"),

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapwise.functions.parse import utc_day, utc_instant
 from tapwise.plans.incremental import YearlyStore
 from tapwise.plans.rentals import ACTIVITY_FROM, listing_regions
 from tapwise.plans.telemetry import DAILY_HI, DAILY_LO, KEY
@@ -53,7 +54,7 @@ def stream_yearly_consumption(spark: SparkSession, readings_path: str, postcodes
 def stream_review_activity(spark: SparkSession, reviews_path: str, listings: DataFrame, neighbourhoods: DataFrame,
                            out_root: str, from_date: str = ACTIVITY_FROM) -> DataFrame:
     """Stream review files into counts per (review_date, region) upserted into a keyed table."""
-    resolved = F.broadcast(listing_regions(listings, neighbourhoods))
+    resolved = listing_regions(listings, neighbourhoods)
     counts = (
         spark.readStream.schema(REVIEWS)
         .parquet(reviews_path)
@@ -77,8 +78,8 @@ def stream_telemetry_daily(spark: SparkSession, telemetry_path: str, out_root: s
     daily = (
         spark.readStream.schema(TELEMETRY)
         .parquet(telemetry_path)
-        .filter((F.col("ts") >= F.lit(lo)) & (F.col("ts") <= F.lit(hi)))
-        .groupBy(KEY, F.to_date("ts").alias("day"))
+        .filter((F.col("ts") >= utc_instant(lo)) & (F.col("ts") <= utc_instant(hi)))
+        .groupBy(KEY, utc_day("ts").alias("day"))
         .agg((F.sum(F.coalesce("demand_m3", F.lit(0.0))) / divisor).alias("demand"))
     )
     table = UpsertTable(spark, f"{out_root}/table", [KEY, "day"])

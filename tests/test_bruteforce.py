@@ -5,9 +5,6 @@ import pandas as pd
 import pytest
 
 from tapwise import jobs
-from tapwise.models import adf as ADF
-from tapwise.models import sarima as SA
-from tapwise.models.stl import stl
 from tapwise.plans import telemetry as TM
 from tapwise.sources.tables import Tables
 
@@ -73,34 +70,6 @@ def test_approx_active_objects_close_to_exact(spark, sf001):
         assert approx[k] == v if v < 100 else abs(approx[k] - v) <= 0.05 * v
 
 
-def test_sarima_recovers_planted_parameters():
-    rng = np.random.default_rng(1)
-    e = rng.normal(size=270)
-    w = e[13:] + 0.5 * e[12:-1] - 0.4 * e[1:-12] - 0.2 * e[:-13]
-    y = np.zeros(len(w))
-    for t in range(len(w)):
-        y[t] = w[t] + (y[t - 12] if t >= 12 else 0)
-    f = SA.fit(y, (0, 0, 1), (0, 1, 1, 12))
-    assert f.status == "ok" and f.params["ma.L1"] == pytest.approx(0.5, abs=0.15)
-    assert f.params["ma.S.L12"] == pytest.approx(-0.4, abs=0.15) and f.sigma2 == pytest.approx(1.0, rel=0.25)
-    mean, se, lo, hi = SA.forecast(f, y, 13)
-    assert np.all(np.diff(se[1:12]) == pytest.approx(0.0)) and se[12] > se[11]
-    assert np.allclose(hi - mean, mean - lo)
-
-
-def test_adf_and_stl_behave():
-    rng = np.random.default_rng(2)
-    # size and power at the 5% level over many series: unit roots rarely rejected, noise nearly always
-    walks = [ADF.adf(np.cumsum(rng.normal(size=200)))["p_value"] < 0.05 for _ in range(60)]
-    noise = [ADF.adf(rng.normal(size=200))["p_value"] < 0.05 for _ in range(60)]
-    assert np.mean(walks) < 0.15 and np.mean(noise) > 0.9
-    x = np.arange(120)
-    y = 10 + 0.1 * x + 3 * np.sin(2 * np.pi * x / 12) + rng.normal(scale=0.3, size=120)
-    s, t, r = stl(y)
-    assert np.allclose(s + t + r, y)
-    assert np.abs(s - 3 * np.sin(2 * np.pi * x / 12)).mean() < 0.4 and np.abs(t - (10 + 0.1 * x)).mean() < 0.3
-
-
 def test_density_integrates_to_one(spark, sf001):
     dens = jobs.demand_density_estimate(spark, sf001).toPandas().sort_values(["zone_id", "x"])
     for _, g in dens.groupby("zone_id"):

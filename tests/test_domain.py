@@ -198,3 +198,24 @@ def test_persisted_lookup_round_trip_and_region_centre(spark, tmp_path):
     got = {r["region"]: r for r in geo.region_centroids(areas).collect()}
     assert got["North"]["area"] == pytest.approx(4.0) and got["North"]["cx"] == pytest.approx(1.0)
     assert got["Heiveld"]["area"] == pytest.approx(2.0) and got["Heiveld"]["cx"] == pytest.approx(11.5)
+
+
+def test_every_repeated_lookup_key_is_reported(spark, tmp_path):
+    twice = spark.range(25).union(spark.range(25)).withColumnRenamed("id", "postcode")
+    with pytest.raises(lookups.DuplicateLookupKey, match="25 lookup keys"):
+        lookups.persist_lookups({"postcodes": (twice, "postcode")}, str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/duplicate_keys").count() == 25
+
+
+def test_telemetry_days_are_utc_in_any_session(spark, sf001):
+    from tapwise import jobs
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    for session in ("UTC", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", session)
+        try:
+            results.append(sorted((r.zone_id, r.day, round(r.demand, 6)) for r in jobs.telemetry_daily_demand(spark, sf001).collect()))
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+    assert results[0] == results[1]

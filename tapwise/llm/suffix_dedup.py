@@ -28,11 +28,11 @@ from pyspark.sql import functions as F
 
 from tapwise.llm import chunks
 from tapwise.llm.fingerprints import window_minima
-from tapwise.llm.hashing import BYTE_VALUES, covered, member, prefix_sums, repeated, rolling_hashes, run_hashes, slices, text_buffers
+from tapwise.llm.hashing import BYTE_VALUES, covered, member, mix, prefix_sums, repeated, rolling_hashes, run_hashes, slices, text_buffers
 
 MATCH_BYTES = 50
 GRAM = 16
-PIECE_BYTES = 1 << 19
+PIECE_BYTES = 1 << 18
 NO_ID = np.iinfo(np.int64).max
 SYMBOL_BITS, PACKED = 9, 4  # the first sort takes four symbols of nine bits; symbol 0 ends a span
 
@@ -70,7 +70,8 @@ def find_spans(raw: np.ndarray, offsets: np.ndarray, length: int) -> Spans:
         first = np.flatnonzero(np.append(True, (place[1:] != place[:-1]) | (row[1:] != row[:-1]))[:len(row)])
         windows = np.diff(np.append(first, len(row)))
         content = run_hashes(sums, starts[first], starts[first] + windows + length - 1)
-        parts.append((starts[first] + offsets[a], windows, grams[place[first]], content, row[first] + a))
+        # the smallest hashes crowd at the low end; mixed again they spread over the shards
+        parts.append((starts[first] + offsets[a], windows, mix(grams[place[first]]), content, row[first] + a))
     if not parts:
         none = np.zeros(0, np.int64)
         return Spans(none, none, none.astype(np.uint64), none.astype(np.uint64), none)

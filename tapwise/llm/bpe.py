@@ -171,6 +171,7 @@ def encode(
                 part = batch.slice(start, 1000)
                 columns = [part["doc_id"], part["carry"], encoder.encode(part["text"])]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "carry", "tokens"])
+            pa.default_memory_pool().release_unused()  # the worker process outlives the task
 
     return docs.mapInArrow(task, T.StructType([*docs.schema[:2], T.StructField("tokens", T.ArrayType(T.IntegerType()))]))
 
@@ -186,6 +187,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], tokens_col: str = "token
                 part = batch.slice(start, 1000)
                 texts = [None if ids is None else b"".join(map(token, ids.values.to_numpy().tolist())) for ids in part[tokens_col]]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], [*part.schema.names, "decoded"])
+            pa.default_memory_pool().release_unused()
 
     return encoded.mapInArrow(task, T.StructType([*encoded.schema, T.StructField("decoded", T.BinaryType())]))
 

@@ -1,7 +1,7 @@
 """Vectorised 64-bit hashes over the words and bytes of a column of texts.
 
 Everything here works on the flat UTF-8 buffer of an Arrow string column, so a task hashes
-megabytes per NumPy call. Sequences are hashed with a polynomial over ``2**64`` whose terms are
+many texts per NumPy call. Sequences are hashed with a polynomial over ``2**64`` whose terms are
 random per symbol; the hash of any run is a difference of two prefix sums.
 """
 
@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 U = np.uint64
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 BYTE_VALUES = np.random.default_rng(20240607).integers(1, 2**63, 256, dtype=np.uint64) * U(2) + U(1)
 RADIX = 0x9E3779B97F4A7C15
 RADIX_INVERSE = pow(RADIX, -1, 2**64)

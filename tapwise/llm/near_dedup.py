@@ -22,7 +22,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,9 +137,9 @@ def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
     return np.divide(shared, union, out=np.zeros(n), where=union > 0)
 
 
-@F.pandas_udf(T.DoubleType())
-def text_similarity(left: pd.Series, right: pd.Series) -> pd.Series:
-    return pd.Series(similarities(pa.array(left, pa.string()), pa.array(right, pa.string())))
+@F.arrow_udf(T.DoubleType())
+def text_similarity(left: pa.Array, right: pa.Array) -> pa.Array:
+    return pa.array(similarities(left, right))
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -38,7 +38,7 @@ def hash_strings(strings: Sequence[bytes]) -> np.ndarray:
 
 
 def split_texts(texts: pa.Array, pattern: str = SPLIT_PATTERN) -> Iterator[Pieces]:
-    """Pieces of a column of texts, some megabytes at a time; the pattern must cover every character."""
+    """Pieces of a column of texts, slice by slice; the pattern must cover every character."""
     findall = regex.compile(pattern).findall
     raw, offsets = text_buffers(texts)
     for a, b in slices(offsets):

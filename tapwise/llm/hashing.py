@@ -62,7 +62,11 @@ def rolling_hashes(sums: np.ndarray, length: int) -> np.ndarray:
 
 
 def text_buffers(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of a text column and the offset of each text; a null text has no bytes."""
+    """The UTF-8 bytes of a text column and the offset of each text; a null text has no bytes.
+
+    Worker processes outlive their tasks, so Arrow memory that earlier batches left is given back first.
+    """
+    pa.default_memory_pool().release_unused()
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
         if isinstance(texts, pa.ChunkedArray):

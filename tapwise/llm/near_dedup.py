@@ -35,6 +35,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 20, 5
 SMALL_BAND = 64
+PAIRS_AT_ONCE = 500  # pairs of texts whose shingles a task holds together
 IDLE_TURNS = 2  # turns of new centres without a new link before the search ends
 ELEMENT_BITS = 44
 
@@ -139,7 +140,8 @@ def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
 
 @F.arrow_udf(T.DoubleType())
 def text_similarity(left: pa.Array, right: pa.Array) -> pa.Array:
-    return pa.array(similarities(left, right))
+    parts = [similarities(left.slice(i, PAIRS_AT_ONCE), right.slice(i, PAIRS_AT_ONCE)) for i in range(0, len(left), PAIRS_AT_ONCE)]
+    return pa.array(np.concatenate(parts) if parts else np.zeros(0))
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -29,9 +29,10 @@ def interpolate(df: DataFrame, keys: Sequence[str], order: str, value: str, pos:
     position used for the interpolation weights (row position when omitted).
     """
     out = out or value
-    w = series_window(keys, order)
-    back = w.rowsBetween(Window.unboundedPreceding, 0)
-    ahead = w.rowsBetween(0, Window.unboundedFollowing)
+    # Looking ahead is looking back in reversed order: a running frame costs linear time, one that
+    # reaches to the end of the series quadratic.
+    back = series_window(keys, order).rowsBetween(Window.unboundedPreceding, 0)
+    ahead = Window.partitionBy(*keys).orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, 0)
     df2 = df if pos else with_position(df, keys, order, "__pos")
     p = F.col(pos or "__pos")
     v = F.col(value)
@@ -39,8 +40,8 @@ def interpolate(df: DataFrame, keys: Sequence[str], order: str, value: str, pos:
     df2 = (
         df2.withColumn("__pv", F.last(v, ignorenulls=True).over(back))
         .withColumn("__pp", F.last(present_pos, ignorenulls=True).over(back))
-        .withColumn("__nv", F.first(v, ignorenulls=True).over(ahead))
-        .withColumn("__np", F.first(present_pos, ignorenulls=True).over(ahead))
+        .withColumn("__nv", F.last(v, ignorenulls=True).over(ahead))
+        .withColumn("__np", F.last(present_pos, ignorenulls=True).over(ahead))
     )
     filled = (
         F.when(v.isNotNull(), v)

@@ -98,7 +98,11 @@ def reset_ledger(spark: SparkSession, path: str) -> DataFrame:
 
 
 class YearlyStore:
-    """Committed batches of ledger rows and yearly deltas under one folder."""
+    """Committed batches of ledger rows and yearly deltas under one folder.
+
+    A batch that stopped before its commit is redone under its number before any later one runs, so
+    everything up to the last commit is committed.
+    """
 
     def __init__(self, spark: SparkSession, root: str, seed_ledger: DataFrame | None = None):
         self.spark = spark
@@ -115,7 +119,7 @@ class YearlyStore:
         parts = self.seed_ledger.select("processed_id", "date_processed") if self.seed_ledger is not None else empty_ledger(self.spark)
         batches = self.committed()
         if batches and path_exists(self.spark, f"{self.root}/ledger"):
-            stored = self.spark.read.parquet(f"{self.root}/ledger").filter(F.col("batch").isin(batches))
+            stored = self.spark.read.parquet(f"{self.root}/ledger").filter(F.col("batch") <= batches[-1])
             parts = parts.unionByName(stored.select("processed_id", "date_processed"))
         return parts
 
@@ -123,7 +127,7 @@ class YearlyStore:
         batches = self.committed()
         if not batches or not path_exists(self.spark, f"{self.root}/deltas"):
             return self.spark.createDataFrame([], DELTA_SCHEMA)
-        deltas = self.spark.read.parquet(f"{self.root}/deltas").filter(F.col("batch").isin(batches))
+        deltas = self.spark.read.parquet(f"{self.root}/deltas").filter(F.col("batch") <= batches[-1])
         return deltas.groupBy("object_id", "year").agg(
             F.sum("consumption_per_day").alias("consumption_per_day"),
             F.sum("days").cast("long").alias("days"),

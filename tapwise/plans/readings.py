@@ -150,7 +150,7 @@ def cleaning_report(readings: DataFrame, postcodes: DataFrame) -> dict[str, int]
     row = (
         distinct.join(regions, "postcode", "left")
         .agg(
-            F.sum(F.col("start_date").isNull().cast("int") + F.col("end_date").isNull().cast("int")).alias("null_dates"),
+            F.count_if(F.col("start_date").isNull() | F.col("end_date").isNull()).alias("null_dates"),
             F.count_if(F.col("start_date").isNotNull() & F.col("end_date").isNotNull() & F.col("__mapped").isNull()).alias(
                 "unmapped_postcodes"
             ),
@@ -178,7 +178,7 @@ def quarantine_rules() -> list:
 def validate_readings(readings: DataFrame, postcodes: DataFrame) -> DataFrame:
     """Distinct readings with ``reason``: the first rule each breaks, null when clean."""
     mapped = bounded_broadcast(postcodes.select("postcode", F.lit(True).alias("__mapped")))
-    cols = ["consumption_id", "start_date", "end_date", "consumption", "postcode", "object_type"]
+    cols = ["consumption_id", "object_id", "start_date", "end_date", "consumption", "postcode", "object_type"]
     checked = distinct_readings(readings, cols).join(mapped, "postcode", "left")
     reason = F.lit(None).cast("string")
     for code, broken in reversed(quarantine_rules()):
@@ -250,10 +250,14 @@ def top_objects_per_region_year(yearly: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def approx_active_objects(readings: DataFrame, postcodes: DataFrame, min_year: int = 2010, rsd: float = 0.002) -> DataFrame:
-    """Approximate distinct objects with allocated consumption per region and year (HyperLogLog++)."""
+def approx_active_objects(readings: DataFrame, postcodes: DataFrame, min_year: int = 2010, log2_buckets: int = 14) -> DataFrame:
+    """Approximate distinct objects with allocated consumption per region and year.
+
+    A HyperLogLog sketch of 16 KB per group has a standard error below 1%; small groups are counted
+    from a list of hashes, which is exact but for hash collisions.
+    """
     pieces = yearly_pieces_with_region(readings, postcodes, min_year)
-    return pieces.groupBy("region", "year").agg(F.approx_count_distinct("object_id", rsd).cast("long").alias("objects"))
+    return pieces.groupBy("region", "year").agg(F.hll_sketch_estimate(F.hll_sketch_agg("object_id", log2_buckets)).alias("objects"))
 
 
 def year_type_region_scaffold(readings: DataFrame, postcodes: DataFrame, first_year: int = 2010,

@@ -69,6 +69,7 @@ def stream_review_activity(spark: SparkSession, reviews_path: str, listings: Dat
         .option("checkpointLocation", f"{out_root}/checkpoint")
         .foreachBatch(lambda df, epoch: table.write_epoch(df, epoch))
     )
+    table.compact(["review_date", "region", "reviews"])
     return _or_empty(spark, table.read(["review_date", "region", "reviews"]), "review_date date, region string, reviews bigint")
 
 
@@ -88,6 +89,7 @@ def stream_telemetry_daily(spark: SparkSession, telemetry_path: str, out_root: s
         .option("checkpointLocation", f"{out_root}/checkpoint")
         .foreachBatch(lambda df, epoch: table.write_epoch(df, epoch))
     )
+    table.compact([KEY, "day", "demand"])
     result = _or_empty(spark, table.read([KEY, "day", "demand"]), f"{KEY} bigint, day date, demand double")
     return result.withColumn("day_of_year", F.dayofyear("day"))
 

@@ -48,7 +48,7 @@ class UpsertTable:
         newer = [e for e in epochs if e > base]
         parts = []
         if newer:
-            parts.append(self.spark.read.parquet(f"{self.root}/updates").filter(F.col("epoch").isin(newer))
+            parts.append(self.spark.read.parquet(f"{self.root}/updates").filter((F.col("epoch") > base) & (F.col("epoch") <= newer[-1]))
                          .select(*self.keys, *values, "epoch"))
         if base >= 0:
             parts.append(self.spark.read.parquet(f"{self.root}/snapshot/upto={base}")

@@ -162,3 +162,19 @@ def test_runs_over_one_store_add_up_to_a_full_run(spark, postcodes, tmp_path):
         assert _as_dict(delta) == _as_dict(R.yearly_object_consumption(expected, postcodes))
         assert INC.run_incremental(readings, ledger, postcodes, str(tmp_path), RUN).count() == 0
     assert _as_dict(INC.YearlyStore(spark, str(tmp_path)).result()) == _as_dict(R.yearly_object_consumption(readings, postcodes))
+
+
+def test_cleaning_report_counts_a_reading_without_dates_once(spark, postcodes):
+    row = _rows("d", 1)[0]
+    undated = [("d1", row[1], None, None, *row[4:]), ("d2", row[1], None, *row[3:]), ("d3", *row[1:3], None, *row[4:])]
+    report = R.cleaning_report(_readings(spark, [row, *undated, undated[0]]), postcodes)
+    assert report == {"null_dates": 3, "unmapped_postcodes": 0}
+
+
+def test_clean_readings_can_be_allocated_per_object(spark, postcodes):
+    rows = _rows("v", 12)
+    checked = R.validate_readings(_readings(spark, rows + [("v9999", "obj1", None, *rows[0][3:])]), postcodes)
+    clean = checked.filter("reason IS NULL").drop("reason").withColumns({"estimated": F.lit("N"), "city": F.lit("Town")})
+    assert _as_dict(R.yearly_object_consumption(clean, postcodes)) == _as_dict(
+        R.yearly_object_consumption(_readings(spark, rows), postcodes)
+    )

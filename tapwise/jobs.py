@@ -504,7 +504,8 @@ def panel_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
 def coverage_ratio_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     from tapwise.plans import panel
 
-    return panel.coverage_ratio(class_totals_frame(spark, data_dir))
+    planning = spark.read.parquet(f"{data_dir}/planning.parquet")
+    return panel.coverage_ratio(class_totals_frame(spark, data_dir), panel.delivered_totals(planning))
 
 
 def scenario_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

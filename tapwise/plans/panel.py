@@ -268,25 +268,36 @@ def panel_forecast_error(model: PanelModel, test_year: int = 2018) -> DataFrame:
     return detail.unionByName(totals)
 
 
-def coverage_ratio(class_totals: DataFrame, totals: dict | None = None, fit_years=(2013, 2018),
+def delivered_totals(planning: DataFrame) -> DataFrame:
+    """Total demand delivered per class and year, from the lines of the planning sheet."""
+    return planning.filter(F.col("kind") == "delivered").groupBy("obj_class", "year").agg(F.sum("demand").alias("total"))
+
+
+def coverage_ratio(class_totals: DataFrame, totals: DataFrame | None = None, fit_years=(2013, 2018),
                    horizon_end: int = 2026) -> DataFrame:
-    """Metered share of total demand per class and year, its linear trend extended to ``horizon_end``."""
+    """Metered share of total demand per class and year, its linear trend extended to ``horizon_end``.
+
+    ``totals`` has obj_class, year and total. The trend starts from the ratio of the last fit year. A
+    ratio is null where the metered or the total demand is missing, or the total is 0.
+    """
     spark = class_totals.sparkSession
     lo, hi = fit_years
-    total = series_table(spark, totals or TOTAL_DEMAND, "total")
+    totals = series_table(spark, TOTAL_DEMAND, "total") if totals is None else totals
     metered = class_totals.groupBy("obj_class", "year").agg(F.sum("consumption").alias("metered"))
-    ratios = metered.join(total, ["obj_class", "year"]).filter(F.col("year").between(lo, hi)).withColumn(
-        "ratio", F.col("metered") / F.col("total")
+    grid = spark.range(lo, horizon_end + 1).select(
+        F.explode(F.array(F.lit("HB"), F.lit("ZB"))).alias("obj_class"), F.col("id").cast("int").alias("year")
+    )
+    ratios = grid.join(metered, ["obj_class", "year"], "left").join(totals, ["obj_class", "year"], "left").select(
+        "obj_class", "year", F.when(F.col("year") <= hi, F.try_divide("metered", "total")).alias("ratio")
     )
     fit = ratios.groupBy("obj_class").agg(
-        F.regr_slope("ratio", "year").alias("slope"), F.max_by("ratio", "year").alias("last"), F.max("year").alias("last_year")
+        F.regr_slope("ratio", "year").alias("slope"), F.max(F.when(F.col("year") == hi, F.col("ratio"))).alias("last")
+    )
+    trend = F.col("last") + (F.col("year") - hi) * F.col("slope")
+    extended = F.col("year") > hi
+    return ratios.join(fit, "obj_class").select(
+        "obj_class", "year", F.when(extended, trend).otherwise(F.col("ratio")).alias("ratio"), extended.alias("extended")
     )
-    observed = ratios.select("obj_class", "year", "ratio", F.lit(False).alias("extended"))
-    steps = fit.select("obj_class", "slope", "last", "last_year",
-                       F.explode(F.sequence(F.lit(1), F.lit(horizon_end) - F.col("last_year"))).alias("i"))
-    extended = steps.select("obj_class", (F.col("last_year") + F.col("i")).cast("int").alias("year"),
-                            (F.col("last") + F.col("i") * F.col("slope")).alias("ratio"), F.lit(True).alias("extended"))
-    return observed.unionByName(extended)
 
 
 def scenario_forecast(model: PanelModel, consolidated: DataFrame, years=HORIZON) -> DataFrame:

@@ -113,3 +113,19 @@ def test_random_effects_find_regional_levels_between_and_within(spark):
     assert fit["sigma2_e"] == pytest.approx(1, rel=0.2)
     few = fit_random_effects(df.filter("region IN ('r1', 'r2')"), "y", ["x_between", "x_within"])
     assert np.isnan(few["sigma2_u"]) and np.isfinite(few["coef"]).all()
+
+
+def test_coverage_ratio_extends_the_trend_from_the_last_fit_year(spark):
+    from tapwise.plans import panel
+
+    metered = [("HB", y, 50.0 + y - 2013) for y in range(2013, 2019)] + [("ZB", y, 10.0) for y in range(2013, 2018)]
+    sheet = [(c, y, 60.0, "delivered") for c in ("HB", "ZB") for y in range(2013, 2020) if (c, y) != ("HB", 2015)]
+    sheet += [("HB", y, 40.0, "delivered") for y in range(2013, 2020) if y != 2015]
+    sheet += [("HB", 2018, 9e9, "Forecast 2017"), ("HB", 2018, None, "delivered"), (None, None, None, None)]
+    totals = panel.delivered_totals(spark.createDataFrame(sheet, "obj_class string, year int, demand double, kind string"))
+    rows = panel.coverage_ratio(spark.createDataFrame(metered, "obj_class string, year int, consumption double"), totals).collect()
+    got = {(r["obj_class"], r["year"]): r["ratio"] for r in rows}
+    assert len(rows) == len(got) == 28 and {r["year"] for r in rows if r["extended"]} == set(range(2019, 2027))
+    assert got["HB", 2015] is None and got["HB", 2014] == pytest.approx(0.51)
+    assert [got["HB", 2018 + i] for i in range(9)] == pytest.approx([0.55 + 0.01 * i for i in range(9)])
+    assert got["ZB", 2018] is None and got["ZB", 2020] is None  # nothing to start the trend from

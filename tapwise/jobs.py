@@ -504,8 +504,13 @@ def panel_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
 def coverage_ratio_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     from tapwise.plans import panel
 
-    planning = spark.read.parquet(f"{data_dir}/planning.parquet")
-    return panel.coverage_ratio(class_totals_frame(spark, data_dir), panel.delivered_totals(planning))
+    return panel.coverage_ratio(class_totals_frame(spark, data_dir), panel.delivered_totals(_t(spark, data_dir).planning))
+
+
+def planning_baseline_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tapwise.plans import panel
+
+    return panel.planning_baseline(_t(spark, data_dir).planning)
 
 
 def scenario_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -273,6 +273,17 @@ def delivered_totals(planning: DataFrame) -> DataFrame:
     return planning.filter(F.col("kind") == "delivered").groupBy("obj_class", "year").agg(F.sum("demand").alias("total"))
 
 
+def planning_baseline(planning: DataFrame) -> DataFrame:
+    """Demand per class and year from the planning sheet, as actual figures or as an edition of the forecast.
+
+    Blank lines and lines of another kind are left out; ``edition`` is null for actual figures.
+    """
+    kind = F.lower(F.trim("kind"))
+    type_ = F.when(kind == "delivered", F.lit("actual")).when(kind.startswith("forecast"), F.lit("forecast"))
+    edition = F.when(type_ == "forecast", kind)
+    return planning.select("obj_class", "year", "demand", type_.alias("type"), edition.alias("edition")).filter("type IS NOT NULL")
+
+
 def coverage_ratio(class_totals: DataFrame, totals: DataFrame | None = None, fit_years=(2013, 2018),
                    horizon_end: int = 2026) -> DataFrame:
     """Metered share of total demand per class and year, its linear trend extended to ``horizon_end``.

@@ -131,7 +131,18 @@ AREAS = T.StructType(
     ]
 )
 
+PLANNING = T.StructType(
+    [
+        T.StructField("row_no", T.LongType()),
+        T.StructField("obj_class", T.StringType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("demand", T.DoubleType()),
+        T.StructField("kind", T.StringType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
+    "planning": PLANNING,
     "readings": READINGS,
     "ledger": LEDGER,
     "postcodes": POSTCODES,

@@ -10,8 +10,10 @@ little more than reading the text.
 
 Documents that agree in a whole band of coordinates are candidates. Copies are first reduced to
 one representative. Each member of a band is compared with the band's centre, which joins most
-groups at once. What then still lies in different classes is compared directly in small bands, and
-with new random centres in large ones while these find links. Every comparison uses the full sets.
+groups at once. What then still lies in different classes is compared directly in small bands. Large
+bands meet a few random centres first; then blocks of their members meet in pairs, each in a task of its
+own that returns links only, until all members of different classes have met. Every comparison uses
+the full sets.
 
 Defined cases: texts below five words are one shingle; equal texts always form one class, null and
 empty ones included; a row without id takes the class of its copies, or null.
@@ -28,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tapwise.llm.components import connected_components
+from tapwise.llm.embedding_dedup import first_in_group
 from tapwise.llm.hashing import mix, prefix_sums, run_hashes, slices, text_buffers, word_hashes
 from tapwise.session import checkpointed
 
@@ -36,7 +39,11 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 20, 5
 SMALL_BAND = 64
 PAIRS_AT_ONCE = 500  # pairs of texts whose shingles a task holds together
-IDLE_TURNS = 2  # turns of new centres without a new link before the search ends
+CENTRE_TURNS = 3  # turns of random centres, which join most groups before blocks are compared
+BLOCK_BYTES = 4 << 20  # text of a block; each text counts TEXT_BYTES more, which bounds their number
+TEXT_BYTES = 2000
+DENSE = 4096  # a shingle that more pairs of two blocks share is counted by a matrix product
+MEETINGS_AT_ONCE = 1 << 22
 ELEMENT_BITS = 44
 
 
@@ -138,12 +145,99 @@ def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
     return np.divide(shared, union, out=np.zeros(n), where=union > 0)
 
 
+def shared_weights(left: tuple, right: tuple, n: int, m: int) -> np.ndarray:
+    """Weight that each of n sets shares with each of m others, both given as (owner, element, weight)."""
+    out = np.zeros((n, m))
+    sides = []
+    for owner, elements, weights in (left, right):
+        order = np.argsort(elements, kind="stable")
+        sides.append([owner[order], elements[order], weights[order]])
+    holders = lambda keys, side: np.searchsorted(side[1], keys, "right") - np.searchsorted(side[1], keys)
+    keys = np.intersect1d(left[1], right[1])
+    common = keys[holders(keys, sides[0]) * holders(keys, sides[1]) > DENSE]
+    # every weight is at least 1: for common shingles that part is a product, and the rest stays
+    for first in range(0, len(common), 2048):
+        part = common[first:first + 2048]
+        grids = []
+        for (owner, elements, _), size in zip(sides, (n, m)):
+            a, b = np.searchsorted(elements, part[0]), np.searchsorted(elements, part[-1], "right")
+            place = np.searchsorted(part, elements[a:b])
+            held = part[place] == elements[a:b]
+            grid = np.zeros((size, len(part)), np.float32)
+            grid[owner[a:b][held], place[held]] = 1
+            grids.append(grid)
+        out += grids[0] @ grids[1].T
+    for side in sides:
+        if len(common):
+            place = np.searchsorted(common, side[1]).clip(max=len(common) - 1)
+            side[2] = side[2] - (common[place] == side[1])
+        side[:] = (column[side[2] > 0] for column in list(side))
+    (owner, elements, weights), (others, other_elements, other_weights) = sides
+    starts = np.searchsorted(other_elements, elements)
+    met = np.searchsorted(other_elements, elements, "right") - starts
+    total = np.append(0, np.cumsum(met))
+    a = 0
+    while a < len(met):
+        b = max(int(np.searchsorted(total, total[a] + MEETINGS_AT_ONCE, "right")) - 1, a + 1)
+        i = np.repeat(np.arange(a, b), met[a:b])
+        j = starts[i] + np.arange(len(i)) - (total[i] - total[a])
+        out += np.bincount(owner[i] * m + others[j], np.minimum(weights[i], other_weights[j]), minlength=n * m).reshape(n, m)
+        a = b
+    return out
+
+
+def compare_blocks(table: pa.Table, similarity: float) -> pa.Table:
+    """Links between two blocks of a band, or within one, as one link per member to the first of its group."""
+    ids, classes = table["doc"].to_numpy(), table["class"].to_numpy()
+    first = table["first"].to_numpy(zero_copy_only=False)
+    left = np.flatnonzero(first)
+    right = np.flatnonzero(~first) if len(left) < len(ids) else left
+    if table["inner"][0].as_py() != (right is left):
+        return pa.table({"a": ids[:0], "b": ids[:0]})  # one of the blocks is empty
+    sets = []
+    for side in (left, right)[:1 if right is left else 2]:
+        parts = list(weighted_shingles(table["text"].take(pa.array(side))))
+        sets.append(tuple(np.concatenate(column) for column in zip(*parts)))
+    shared = shared_weights(sets[0], sets[-1], len(left), len(right))
+    totals = [np.bincount(s[0], s[2], minlength=len(side)) for s, side in zip((sets[0], sets[-1]), (left, right))]
+    near = shared >= similarity * (totals[0][:, None] + totals[1] - shared) * (1 - 1e-12)
+    i, j = np.nonzero(near & (classes[left][:, None] != classes[right]))
+    i, j = left[i], right[j]
+    to = first_in_group(len(ids), i, j)
+    linked = np.flatnonzero(to != np.arange(len(ids)))
+    return pa.table({"a": ids[to[linked]], "b": ids[linked]})
+
+
 @F.arrow_udf(T.DoubleType())
 def text_similarity(left: pa.Array, right: pa.Array) -> pa.Array:
     parts = [similarities(left.slice(i, PAIRS_AT_ONCE), right.slice(i, PAIRS_AT_ONCE)) for i in range(0, len(left), PAIRS_AT_ONCE)]
     return pa.array(np.concatenate(parts) if parts else np.zeros(0))
 
 
+def block_links(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links between all members (band, doc, class) of a band that lie in different classes.
+
+    A class that fills a block has blocks of its own, which need not meet each other.
+    """
+    sized = checkpointed(members.join(texts.select(F.col("doc_id").alias("doc"), (F.octet_length("text") + TEXT_BYTES).alias("size")), "doc"))
+    groups = sized.groupBy("band", "class").agg(F.sum("size").alias("size"))
+    groups = checkpointed(groups.withColumn("alone", F.col("size") >= BLOCK_BYTES).withColumn("owner", F.when(F.col("alone"), F.col("class")).otherwise(0)))
+    group = ["band", "alone", "owner"]
+    counts = checkpointed(groups.groupBy(*group).agg(F.ceil(F.sum("size") / BLOCK_BYTES).cast("int").alias("blocks")))
+    placed = sized.drop("size").join(groups.drop("size"), ["band", "class"]).join(counts, group)
+    placed = placed.select("band", "doc", "class", F.struct("alone", "owner", F.pmod(F.xxhash64("doc"), "blocks").cast("int").alias("part")).alias("block"))
+    blocks = counts.select("band", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("part"), "alone", "owner")
+    blocks = blocks.select("band", F.struct("alone", "owner", "part").alias("block"))
+    left, right = (blocks.select("band", F.col("block").alias(c)) for c in ("left", "right"))
+    meetings = left.join(right, "band").filter("left <= right AND NOT (left.alone AND right.alone AND left.owner = right.owner)")
+    sides = meetings.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
+    met = placed.join(sides, ["band", "block"]).select(
+        "band", "left", "right", "doc", "class", (F.col("block") == F.col("left")).alias("first"), (F.col("left") == F.col("right")).alias("inner")
+    )
+    rows = met.join(texts.withColumnRenamed("doc_id", "doc"), "doc")
+    return checkpointed(rows.groupBy("band", "left", "right").applyInArrow(lambda t: compare_blocks(t, similarity), "a long, b long").distinct())
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, class_id) for every row: documents linked by a similarity of at least ``similarity``.
 
@@ -185,14 +279,15 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
 
     found = links(to_centre(members, 0))
     classes = connected_components(found)
-    turn = idle = 0
-    while idle < IDLE_TURNS and not members.isEmpty():
-        turn += 1
-        named = classes.select(F.col("node").alias("doc"), "component")
+    for turn in range(1, CENTRE_TURNS + 2):
+        named = classes.select(F.col("node").alias("doc"), F.col("component"))
         placed = members.join(named, "doc", "left").select("band", "members", "doc", F.coalesce("component", "doc").alias("class"))
         apart = placed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
         placed = checkpointed(placed.filter("members > 2").join(checkpointed(apart.select("band")), "band", "left_semi"))
-        members = placed.filter(F.col("members") > SMALL_BAND).drop("class")
+        large = placed.filter(F.col("members") > SMALL_BAND)
+        members = large.drop("class")
+        if turn > CENTRE_TURNS or placed.isEmpty():
+            break
         pairs = to_centre(members, turn)
         if turn == 1:
             small = placed.filter(F.col("members") <= SMALL_BAND)
@@ -202,11 +297,12 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
         pairs = pairs.distinct().join(ends[0], "a", "left").join(ends[1], "b", "left")
         new = links(pairs.filter(F.coalesce("a_class", "a") != F.coalesce("b_class", "b")).select("a", "b"))
         if new.isEmpty():
-            idle += 1
-            continue
-        idle = 0
+            break
         found = found.unionByName(new)
         classes = connected_components(found)
+    if not large.isEmpty():
+        new = block_links(large.select("band", "doc", "class"), texts, similarity)
+        classes = connected_components(found.unionByName(new))
 
     named = first.join(classes.withColumnRenamed("node", "doc"), "doc", "left")
     named = checkpointed(named.select("copy", F.coalesce("component", "doc").alias("class_id")))

@@ -77,3 +77,18 @@ def test_empty_table_and_components(spark):
     random.Random(1).shuffle(chain)
     out = dict(map(tuple, connected_components(spark.createDataFrame(chain, "a long, b long")).collect()))
     assert out == {i: 100 for i in range(100, 161)} | {5: 5, 7: 5, 900: 5, 1: 1} | {1000 + i: 1 for i in range(50)}
+
+
+def test_copies_among_many_pages_of_one_template(spark):
+    rng = random.Random(2)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    frame, texts = words(180), {}
+    for page in range(500):
+        own = words(25)
+        texts[page] = " ".join(frame + own)
+        if page % 25 == 0:
+            texts[1000 + page] = " ".join(frame + own[:4] + words(21))
+    sets = {i: shingles(texts[i]) for i in (0, 1, 1000)}
+    assert similarity(sets[0], sets[1]) < 0.8 < similarity(sets[0], sets[1000])
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicates(docs).collect()} == {i: i % 1000 for i in texts}

@@ -1,11 +1,11 @@
-"""Finds licence notices in texts by conditional compression.
+"""Finds licence notices in texts by their words and conditional compression.
 
-A line that names a licence is compressed alone and again with each template notice as the
-dictionary. The template that saves most explains the line best. The best few are then compared
-word by word: a notice counts as found when the line holds the template's words in order.
+A notice counts as found where a text holds a template's words in order, broken by a few others at
+most. Line breaks and comment signs between the words do not matter. Of notices that overlap, the one
+with the longest template stays, then the one that saves most when its words are compressed with
+the template as the dictionary. A further licence joined by "or" or "and" is a notice of its own.
 
-Templates are wordings of the notice, so one licence may have several. Lines are handled where the
-text lies; a line that many documents share is worked out once per task.
+Templates are wordings of the notice, so one licence may have several. Texts are handled where they lie.
 
 Defined cases: null and empty texts have no notices; a notice repeated in a text is reported each time.
 """
@@ -14,8 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
-from difflib import SequenceMatcher
-from functools import lru_cache
+from typing import NamedTuple
 
 import pyarrow as pa
 import zstandard
@@ -28,8 +27,8 @@ NOTICES = {
     "MIT": ["Released under the MIT License", "Licensed under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
     "GPL-3.0": ["licensed under the GNU General Public License, version 3", "GNU General Public License as published by the Free Software Foundation, either version 3 of the License"],
     "GPL-2.0": ["licensed under the GNU General Public License, version 2", "GNU General Public License as published by the Free Software Foundation; either version 2 of the License"],
-    "LGPL-3.0": ["licensed under the GNU Lesser General Public License, version 3"],
-    "AGPL-3.0": ["licensed under the GNU Affero General Public License, version 3"],
+    "LGPL-3.0": ["licensed under the GNU Lesser General Public License, version 3", "GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License"],
+    "AGPL-3.0": ["licensed under the GNU Affero General Public License, version 3", "GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License"],
     "MPL-2.0": ["subject to the terms of the Mozilla Public License, v. 2.0", "Licensed under the Mozilla Public License, Version 2.0"],
     "BSD-3-Clause": ["Licensed under the BSD 3-Clause License", "Redistribution and use in source and binary forms, with or without modification, are permitted"],
     "BSD-2-Clause": ["Licensed under the BSD 2-Clause License"],
@@ -40,57 +39,106 @@ NOTICES = {
     "CC0-1.0": ["dedicated to the public domain under CC0 1.0"],
     "Unlicense": ["This is free and unencumbered software released into the public domain"],
 }
-MENTION = r"(?i)licen[cs]e|permission is hereby|redistribution and use|public domain|mozilla public"
-WORD = re.compile(r"[\w.+-]*\w")
-FINALISTS = 4
+MENTION = r"(?i)licen[cs]e|permission\W+is\W+hereby|redistribution\W+and\W+use|public\W+domain|mozilla\W+public"
+WORD = re.compile(r"\w+(?:[.+-]+\w+)*")
+JOINING = {"or", "and"}
+PASSED_OVER = {*JOINING, "under", "the", "either"}
+
+
+class Notice(NamedTuple):
+    """Licence, share of the compressed size that its template saves, words of the template, and first and last character."""
+
+    license: str
+    saved: float
+    words: int
+    start: int
+    end: int
 
 
 class NoticeFinder:
-    """Explains single lines by the notices in ``notices``."""
+    """Finds all notices of ``notices`` in a text."""
 
     def __init__(self, notices: Mapping[str, Sequence[str]]):
-        self.templates = []
+        self.alone = zstandard.ZstdCompressor(9)
+        self.openings, self.further = {}, {}
         for name, wordings in notices.items():
             for wording in wordings:
                 content = zstandard.ZstdCompressionDict(wording.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-                self.templates.append((name, WORD.findall(wording.lower()), zstandard.ZstdCompressor(9, dict_data=content)))
-        self.alone = zstandard.ZstdCompressor(9)
-        self.explain = lru_cache(maxsize=50_000)(self._explain)
-
-    def _explain(self, line: str) -> tuple[str, float, int] | None:
-        """Licence, share of the compressed size saved, and other words in the line; None if no notice fits."""
-        data, words = line.lower().encode(), WORD.findall(line.lower())
-        size = len(self.alone.compress(data))
-        saved = [(size - len(packer.compress(data)), len(template), i) for i, (_, template, packer) in enumerate(self.templates)]
-        for gain, length, i in sorted(saved, reverse=True)[:FINALISTS]:
-            name, template, _ = self.templates[i]
-            matches = SequenceMatcher(None, template, words, autojunk=False).get_matching_blocks()
-            if gain > 0 and sum(m.size for m in matches) == length:
-                first, last = matches[0].b, matches[-2].b + matches[-2].size
-                if last - first <= length + length // 4:  # the notice may be broken by a few words, not spread over the line
-                    return name, gain / size, len(words) - length
-        return None
+                words, packer = WORD.findall(wording.lower()), zstandard.ZstdCompressor(9, dict_data=content)
+                self.openings.setdefault(words[0], []).append((name, words, packer))
+                if words[1:2] == ["under"]:
+                    rest = words[3 if words[2] in ("the", "a") else 2:]
+                    self.further.setdefault(rest[0], []).append((name, rest, packer))
+
+    def matches(self, words: list[str], first: int, templates: Mapping[str, list]) -> list[tuple]:
+        """(words of the template, share saved, first word, word after the last, licence) of templates that begin at a word."""
+        out = []
+        for name, template, packer in templates.get(words[first], ()):
+            place, last = 0, min(first + len(template) + len(template) // 4, len(words))
+            for at in range(first, last):
+                if words[at] == template[place]:
+                    place += 1
+                    if place == len(template):
+                        data = " ".join(words[first:at + 1]).encode()
+                        size = len(self.alone.compress(data))
+                        out.append((place, 1 - len(packer.compress(data)) / size, first, at + 1, name))
+                        break
+        return out
+
+    def find(self, text: str) -> list[Notice]:
+        places = list(WORD.finditer(text))
+        words = [m[0].lower() for m in places]
+        found = [match for i, word in enumerate(words) if word in self.openings for match in self.matches(words, i, self.openings)]
+        taken, kept = set(), []
+        for match in sorted(found, key=lambda m: (-m[0], -m[1], m[2])):
+            if taken.isdisjoint(range(match[2], match[3])):
+                taken.update(range(match[2], match[3]))
+                kept.append(match)
+        for match in kept:  # grows by the licences that are joined to a notice
+            at = match[3]
+            while at < len(words) and words[at] in PASSED_OVER:
+                at += 1
+            if at < len(words) and JOINING & {*words[match[3]:at]}:
+                joined = max(self.matches(words, at, self.further), default=None)
+                if joined and taken.isdisjoint(range(joined[2], joined[3])):
+                    taken.update(range(joined[2], joined[3]))
+                    kept.append(joined)
+        return [Notice(name, saved, n, places[a].start(), places[b - 1].end()) for n, saved, a, b, name in sorted(kept, key=lambda m: m[2])]
+
+    def explain(self, line: str) -> Notice | None:
+        """The first notice of a line; None if it has none."""
+        return next(iter(self.find(line)), None)
 
 
 def find_notices(
     docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES, mention: str = MENTION, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """One row per notice: doc_id, line_no (from 0), license, saved (share of size), other_words, line."""
-    docs = docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
+    """One row per notice: doc_id, line_no (from 0), license, saved (share of the notice's size), other_words, line.
+
+    A notice that runs over several lines has the number of the first, and ``line`` holds them all.
+    """
+    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     notices = dict(notices)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    names = ["doc_id", "line_no", "license", "saved", "other_words", "line"]
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = NoticeFinder(notices)
         for batch in batches:
-            found = [finder.explain(line) for line in batch["line"].to_pylist()]
-            hit = [i for i, f in enumerate(found) if f]
-            part = batch.take(pa.array(hit, pa.int64()))
-            name, saved, other = ([found[i][k] for i in hit] for k in range(3))
-            columns = [part["doc_id"], part["line_no"], pa.array(name, pa.string()), pa.array(saved, pa.float64()), pa.array(other, pa.int64()), part["line"]]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line_no", "license", "saved", "other_words", "line"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    candidates = docs.filter(F.col("line").rlike(mention))
+            rows = []
+            for i, text in enumerate(batch["text"]):
+                text = text.as_py()
+                for notice in finder.find(text):
+                    start, end = text.rfind("\n", 0, notice.start) + 1, text.find("\n", notice.end)
+                    line = text[start:end if end >= 0 else len(text)]
+                    others = sum(1 for _ in WORD.finditer(line)) - notice.words
+                    rows.append((i, text.count("\n", 0, start), notice.license, notice.saved, others, line))
+            which, *columns = zip(*rows) if rows else [()] * 6
+            types = [pa.int32(), pa.string(), pa.float64(), pa.int64(), pa.string()]
+            ids = batch["doc_id"].take(pa.array(which, pa.int64()))
+            yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns, types)], names)
+
+    candidates = docs.filter(F.col("text").rlike(mention))
     return candidates.mapInArrow(task, f"doc_id {kind}, line_no int, license string, saved double, other_words long, line string")
 
 

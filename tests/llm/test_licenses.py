@@ -33,3 +33,19 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS line")
     assert sorted((r.doc_id or 0, r.line_no, r.license) for r in find_notices(docs).collect()) == [(0, 0, "MIT"), (3, 0, "MIT"), (3, 0, "MIT"), (3, 1, "MIT")]
     assert find_notices(docs.limit(0)).count() == 0
+
+
+def test_notices_wrapped_over_commented_lines(spark):
+    text = """/*
+ * Permission is hereby granted, free of charge, to any person obtaining a copy
+ * of this software and associated documentation files.
+ */
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+-- Redistribution and use in source and binary forms, with or without
+-- modification, are permitted provided that
+"""
+    out = find_notices(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [(r.line_no, r.license) for r in out] == [(1, "MIT"), (4, "GPL-3.0"), (7, "BSD-3-Clause")]
+    assert out[0].line == "\n".join(text.split("\n")[1:3])

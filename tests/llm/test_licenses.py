@@ -49,3 +49,10 @@ def test_notices_wrapped_over_commented_lines(spark):
     out = find_notices(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
     assert [(r.line_no, r.license) for r in out] == [(1, "MIT"), (4, "GPL-3.0"), (7, "BSD-3-Clause")]
     assert out[0].line == "\n".join(text.split("\n")[1:3])
+
+
+def test_every_notice_of_a_line_is_found():
+    find = lambda text: [n.license for n in NoticeFinder(NOTICES).find(text)]
+    assert find("Licensed under the Apache License, Version 2.0 or the MIT License") == ["Apache-2.0", "MIT"]
+    assert find("Released under the MIT License. Some text. Licensed under CC BY 4.0. Released under the MIT License.") == ["MIT", "CC-BY-4.0", "MIT"]
+    assert find("licensed under the GNU Lesser General Public License, version 3") == ["LGPL-3.0"]

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from tapwise.llm.hashing import mix, prefix_sums, run_hashes, slices, text_buffers
 
-GRAM, WINDOW = 25, 76
+GRAM, WINDOW = 10, 10  # short, so that texts of a sentence or two keep several hashes
 INDEX_BITS = 24
 
 

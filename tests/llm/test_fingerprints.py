@@ -52,3 +52,11 @@ def test_likeness_of_unrelated_texts():
     rng = random.Random(5)
     texts = [" ".join(str(rng.random()) for _ in range(200)) for _ in range(2)]
     assert likeness(winnow(pa.array(texts[:1])), winnow(pa.array(texts[1:])))[0] == 0
+
+
+def test_short_texts_keep_their_likeness_through_an_edit():
+    rng = random.Random(6)
+    word = lambda n: "".join(rng.choice("abcdefghijklmnop ") for _ in range(n))
+    texts = [word(90) for _ in range(100)]
+    near = likeness(winnow(pa.array(texts)), winnow(pa.array([t[:60] + word(30) for t in texts])))
+    assert (near > 0).all()

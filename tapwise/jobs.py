@@ -581,7 +581,7 @@ def region_month_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_grid_search(spark: SparkSession, data_dir: str, grid: dict | None = None) -> DataFrame:
     from tapwise.plans import models
 
-    return models.forest_grid_search(yearly_object_consumption_frame(spark, data_dir))
+    return models.forest_grid_search(yearly_object_consumption_frame(spark, data_dir), grid)

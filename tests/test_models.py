@@ -129,3 +129,10 @@ def test_coverage_ratio_extends_the_trend_from_the_last_fit_year(spark):
     assert got["HB", 2015] is None and got["HB", 2014] == pytest.approx(0.51)
     assert [got["HB", 2018 + i] for i in range(9)] == pytest.approx([0.55 + 0.01 * i for i in range(9)])
     assert got["ZB", 2018] is None and got["ZB", 2020] is None  # nothing to start the trend from
+
+
+def test_forest_search_takes_a_grid(spark, sf001):
+    from tapwise import jobs
+
+    out = jobs.forest_grid_search(spark, f"{sf001}/../sf0.001", {"num_trees": [2], "max_depth": [3]}).collect()
+    assert {(r.num_trees, r.max_depth) for r in out} == {(2, 3)} and len(out) == 6

@@ -82,9 +82,17 @@ def winnow(texts: pa.Array, gram: int = GRAM, window: int = WINDOW) -> Kept:
 
 
 def as_strings(kept: Kept) -> pa.Array:
-    """``hash@position`` of every kept hash, in text order."""
-    marks = [f"{h:010x}@{p}" for h, p in zip(kept.hashes.tolist(), kept.positions.tolist())]
-    return pa.array([" ".join(marks[a:b]) for a, b in zip(kept.firsts[:-1], kept.firsts[1:])], pa.string())
+    """Every kept hash in text order, as ten hexadecimal digits of the hash and six of its position."""
+    marks = (kept.hashes << np.uint64(INDEX_BITS) | kept.positions.astype(np.uint64)).astype(">u8").tobytes().hex()
+    return pa.array([marks[16 * a:16 * b] for a, b in zip(kept.firsts[:-1], kept.firsts[1:])], pa.string())
+
+
+def of_each(kept: Kept, at: np.ndarray) -> Kept:
+    """What the texts at these places keep."""
+    sizes = np.diff(kept.firsts)[at]
+    firsts = np.concatenate([[0], np.cumsum(sizes)])
+    marks = np.arange(firsts[-1]) + np.repeat(kept.firsts[at] - firsts[:-1], sizes)
+    return Kept(kept.hashes[marks], kept.positions[marks], firsts)
 
 
 def likeness(left: Kept, right: Kept) -> np.ndarray:
@@ -107,11 +115,12 @@ def fingerprint(
     """Adds fingerprints of text columns, and how alike two text columns of a row are.
 
     ``fingerprints`` names the text column of each new string column; ``likenesses`` names the pair
-    of text columns of each new number from 0 to 1. The text columns themselves are left out.
+    of text columns of each new number from 0 to 1. The text columns themselves are left out, and so
+    are columns named like a new one. A text that occurs in several columns or rows of a batch is winnowed once.
     """
     likenesses = likenesses or {}
     texts = sorted({*fingerprints.values(), *(c for pair in likenesses.values() for c in pair)})
-    others = [f for f in docs.schema if f.name not in texts]
+    others = [f for f in docs.schema if f.name not in {*texts, *fingerprints, *likenesses}]
     schema = T.StructType([
         *others, *(T.StructField(c, T.StringType()) for c in fingerprints), *(T.StructField(c, T.DoubleType()) for c in likenesses),
     ])
@@ -120,7 +129,9 @@ def fingerprint(
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                kept = {c: winnow(part[c], gram, window) for c in texts}
+                different = pa.chunked_array([part[c].fill_null("") for c in texts]).combine_chunks().dictionary_encode()
+                every, places = winnow(different.dictionary, gram, window), different.indices.to_numpy().reshape(len(texts), -1)
+                kept = {c: of_each(every, at) for c, at in zip(texts, places)}
                 columns = [part[f.name] for f in others] + [as_strings(kept[c]) for c in fingerprints.values()]
                 columns += [pa.array(likeness(kept[a], kept[b])) for a, b in likenesses.values()]
                 yield pa.RecordBatch.from_arrays(columns, schema.names)

@@ -13,14 +13,16 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from tapwise.plans import daily as DL
+from tapwise.plans import demand_models as DM
 from tapwise.plans import features as FT
+from tapwise.plans import forecast as FC
 from tapwise.plans import lookups as LK
 from tapwise.plans import readings as RD
 from tapwise.plans import rentals as RN
 from tapwise.plans import telemetry as TM
 from tapwise.operators import stats
 from tapwise.operators.ordering import global_positions
-from tapwise.session import new_run_dir
+from tapwise.session import checkpointed, new_run_dir
 from tapwise.sources.tables import Tables
 
 
@@ -356,6 +358,55 @@ def demand_density_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return TM.demand_density_estimate(telemetry_daily_demand(spark, data_dir))
 
 
+def zone_week_day_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return DM.zone_week_day_profiles(telemetry_daily_demand(spark, data_dir))
+
+
+def zone_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return DM.zone_forecast_backtest(monthly_zone_demand(spark, data_dir))
+
+
+def weather_demand_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    return DM.weather_demand_response(DM.weather_days(trim_outliers(spark, data_dir), _t(spark, data_dir).weather))
+
+
+def weather_corrected_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    weather = _t(spark, data_dir).weather
+    days = checkpointed(DM.weather_days(trim_outliers(spark, data_dir), weather))
+    return DM.weather_corrected_demand(days, DM.weather_demand_response(days), weather)
+
+
+# --- seasonal forecasts -------------------------------------------------------------------
+
+def zone_stl_decompose(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FC.zone_stl_decompose(checkpointed(monthly_zone_demand(spark, data_dir)))
+
+
+def zone_sarimax_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FC.zone_sarimax_fit(monthly_zone_demand(spark, data_dir))
+
+
+def zone_order_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FC.zone_order_selection(monthly_zone_demand(spark, data_dir))
+
+
+def zone_unit_root_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FC.zone_unit_root_test(monthly_zone_demand(spark, data_dir))
+
+
+def zone_forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FC.zone_forecast_intervals(monthly_zone_demand(spark, data_dir))
+
+
+def zone_residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FC.zone_residual_diagnostics(monthly_zone_demand(spark, data_dir))
+
+
+def seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Telemetry to cleaned months, then a forecast of the 20 months after 2018 with bounds."""
+    return FC.seasonal_forecast(checkpointed(monthly_zone_demand(spark, data_dir)))
+
+
 RUN_DATE = dt.date(2020, 9, 1)
 
 
@@ -507,6 +558,24 @@ def coverage_ratio_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.coverage_ratio(class_totals_frame(spark, data_dir), panel.delivered_totals(_t(spark, data_dir).planning))
 
 
+def _grossed_scenarios(spark: SparkSession, data_dir: str, scenarios, inputs=None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Scenario forecasts as total demand, and the delivered totals and prior forecast of the planning sheet."""
+    from tapwise.plans import panel
+
+    planning = _t(spark, data_dir).planning
+    totals, prior = panel.delivered_totals(planning), panel.prior_forecast(planning)
+    inputs = inputs or _panel_inputs(spark, data_dir)
+    model = _panel_model(spark, data_dir, panel.REFIT, inputs)
+    forecast = panel.scenario_forecast(model, inputs[0])
+    return panel.gross_up(forecast, panel.coverage_ratio(model.class_totals, totals), prior, scenarios), totals, prior
+
+
+def planning_demand_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tapwise.plans import demand_models
+
+    return demand_models.planning_demand_regression(_t(spark, data_dir).planning)
+
+
 def planning_baseline_table(spark: SparkSession, data_dir: str) -> DataFrame:
     from tapwise.plans import panel
 
@@ -522,22 +591,13 @@ def scenario_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gross_up_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tapwise.plans import panel
-
-    inputs = _panel_inputs(spark, data_dir)
-    model = _panel_model(spark, data_dir, panel.REFIT, inputs)
-    forecast = panel.scenario_forecast(model, inputs[0])
-    return panel.gross_up(forecast, panel.coverage_ratio(model.class_totals), scenarios=(0,))
+    return _grossed_scenarios(spark, data_dir, (0,))[0]
 
 
 def forecast_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     from tapwise.plans import panel
 
-    inputs = _panel_inputs(spark, data_dir)
-    model = _panel_model(spark, data_dir, panel.REFIT, inputs)
-    forecast = panel.scenario_forecast(model, inputs[0])
-    grossed = panel.gross_up(forecast, panel.coverage_ratio(model.class_totals), scenarios=(0, 1, 2))
-    return panel.forecast_comparison(grossed)
+    return panel.forecast_comparison(*_grossed_scenarios(spark, data_dir, (0, 1, 2)))
 
 
 def panel_scenario_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -551,8 +611,7 @@ def panel_scenario_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     panel.panel_forecast_error(test_model).write.mode("overwrite").parquet(f"{out}/test_error")
     model = _panel_model(spark, data_dir, panel.REFIT, inputs)
     panel.coefficients(spark, model.fits).write.mode("overwrite").parquet(f"{out}/coefficients")
-    forecast = panel.scenario_forecast(model, inputs[0])
-    grossed = panel.gross_up(forecast, panel.coverage_ratio(model.class_totals), scenarios=(0, 1, 2))
+    grossed, _, _ = _grossed_scenarios(spark, data_dir, (0, 1, 2), inputs)
     grossed.write.mode("overwrite").parquet(f"{out}/forecast")
     return spark.read.parquet(f"{out}/forecast")
 

@@ -28,28 +28,11 @@ CLASS_FEATURES = {
            "electricity_kwh"],
 }
 
-# Utility-wide yearly demand (m3) per class, and the prior official forecast, from the planning sheet.
-TOTAL_DEMAND = {
-    "HB": {2013: 47e6, 2014: 48e6, 2015: 48.1e6, 2016: 49.2e6, 2017: 48.7e6, 2018: 49.95e6, 2019: 50.3e6},
-    "ZB": {2013: 18.7e6, 2014: 19.5e6, 2015: 20e6, 2016: 20.2e6, 2017: 20.9e6, 2018: 21.2e6, 2019: 21.3e6},
-}
-PRIOR_FORECAST = {
-    "HB": {2017: 49.89e6, 2018: 50.28e6, 2019: 50.19e6, 2020: 51.05e6, 2021: 51.44e6, 2022: 51.95e6, 2023: 52.47e6,
-           2024: 53.12e6, 2025: 53.44e6, 2026: 53.85e6},
-    "ZB": {2017: 20.5e6, 2018: 20.6e6, 2019: 21.05e6, 2020: 21.5e6, 2021: 21.46e6, 2022: 21.56e6, 2023: 21.67e6,
-           2024: 21.78e6, 2025: 21.89e6, 2026: 22.0e6},
-}
-
 TRAIN = (2011, 2017)
 REFIT = (2011, 2018)
 HORIZON = (2019, 2026)
 
 
-def series_table(spark: SparkSession, values: dict, name: str) -> DataFrame:
-    rows = [(cls, int(y), float(v)) for cls, by_year in values.items() for y, v in by_year.items()]
-    return spark.createDataFrame(rows, f"obj_class string, year int, {name} double")
-
-
 def regressor_names(cls: str) -> list[str]:
     feats = CLASS_FEATURES[cls]
     return [f"{f}_between" for f in feats] + [f"{f}_within" for f in feats]
@@ -284,7 +267,14 @@ def planning_baseline(planning: DataFrame) -> DataFrame:
     return planning.select("obj_class", "year", "demand", type_.alias("type"), edition.alias("edition")).filter("type IS NOT NULL")
 
 
-def coverage_ratio(class_totals: DataFrame, totals: DataFrame | None = None, fit_years=(2013, 2018),
+def prior_forecast(planning: DataFrame) -> DataFrame:
+    """Forecast demand per class and year by the latest edition of the planning forecast that covers the year."""
+    editions = planning_baseline(planning).filter("type = 'forecast' AND demand IS NOT NULL").groupBy("obj_class", "year", "edition").agg(F.sum("demand").alias("demand"))
+    order = F.struct(F.regexp_extract("edition", r"(\d{4})", 1), "edition")
+    return editions.groupBy("obj_class", "year").agg(F.max_by("demand", order).alias("prior_forecast"))
+
+
+def coverage_ratio(class_totals: DataFrame, totals: DataFrame, fit_years=(2013, 2018),
                    horizon_end: int = 2026) -> DataFrame:
     """Metered share of total demand per class and year, its linear trend extended to ``horizon_end``.
 
@@ -293,7 +283,6 @@ def coverage_ratio(class_totals: DataFrame, totals: DataFrame | None = None, fit
     """
     spark = class_totals.sparkSession
     lo, hi = fit_years
-    totals = series_table(spark, TOTAL_DEMAND, "total") if totals is None else totals
     metered = class_totals.groupBy("obj_class", "year").agg(F.sum("consumption").alias("metered"))
     grid = spark.range(lo, horizon_end + 1).select(
         F.explode(F.array(F.lit("HB"), F.lit("ZB"))).alias("obj_class"), F.col("id").cast("int").alias("year")
@@ -318,10 +307,8 @@ def scenario_forecast(model: PanelModel, consolidated: DataFrame, years=HORIZON)
     )
 
 
-def gross_up(forecast: DataFrame, ratios: DataFrame, scenarios: Sequence[int] = (0,)) -> DataFrame:
+def gross_up(forecast: DataFrame, ratios: DataFrame, prior: DataFrame, scenarios: Sequence[int] = (0,)) -> DataFrame:
     """Total demand = predicted metered demand / coverage ratio, beside the prior official forecast."""
-    spark = forecast.sparkSession
-    prior = series_table(spark, PRIOR_FORECAST, "prior_forecast")
     kept = forecast.filter(F.col("scenario").isin(list(scenarios)))
     return (
         kept.join(ratios.select("obj_class", "year", "ratio"), ["obj_class", "year"], "left")
@@ -331,11 +318,9 @@ def gross_up(forecast: DataFrame, ratios: DataFrame, scenarios: Sequence[int] =
     )
 
 
-def forecast_comparison(grossed: DataFrame) -> DataFrame:
+def forecast_comparison(grossed: DataFrame, totals: DataFrame, prior: DataFrame) -> DataFrame:
     """Actual, prior forecast and each scenario's total by year and class, plus HB + ZB totals."""
-    spark = grossed.sparkSession
-    actual = series_table(spark, TOTAL_DEMAND, "actual")
-    prior = series_table(spark, PRIOR_FORECAST, "prior_forecast")
+    actual = totals.withColumnRenamed("total", "actual")
     scen = grossed.groupBy("obj_class", "year").agg(
         *[F.sum(F.when(F.col("scenario") == s, F.col("predicted_total"))).alias(f"scenario_{s}") for s in (0, 1, 2)]
     )

@@ -538,6 +538,14 @@ def variance_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.variance_table(spark, model.fits)
 
 
+def mixed_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand per region with its own level and its own response to changing features, 2011-2017."""
+    from tapwise.plans import mixed, panel
+
+    model = _panel_model(spark, data_dir, panel.TRAIN)
+    return mixed.panel_mixed_model(model)
+
+
 def panel_predict_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fixed-part predictions of the training fit summed per class and year, 2011-2018."""
     from tapwise.plans import panel

@@ -11,6 +11,7 @@ sum is a Spark aggregation; the driver only solves k x k systems.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -193,11 +194,14 @@ class PanelModel:
         self.means = training_means(self.panel_long, self.scaler, fit_years).persist()
         self.rows = design(self.panel_long, self.scaler, self.means).persist()
         self.class_totals = class_totals
-        lo, hi = fit_years
-        self.fits = {}
-        for cls in CLASS_FEATURES:
-            data = with_target(self.rows.filter(F.col("year").between(lo, hi)), class_totals, cls)
-            self.fits[cls] = fit_random_effects(data, "y", regressor_names(cls))
+
+    def fit_rows(self, cls: str) -> DataFrame:
+        """Design rows of the fit years beside the metered demand ``y`` of a class."""
+        return with_target(self.rows.filter(F.col("year").between(*self.fit_years)), self.class_totals, cls)
+
+    @cached_property
+    def fits(self) -> dict[str, dict]:
+        return {cls: fit_random_effects(self.fit_rows(cls), "y", regressor_names(cls)) for cls in CLASS_FEATURES}
 
     def predict(self, years) -> DataFrame:
         """Predictions per class, region and year for base-scenario features of ``years``."""

@@ -17,6 +17,7 @@ from tapwise.plans import demand_models as DM
 from tapwise.plans import features as FT
 from tapwise.plans import forecast as FC
 from tapwise.plans import lookups as LK
+from tapwise.plans import monitoring as MO
 from tapwise.plans import readings as RD
 from tapwise.plans import rentals as RN
 from tapwise.plans import telemetry as TM
@@ -80,12 +81,12 @@ def yearly_object_consumption_frame(spark: SparkSession, data_dir: str) -> DataF
     return RD.yearly_object_consumption(t.readings, t.postcodes)
 
 
-def yearly_object_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batch job: report drops, append ids to a ledger, write the result by year."""
+def yearly_object_consumption(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """The batch job: report drops, append ids to the ledger in ``ledger_dir`` (else a new one), write the result by year."""
     from tapwise.plans.incremental import run_yearly_batch
 
     t = _t(spark, data_dir)
-    return run_yearly_batch(t.readings, t.postcodes, new_run_dir(spark, "yearly_object_consumption"))
+    return run_yearly_batch(t.readings, t.postcodes, new_run_dir(spark, "yearly_object_consumption"), ledger_dir=ledger_dir)
 
 
 def long_object_years_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -376,6 +377,29 @@ def weather_corrected_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return DM.weather_corrected_demand(days, DM.weather_demand_response(days), weather)
 
 
+# --- monitoring -----------------------------------------------------------------------------
+
+def missing_consumption_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MO.missing_consumption_estimates(_t(spark, data_dir).readings)
+
+
+def object_leak_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MO.object_leak_suspects(_t(spark, data_dir).readings)
+
+
+def register_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return MO.register_reconciliation(t.object_register, t.readings)
+
+
+def supply_billing_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MO.supply_billing_balance(monthly_zone_demand(spark, data_dir), _t(spark, data_dir).readings)
+
+
+def zone_night_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MO.zone_night_flow(_t(spark, data_dir).telemetry)
+
+
 # --- seasonal forecasts -------------------------------------------------------------------
 
 def zone_stl_decompose(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -473,6 +497,13 @@ def stream_telemetry_daily(spark: SparkSession, data_dir: str, state_dir: str |
     return run(spark, landing_files(data_dir, "telemetry"), state_dir or new_run_dir(spark, "stream_telemetry"))
 
 
+def stream_supply_outages(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """With a ``state_dir`` of an earlier call, only files that arrived since are read."""
+    from tapwise.streaming.jobs import stream_supply_outages as run
+
+    return run(spark, landing_files(data_dir, "telemetry"), state_dir or new_run_dir(spark, "stream_outages"))
+
+
 # --- geography ------------------------------------------------------------------------------
 
 def service_areas(spark: SparkSession, data_dir: str) -> DataFrame:

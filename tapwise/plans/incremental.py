@@ -170,12 +170,15 @@ class YearlyStore:
 
 
 def run_yearly_batch(readings: DataFrame, postcodes: DataFrame, out_dir: str, run_date: dt.date | None = None,
-                     min_year: int = 2010) -> DataFrame:
-    """The full batch job: report drops, append processed ids, write the result partitioned by year."""
+                     min_year: int = 2010, ledger_dir: str | None = None) -> DataFrame:
+    """The full batch job: report drops, append processed ids, write the result partitioned by year.
+
+    The ledger in ``ledger_dir`` grows with every run; each run's result has a new folder of its own.
+    """
     spark = readings.sparkSession
     run_date = run_date or dt.date.today()
     RD.cleaning_report(readings, postcodes)
-    ledger_path = f"{out_dir}/ledger"
+    ledger_path = ledger_dir or f"{out_dir}/ledger"
     ids = readings.select(F.col("consumption_id").alias("processed_id")).distinct()
     ids.withColumn("date_processed", F.lit(run_date)).write.mode("append").parquet(ledger_path)
     # Both the yearly totals and the first attributes read the distinct readings: cache them for

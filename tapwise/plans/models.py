@@ -9,6 +9,7 @@ between/within pairs of a panel, are therefore handled without failing the fit.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -156,7 +157,8 @@ def expanding_folds(rows: DataFrame, order: Sequence[str], n_splits: int = 5) ->
 
 # --- random-forest search -------------------------------------------------------------------
 
-FOREST_GRID = {"num_trees": [10, 30], "max_depth": [4, 8]}
+# Trees, depth, share of features tried at a split and smallest leaf. A search is as large as its grid; this one is a first look.
+FOREST_GRID = {"num_trees": [10, 30], "max_depth": [4, 8], "feature_subset": ["onethird"], "min_leaf": [1]}
 
 
 def object_year_features(yearly: DataFrame) -> DataFrame:
@@ -181,7 +183,7 @@ def forest_grid_search(yearly: DataFrame, grid: dict | None = None, n_splits: in
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import RandomForestRegressor
 
-    grid = grid or FOREST_GRID
+    grid = FOREST_GRID | (grid or {})
     spark = yearly.sparkSession
     data = object_year_features(yearly)
     folds = expanding_folds(data, ["year", "object_id"], n_splits)
@@ -192,14 +194,15 @@ def forest_grid_search(yearly: DataFrame, grid: dict | None = None, n_splits: in
     for fold in range(1, n_splits + 1):
         train = assembled.filter((F.col("fold") == fold) & (F.col("role") == "train"))
         test = assembled.filter((F.col("fold") == fold) & (F.col("role") == "test"))
-        for trees in grid["num_trees"]:
-            for depth in grid["max_depth"]:
-                model = RandomForestRegressor(numTrees=trees, maxDepth=depth, seed=seed, labelCol="label").fit(train)
-                results.append((trees, depth, fold, float(evaluator.evaluate(model.transform(test)))))
+        for trees, depth, subset, leaf in product(*(grid[name] for name in FOREST_GRID)):
+            forest = RandomForestRegressor(
+                numTrees=trees, maxDepth=depth, featureSubsetStrategy=subset, minInstancesPerNode=leaf, seed=seed, labelCol="label"
+            )
+            results.append((trees, depth, subset, leaf, fold, float(evaluator.evaluate(forest.fit(train).transform(test)))))
     assembled.unpersist()
-    out = spark.createDataFrame(results, "num_trees int, max_depth int, fold int, r2 double")
-    means = out.groupBy("num_trees", "max_depth").agg(F.avg("r2").alias("r2")).select(
-        "num_trees", "max_depth", F.lit(None).cast("int").alias("fold"), "r2"
+    out = spark.createDataFrame(results, "num_trees int, max_depth int, feature_subset string, min_leaf int, fold int, r2 double")
+    means = out.groupBy(*FOREST_GRID).agg(F.avg("r2").alias("r2")).select(
+        *FOREST_GRID, F.lit(None).cast("int").alias("fold"), "r2"
     )
     return out.unionByName(means)
 

@@ -67,19 +67,22 @@ def unmapped_neighbourhoods_report(listings: DataFrame, neighbourhoods: DataFram
     return unmatched(per_name, neighbourhoods, "neighbourhood").select("neighbourhood", "listings")
 
 
-def log_unmatched(reviews: DataFrame, listings: DataFrame, neighbourhoods: DataFrame) -> dict[str, int]:
-    """Log how many neighbourhood names and review listing ids find no match."""
-    names = unmapped_neighbourhoods_report(listings, neighbourhoods).count()
-    ids = unmatched_listings_report(reviews, listings).count()
-    log.info("neighbourhoods without a region: %d; review listing ids without a listing: %d", names, ids)
-    return {"unmapped_neighbourhoods": names, "unmatched_listings": ids}
+def report_unmatched(reviews: DataFrame, listings: DataFrame, neighbourhoods: DataFrame, out_dir: str) -> None:
+    """Write the neighbourhood names and review listing ids that find no match as tables, and log where they are."""
+    reports = {
+        "unmapped_neighbourhoods": unmapped_neighbourhoods_report(listings, neighbourhoods),
+        "unmatched_listings": unmatched_listings_report(reviews, listings),
+    }
+    for name, report in reports.items():
+        report.write.parquet(f"{out_dir}/{name}")
+        log.info("%s: %d keys in %s", name, report.sparkSession.read.parquet(f"{out_dir}/{name}").count(), f"{out_dir}/{name}")
 
 
 def run_daily_review_activity(reviews: DataFrame, listings: DataFrame, neighbourhoods: DataFrame, out_dir: str) -> DataFrame:
-    """The rental-activity job: log unmatched keys, write the wide table, return the long counts."""
-    log_unmatched(reviews, listings, neighbourhoods)
-    activity = daily_review_activity(reviews, listings, neighbourhoods)
+    """The rental-activity job: report unmatched keys, write the long and the wide table, return the long counts."""
+    report_unmatched(reviews, listings, neighbourhoods, out_dir)
+    daily_review_activity(reviews, listings, neighbourhoods).write.mode("overwrite").parquet(f"{out_dir}/daily_activity")
+    activity = reviews.sparkSession.read.parquet(f"{out_dir}/daily_activity")
     regions = [r["region"] for r in neighbourhoods.select("region").distinct().orderBy("region").collect()]
     activity_wide(activity, regions).write.mode("overwrite").parquet(f"{out_dir}/daily_activity_wide")
-    activity.write.mode("overwrite").parquet(f"{out_dir}/daily_activity")
-    return activity.sparkSession.read.parquet(f"{out_dir}/daily_activity")
+    return activity

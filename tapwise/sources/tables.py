@@ -141,7 +141,19 @@ PLANNING = T.StructType(
     ]
 )
 
+OBJECT_REGISTER = T.StructType(
+    [
+        T.StructField("object_id", T.StringType()),
+        T.StructField("object_type", T.StringType()),
+        T.StructField("readings_count", T.LongType()),
+        T.StructField("yearly_consumption", T.DoubleType()),
+        T.StructField("type_since", T.DateType()),
+        T.StructField("reference_date", T.DateType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
+    "object_register": OBJECT_REGISTER,
     "planning": PLANNING,
     "readings": READINGS,
     "ledger": LEDGER,

@@ -1,6 +1,6 @@
 """Structured Streaming versions of the ingest jobs.
 
-All three read files as a stream with an explicit schema, keep their progress in a checkpoint
+All read files as a stream with an explicit schema, keep their progress in a checkpoint
 folder for restart, and write each micro-batch idempotently (a replayed batch id changes
 nothing). None uses a watermark: old readings, late reviews and out-of-order telemetry are
 always accepted, as the batch jobs accept them. The aggregation state is bounded by the key
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapwise.functions.parse import utc_day, utc_instant
@@ -21,6 +21,8 @@ from tapwise.plans.telemetry import DAILY_HI, DAILY_LO, KEY
 from tapwise.sources.tables import READINGS, REVIEWS, TELEMETRY
 from tapwise.streaming.sinks import UpsertTable
 
+OUTAGE_MINUTES = 360
+
 
 def _run(writer) -> None:
     query = writer.trigger(availableNow=True).start()
@@ -94,5 +96,35 @@ def stream_telemetry_daily(spark: SparkSession, telemetry_path: str, out_root: s
     return result.withColumn("day_of_year", F.dayofyear("day"))
 
 
+def stream_supply_outages(spark: SparkSession, telemetry_path: str, out_root: str, longest: int = OUTAGE_MINUTES) -> DataFrame:
+    """Stream minute samples and find the periods over ``longest`` minutes without a valid one, per zone.
+
+    Time is cut into buckets as long as a period may last, so a longer one always crosses a border: it
+    lies between the last sample of a bucket and the first of the next one that has any. The stream keeps these two per bucket.
+    Samples may arrive in any order; a late one moves them, and with them the outages on both sides.
+    """
+    micros = longest * 60_000_000
+    ends = (
+        spark.readStream.schema(TELEMETRY)
+        .parquet(telemetry_path)
+        .filter(F.col("demand_m3").isNotNull())
+        .groupBy(KEY, F.floor(F.unix_micros("ts") / micros).alias("bucket"))
+        .agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+    )
+    columns = [KEY, "bucket", "first", "last"]
+    table = UpsertTable(spark, f"{out_root}/table", columns[:2])
+    _run(
+        ends.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{out_root}/checkpoint")
+        .foreachBatch(lambda df, epoch: table.write_epoch(df, epoch))
+    )
+    table.compact(columns)
+    known = _or_empty(spark, table.read(columns), f"{KEY} bigint, bucket bigint, first timestamp, last timestamp")
+    before = F.lag("last").over(Window.partitionBy(KEY).orderBy("bucket"))
+    silence = F.unix_micros("outage_end") - F.unix_micros("outage_start")
+    pairs = known.select(KEY, before.alias("outage_start"), F.col("first").alias("outage_end")).filter(silence > micros)
+    return pairs.withColumn("minutes", F.floor(silence / 60_000_000))
+
+
 def _or_empty(spark: SparkSession, df: DataFrame | None, schema: str) -> DataFrame:
     return df if df is not None else spark.createDataFrame([], schema)

@@ -6,7 +6,7 @@ import math
 import duckdb
 
 TABLES = ["readings", "ledger", "postcodes", "telemetry", "weather", "listings", "reviews", "neighbourhood_regions",
-          "region_features", "hotels", "hotel_regions", "areas", "planning"]
+          "region_features", "object_register", "hotels", "hotel_regions", "areas", "planning"]
 
 
 def duck(data_dir: str, sql: str):

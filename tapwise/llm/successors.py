@@ -10,12 +10,9 @@ id are ordered by a hash of their texts and each keeps its row; a single documen
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapwise.llm.chunks import chunk_count
@@ -34,19 +31,6 @@ def range_starts(docs: DataFrame, ranges: int) -> np.ndarray:
     return np.unique(np.append(cuts, largest).astype(np.int64)) if rows else cuts
 
 
-def followed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of whole ranges, in order, with the text of the row behind each; visitors from the next range end here."""
-    before = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        rows = pa.Table.from_batches([batch] if before is None else [before, batch]).combine_chunks()
-        own = rows.slice(0, rows.num_rows - 1)
-        out = pa.table([own["doc_id"], own["text"], rows["text"].slice(1)], ["doc_id", "text", "next"])
-        yield from out.filter(pa.array(~own["visitor"].to_numpy())).to_batches()
-        before = batch.slice(batch.num_rows - 1)
-
-
 def with_next_text(docs: DataFrame) -> DataFrame:
     """doc_id, text and the text of the next document."""
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
@@ -61,6 +45,6 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     visits = F.when(F.col("doc_id").isin(starts.tolist()), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
     seen = docs.withColumn("range", range_of("doc_id")).withColumn("visitor", F.explode(visits))
     dealt = seen.withColumn("range", F.when(F.col("visitor"), F.pmod(place + 1, F.lit(max(len(starts), 1)))).otherwise(place))
-    order = ["range", "visitor", F.col("doc_id").desc(), F.xxhash64("text")]
-    out = dealt.repartition(ranges, "range").sortWithinPartitions(*order).select("doc_id", "text", "visitor")
-    return out.mapInArrow(followed, "doc_id long, text string, next string").withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
+    behind = Window.partitionBy("range").orderBy("visitor", F.col("doc_id").desc(), F.xxhash64("text"))
+    out = dealt.repartition(ranges, "range").withColumn("next", F.lead("text").over(behind)).filter(~F.col("visitor"))
+    return out.select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "text", "next")

@@ -22,6 +22,7 @@ from tapwise.llm.hashing import mix, prefix_sums, run_hashes, slices, text_buffe
 
 GRAM, WINDOW = 10, 10  # short, so that texts of a sentence or two keep several hashes
 INDEX_BITS = 24
+SLICE_ROWS = 250  # rows looked at together; their fingerprints are longer than their texts
 
 
 class Kept(NamedTuple):
@@ -127,14 +128,15 @@ def fingerprint(
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(start, SLICE_ROWS)
                 different = pa.chunked_array([part[c].fill_null("") for c in texts]).combine_chunks().dictionary_encode()
                 every, places = winnow(different.dictionary, gram, window), different.indices.to_numpy().reshape(len(texts), -1)
                 kept = {c: of_each(every, at) for c, at in zip(texts, places)}
                 columns = [part[f.name] for f in others] + [as_strings(kept[c]) for c in fingerprints.values()]
                 columns += [pa.array(likeness(kept[a], kept[b])) for a, b in likenesses.values()]
                 yield pa.RecordBatch.from_arrays(columns, schema.names)
+                del columns, kept, every, different
             pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(task, schema)

@@ -46,5 +46,5 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     seen = docs.withColumn("range", range_of("doc_id")).withColumn("visitor", F.explode(visits))
     dealt = seen.withColumn("range", F.when(F.col("visitor"), F.pmod(place + 1, F.lit(max(len(starts), 1)))).otherwise(place))
     behind = Window.partitionBy("range").orderBy("visitor", F.col("doc_id").desc(), F.xxhash64("text"))
-    out = dealt.repartition(ranges, "range").withColumn("next", F.lead("text").over(behind)).filter(~F.col("visitor"))
+    out = dealt.repartitionById(max(len(starts), 1), "range").withColumn("next", F.lead("text").over(behind)).filter(~F.col("visitor"))
     return out.select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "text", "next")

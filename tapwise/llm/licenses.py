@@ -1,9 +1,11 @@
-"""Finds licence notices in texts by their words and conditional compression.
+"""Finds licence notices in texts by conditional compression.
 
-A notice counts as found where a text holds a template's words in order, broken by a few others at
-most. Line breaks and comment signs between the words do not matter. Of notices that overlap, the one
-with the longest template stays, then the one that saves most when its words are compressed with
-the template as the dictionary. A further licence joined by "or" or "and" is a notice of its own.
+A block of words is taken around the mentions of a licence. Each block is compressed alone and with
+every template as the dictionary; the more a template saves, the more of its wording the block holds.
+Templates are tried in the order of what they save, and the exact differences in wording decide: words
+may be missing or added, a third of the template each, but never a name or a version number. Line
+breaks, comment signs and case do not matter. Of notices that overlap, the one with most words of its
+template stays, then the one that saves most. A further licence joined by "or" or "and" is a notice of its own.
 
 Templates are wordings of the notice, so one licence may have several. Texts are handled where they lie.
 
@@ -13,7 +15,7 @@ Defined cases: null and empty texts have no notices; a notice repeated in a text
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -39,71 +41,157 @@ NOTICES = {
     "CC0-1.0": ["dedicated to the public domain under CC0 1.0"],
     "Unlicense": ["This is free and unencumbered software released into the public domain"],
 }
-MENTION = r"(?i)licen[cs]e|permission\W+is\W+hereby|redistribution\W+and\W+use|public\W+domain|mozilla\W+public"
+# Words that name a licence; like numbers, they may not be missing from a notice.
+NAMES = set("""
+    apache mit gnu lesser affero general mozilla bsd cc by by-sa by-nc by-nd creative attribution
+    attribution-sharealike attribution-noncommercial cc0 domain unencumbered hereby granted redistribution
+""".split())
+MENTION = r"(?i)licen[cs]e|hereby|redistribution|domain|mozilla"  # read by Java and Python alike
 WORD = re.compile(r"\w+(?:[.+-]+\w+)*")
+VERSION = re.compile(r"v?(\d+)(?:\.0)?")
 JOINING = {"or", "and"}
 PASSED_OVER = {*JOINING, "under", "the", "either"}
+LEVEL = 9
+
+
+class Template(NamedTuple):
+    """Licence, words of a wording, which of them must not be missing, and a compressor that knows the wording."""
+
+    license: str
+    words: list[str]
+    telling: list[bool]
+    packer: zstandard.ZstdCompressor
+
+    @property
+    def slack(self) -> int:
+        return len(self.words) // 3
 
 
 class Notice(NamedTuple):
-    """Licence, share of the compressed size that its template saves, words of the template, and first and last character."""
+    """Licence, share of its compressed size that the template saves, words missing and added, first and last character."""
 
     license: str
     saved: float
-    words: int
+    missing: int
+    added: int
     start: int
     end: int
 
 
+class Match(NamedTuple):
+    """Words of the template found, share saved, first word, word after the last, words missing, and licence."""
+
+    held: int
+    saved: float
+    first: int
+    end: int
+    missing: int
+    license: str
+
+
+def plain_word(word: str) -> str:
+    """Lower case, and one form for "2.0", "v2.0" and "2"."""
+    version = VERSION.fullmatch(word.lower())
+    return version[1] if version else word.lower()
+
+
+def compare_wording(template: Template, words: Sequence[str], first: int) -> tuple[int, int] | None:
+    """(words found, word after the last) of a template that begins at word ``first``; None if the wording differs too much."""
+    wanted, slack = template.words, template.slack
+    place = missing = added = held = 0
+    end = at = first
+    while place < len(wanted) and at < len(words) and added <= slack + 1:
+        reach = place  # the next wanted word that this one can be, passing over those that may be missing
+        while reach < len(wanted) and wanted[reach] != words[at] and not template.telling[reach] and missing + reach - place < slack:
+            reach += 1
+        if reach < len(wanted) and wanted[reach] == words[at]:
+            missing, place, held, end = missing + reach - place, reach + 1, held + 1, at + 1
+        elif at == first:
+            return None
+        else:
+            added += 1
+        at += 1
+    if any(template.telling[place:]) or missing + len(wanted) - place > slack:
+        return None
+    return held, end
+
+
 class NoticeFinder:
     """Finds all notices of ``notices`` in a text."""
 
-    def __init__(self, notices: Mapping[str, Sequence[str]]):
-        self.alone = zstandard.ZstdCompressor(9)
-        self.openings, self.further = {}, {}
+    def __init__(self, notices: Mapping[str, Sequence[str]], mention: str = MENTION):
+        self.mentions = re.compile(mention).search
+        self.alone = zstandard.ZstdCompressor(LEVEL)
+        self.templates, self.tails = [], []
         for name, wordings in notices.items():
             for wording in wordings:
-                content = zstandard.ZstdCompressionDict(wording.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-                words, packer = WORD.findall(wording.lower()), zstandard.ZstdCompressor(9, dict_data=content)
-                self.openings.setdefault(words[0], []).append((name, words, packer))
+                words = [plain_word(w) for w in WORD.findall(wording)]
+                content = zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+                packer = zstandard.ZstdCompressor(LEVEL, dict_data=content)
+                telling = [w in NAMES or any(map(str.isdigit, w)) for w in words]
+                self.templates.append(Template(name, words, telling, packer))
                 if words[1:2] == ["under"]:
-                    rest = words[3 if words[2] in ("the", "a") else 2:]
-                    self.further.setdefault(rest[0], []).append((name, rest, packer))
-
-    def matches(self, words: list[str], first: int, templates: Mapping[str, list]) -> list[tuple]:
-        """(words of the template, share saved, first word, word after the last, licence) of templates that begin at a word."""
-        out = []
-        for name, template, packer in templates.get(words[first], ()):
-            place, last = 0, min(first + len(template) + len(template) // 4, len(words))
-            for at in range(first, last):
-                if words[at] == template[place]:
-                    place += 1
-                    if place == len(template):
-                        data = " ".join(words[first:at + 1]).encode()
-                        size = len(self.alone.compress(data))
-                        out.append((place, 1 - len(packer.compress(data)) / size, first, at + 1, name))
-                        break
-        return out
+                    cut = 3 if words[2] in ("the", "a") else 2
+                    self.tails.append(Template(name, words[cut:], telling[cut:], packer))
+        self.reach = max((len(t.words) + t.slack + 1 for t in self.templates), default=0)
+
+    def saved(self, template: Template, words: Sequence[str]) -> tuple[int, float]:
+        """Bytes that the template saves when the words are compressed, and their share of the compressed size."""
+        data = " ".join(words).encode()
+        size = len(self.alone.compress(data))
+        less = size - len(template.packer.compress(data))
+        return less, less / size
+
+    def ranked(self, block: Sequence[str]) -> list[Template]:
+        """Templates that shorten a compressed block, by how much they do."""
+        data = " ".join(block).encode()
+        size = len(self.alone.compress(data))
+        less = [(size - len(t.packer.compress(data)), i) for i, t in enumerate(self.templates)]
+        return [self.templates[i] for bytes_, i in sorted(less, reverse=True) if bytes_ > 0]
+
+    def confirmed(self, templates: Iterable[Template], words: Sequence[str], starts: Iterable[int]) -> Iterator[Match]:
+        """Matches of the templates that begin at one of the words ``starts`` and mention a licence."""
+        starts = list(starts)
+        for template in templates:
+            openings = set(template.words[:template.slack + 1])
+            for first in starts:
+                found = words[first] in openings and compare_wording(template, words, first)
+                if found and any(map(self.mentions, words[first:found[1]])):
+                    held, end = found
+                    yield Match(held, self.saved(template, words[first:end])[1], first, end, len(template.words) - held, template.license)
+
+    def blocks(self, words: Sequence[str]) -> Iterator[tuple[int, int]]:
+        """(first word, word after the last) around mentions of a licence; mentions close to each other share a block."""
+        covered = -1
+        for at, word in enumerate(words):
+            if at > covered and self.mentions(word):
+                covered = at + self.reach
+                yield max(at - self.reach, 0), min(covered + self.reach, len(words))
 
     def find(self, text: str) -> list[Notice]:
         places = list(WORD.finditer(text))
-        words = [m[0].lower() for m in places]
-        found = [match for i, word in enumerate(words) if word in self.openings for match in self.matches(words, i, self.openings)]
+        words = [plain_word(m[0]) for m in places]
+        found = set()
+        for first, end in self.blocks(words):
+            found.update(self.confirmed(self.ranked(words[first:end]), words, range(first, end)))
         taken, kept = set(), []
-        for match in sorted(found, key=lambda m: (-m[0], -m[1], m[2])):
-            if taken.isdisjoint(range(match[2], match[3])):
-                taken.update(range(match[2], match[3]))
+        for match in sorted(found, key=lambda m: (-m.held, m.missing, m.end - m.first, -m.saved, m.first)):
+            if taken.isdisjoint(range(match.first, match.end)):
+                taken.update(range(match.first, match.end))
                 kept.append(match)
         for match in kept:  # grows by the licences that are joined to a notice
-            at = match[3]
+            at = match.end
             while at < len(words) and words[at] in PASSED_OVER:
                 at += 1
-            if at < len(words) and JOINING & {*words[match[3]:at]}:
-                joined = max(self.matches(words, at, self.further), default=None)
-                if joined and taken.isdisjoint(range(joined[2], joined[3])):
-                    taken.update(range(joined[2], joined[3]))
+            if at < len(words) and JOINING & {*words[match.end:at]}:
+                joined = max(self.confirmed(self.tails, words, [at]), default=None)
+                if joined and taken.isdisjoint(range(joined.first, joined.end)):
+                    taken.update(range(joined.first, joined.end))
                     kept.append(joined)
-        return [Notice(name, saved, n, places[a].start(), places[b - 1].end()) for n, saved, a, b, name in sorted(kept, key=lambda m: m[2])]
+        return [
+            Notice(m.license, m.saved, m.missing, m.end - m.first - m.held, places[m.first].start(), places[m.end - 1].end())
+            for m in sorted(kept, key=lambda m: m.first)
+        ]
 
     def explain(self, line: str) -> Notice | None:
         """The first notice of a line; None if it has none."""
@@ -113,33 +201,30 @@ class NoticeFinder:
 def find_notices(
     docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES, mention: str = MENTION, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """One row per notice: doc_id, line_no (from 0), license, saved (share of the notice's size), other_words, line.
-
-    A notice that runs over several lines has the number of the first, and ``line`` holds them all.
+    """One row per notice: doc_id, line_no (from 0) and start (character) of its first word, license, saved (share of
+    its compressed size), missing_words, added_words and notice (its own wording).
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     notices = dict(notices)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    names = ["doc_id", "line_no", "license", "saved", "other_words", "line"]
+    names = ["doc_id", "line_no", "start", "license", "saved", "missing_words", "added_words", "notice"]
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = NoticeFinder(notices)
+        finder = NoticeFinder(notices, mention)
         for batch in batches:
             rows = []
             for i, text in enumerate(batch["text"]):
-                text = text.as_py()
-                for notice in finder.find(text):
-                    start, end = text.rfind("\n", 0, notice.start) + 1, text.find("\n", notice.end)
-                    line = text[start:end if end >= 0 else len(text)]
-                    others = sum(1 for _ in WORD.finditer(line)) - notice.words
-                    rows.append((i, text.count("\n", 0, start), notice.license, notice.saved, others, line))
-            which, *columns = zip(*rows) if rows else [()] * 6
-            types = [pa.int32(), pa.string(), pa.float64(), pa.int64(), pa.string()]
+                text, line, at = text.as_py(), 0, 0
+                for n in finder.find(text):
+                    line, at = line + text.count("\n", at, n.start), n.start
+                    rows.append((i, line, n.start, n.license, n.saved, n.missing, n.added, text[n.start:n.end]))
+            which, *columns = zip(*rows) if rows else [()] * 8
+            types = [pa.int32(), pa.int64(), pa.string(), pa.float64(), pa.int32(), pa.int32(), pa.string()]
             ids = batch["doc_id"].take(pa.array(which, pa.int64()))
             yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns, types)], names)
 
-    candidates = docs.filter(F.col("text").rlike(mention))
-    return candidates.mapInArrow(task, f"doc_id {kind}, line_no int, license string, saved double, other_words long, line string")
+    schema = f"doc_id {kind}, line_no int, start long, license string, saved double, missing_words int, added_words int, notice string"
+    return docs.filter(F.col("text").rlike(mention)).mapInArrow(task, schema)
 
 
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:

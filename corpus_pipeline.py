@@ -16,14 +16,14 @@ from tapwise.llm.bpe import decode, encode, read_ranks
 from tapwise.llm.mixing import mix_sources, word_count
 from tapwise.llm.near_dedup import near_duplicates
 from tapwise.llm.passage_dedup import remove_repeated_passages
-from tapwise.llm.quality import ACCEPT, fit_quality, score_quality
+from tapwise.llm.quality import ACCEPT, fit_quality, quality_score
 from tapwise.session import new_run_dir
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose quality score, learned from all labels, is high enough."""
     model = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_quality(docs, model, score_col="_score").filter(F.col("_score") >= ACCEPT).drop("_score")
+    return docs.filter(quality_score(spark, model, F.col("text")) >= ACCEPT)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+from array import array
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -111,18 +112,18 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class Encoder:
-    """Encodes columns of texts; one per task, with a bounded memory of merged pieces."""
+    """Encodes columns of texts; one per task, with a bounded memory of merged pieces as packed 32-bit ids."""
 
     def __init__(self, ranks: dict[bytes, int], table: PerfectHash, ids: np.ndarray, pattern: str):
         self.ranks, self.table, self.ids, self.pattern = ranks, table, ids, pattern
-        self.merged: dict[bytes, list[int]] = {}
+        self.merged: dict[bytes, bytes] = {}
 
-    def _merge(self, piece: bytes) -> list[int]:
+    def _merge(self, piece: bytes) -> bytes:
         found = self.merged.get(piece)
         if found is None:
             if len(self.merged) >= CACHED_PIECES:
                 self.merged.clear()
-            found = merge(piece, self.ranks)
+            found = array("i", merge(piece, self.ranks)).tobytes()
             if len(piece) <= 64:
                 self.merged[piece] = found
         return found
@@ -135,12 +136,12 @@ class Encoder:
             missing = np.flatnonzero(known < 0)
             _, first, which = np.unique(pieces.hashes[missing], return_index=True, return_inverse=True)
             merged = [self._merge(pieces.of(i)) for i in missing[first]]
-            lengths = np.fromiter(map(len, merged), np.int64, len(merged))
+            lengths = np.fromiter(map(len, merged), np.int64, len(merged)) // 4
             sizes[missing] = lengths[which]
             starts = np.concatenate([[0], np.cumsum(sizes)])
             out = np.empty(starts[-1], np.int32)
             out[starts[:-1][known >= 0]] = self.ids[known[known >= 0]]
-            flat = np.fromiter((t for ids in merged for t in ids), np.int32, lengths.sum())
+            flat = np.frombuffer(b"".join(merged), np.int32)
             source = (np.cumsum(lengths) - lengths)[which]
             own = lengths[which]
             step = np.arange(own.sum()) - np.repeat(np.cumsum(own) - own, own)

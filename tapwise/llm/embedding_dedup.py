@@ -91,12 +91,13 @@ def compare_blocks(table: pa.Table, cosine: float) -> pa.Table:
 def link_embeddings(
     vectors: DataFrame, cosine: float = COSINE, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label"
 ) -> DataFrame:
-    """vec_id, n_links, component_id and kept for every row; ids are unique integers."""
+    """vec_id, n_links, component_id and kept for every row; a repeated row counts as a vector of its own."""
     vectors = vectors.select(
         F.col(id_col).alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"), F.col(label_col).alias("label")
     )
     finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     usable = F.col("label").isNotNull() & F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda x: x != 0)
+    unusable = vectors.filter(~F.coalesce(usable, F.lit(False)))
     usable = vectors.filter(usable).withColumn("copy", F.md5(F.concat_ws(",", F.col("vector").cast("array<string>"))))
     groups = checkpointed(usable.groupBy("label", "copy").agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies")))
     distinct = (
@@ -134,10 +135,8 @@ def link_embeddings(
         .select("label", "copy", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first").alias("component_id"))
     )
     linked = usable.select("vec_id", "label", "copy").join(checkpointed(named), ["label", "copy"]).select("vec_id", "n_links", "component_id")
-    out = vectors.select("vec_id").join(linked, "vec_id", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
-    )
-    return out.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    alone = unusable.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    return linked.unionByName(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
 def embedding_links(spark: SparkSession, sf_dir: str) -> DataFrame:

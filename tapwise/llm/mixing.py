@@ -90,7 +90,7 @@ def solve_tilts(classes: DataFrame, targets: DataFrame, cap: float, rounds: int
             .withColumn("tilt", F.when(F.col("done"), F.col("tilt")).otherwise(F.col("next")))
         )
         state = checkpointed(moved.select(*state.columns))
-    return state.select("mix_source", "unit", "tilt")
+    return state.select("mix_source", "unit", F.round("tilt", 9).alias("tilt"))  # sums in another order give the same tilt
 
 
 def whole_copies(classes: DataFrame, cap: int, corrections: int = 6) -> DataFrame:

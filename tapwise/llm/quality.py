@@ -10,8 +10,8 @@ Features are shares of a text's own bytes and words, so they hold for texts of a
 alphabet. The whole text counts.
 
 Defined cases: a null or empty text has features of zero and gets the score that these give;
-labels that are null or contradict each other for one document are left out; without a labelled
-text of each kind fitting raises ValueError.
+labels that are null or contradict each other for one document are left out. Without a labelled
+text of each kind nothing can be learned, and every text gets one score, above the cut.
 """
 
 from __future__ import annotations
@@ -105,12 +105,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABE
 
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("quality", "text")
     table = rows.mapInArrow(features, "quality int, features array<float>").toArrow()
-    if not table.num_rows:
-        raise ValueError("no labelled text")
     quality = table["quality"].to_numpy()
+    if len(np.unique(quality)) < 2:
+        size = text_features(pa.array([""])).shape[1]
+        return QualityModel(np.zeros(size), np.ones(size), np.zeros(size), cut=-1.0, spread=1.0)
     x = table["features"].combine_chunks().values.to_numpy().reshape(table.num_rows, -1).astype(np.float64)
-    if quality.min() == quality.max():
-        raise ValueError("labelled texts of both kinds are needed")
     centre, scale = x.mean(0), np.maximum(x.std(0), 1e-3)
     x = (x - centre) / scale
     weights = fit_preferences(x[quality == 1], x[quality == 0])
@@ -122,15 +121,20 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABE
     return QualityModel(centre, scale, weights, float(np.quantile(scores, quantile)), max(float(scores.std()) / 4, 1e-9))
 
 
-def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
-    """The rows of ``docs`` with the score of their text from 0 to 1; higher is better."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def quality_score(spark: SparkSession, model: QualityModel, text: Column) -> Column:
+    """The score of a text column from 0 to 1; higher is better."""
+    shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(shared.value.score(texts))
 
-    return docs.withColumn(score_col, score(F.col(text_col)))
+    return score(text)
+
+
+def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
+    """The rows of ``docs`` with the score of their text; a column already named ``score_col`` is replaced."""
+    return docs.withColumn(score_col, quality_score(docs.sparkSession, model, F.col(text_col)))
 
 
 def held_out(doc_id: Column) -> Column:

@@ -53,3 +53,9 @@ def test_generated_embeddings(spark, sf001):
 
 def test_empty_table(spark):
     assert link_embeddings(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_repeated_rows_stay_single(spark):
+    rows = [(1, [1.0, 2.0], 5)] * 2 + [(2, [2.0, 4.0], 5), (3, None, 5), (3, None, 5)]
+    out = link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
+    assert sorted(map(tuple, out)) == [(1, 2, 1, True)] * 2 + [(2, 2, 1, False)] + [(3, 0, 3, True)] * 2

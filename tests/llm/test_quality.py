@@ -1,4 +1,3 @@
-import pytest
 from pyspark.sql import functions as F
 
 from tapwise.llm.quality import ACCEPT, document_quality, fit_quality, held_out, score_quality
@@ -29,8 +28,10 @@ def test_odd_texts_and_labels(spark):
     out = score_quality(docs, fit_quality(docs, labels)).collect()
     assert len(out) == 84 and all(0 <= r.score <= 1 for r in out)
     assert all((r.score >= ACCEPT) == (r.doc_id < 100) for r in out if r.doc_id is not None and r.doc_id < 200)
-    with pytest.raises(ValueError):
-        fit_quality(docs, labels.filter("quality = 1"))
+    for some in (labels.filter("quality = 1"), labels.limit(0)):  # nothing to learn from: all texts are accepted alike
+        (score,) = {r.score for r in score_quality(docs, fit_quality(docs, some)).collect()}
+        assert ACCEPT < score < 1
+    assert fit_quality(docs.limit(0), labels).weights.max() == 0
     assert score_quality(docs.limit(0), fit_quality(docs, labels)).count() == 0
 
 

@@ -15,12 +15,19 @@ from tapwise.plans.readings import distinct_readings
 
 OBJECT = "object_id"
 ZONE = "zone_id"
+READINGS_A_TASK = 500_000
 
 
-def dated_readings(readings: DataFrame) -> DataFrame:
+def tasks_for(readings: DataFrame) -> int:
+    """As many tasks as keep the readings of each few, and no fewer than the session's shuffle partitions."""
+    return max(int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-readings.count() // READINGS_A_TASK))
+
+
+def dated_readings(readings: DataFrame, tasks: int | None = None) -> DataFrame:
     """One row per reading id that covers at least a day, with its ``days``."""
-    rows = distinct_readings(readings, ["consumption_id", OBJECT, "start_date", "end_date", "consumption"])
-    return rows.filter(F.col("start_date") < F.col("end_date")).withColumn("days", F.datediff("end_date", "start_date"))
+    dealt = readings.filter(F.col("start_date") < F.col("end_date")).select("consumption_id", OBJECT, "start_date", "end_date", "consumption")
+    rows = distinct_readings(dealt.repartition(tasks or tasks_for(readings), "consumption_id"))
+    return rows.withColumn("days", F.datediff("end_date", "start_date"))
 
 
 def missing_consumption_estimates(readings: DataFrame) -> DataFrame:
@@ -35,9 +42,9 @@ def missing_consumption_estimates(readings: DataFrame) -> DataFrame:
     ends = F.array(
         change("start_date", 1, F.when(known, F.col("days")), F.col("consumption")), change("end_date", -1, nothing.cast("int"), nothing)
     )
-    by_day = dated_readings(readings).select(OBJECT, F.explode(ends).alias("e")).groupBy(OBJECT, "e.day").agg(
-        F.sum("e.by").alias("by"), F.sum("e.days").alias("days"), F.sum("e.amount").alias("amount")
-    )
+    tasks = tasks_for(readings)
+    changes = dated_readings(readings, tasks).select(OBJECT, F.explode(ends).alias("e")).select(OBJECT, "e.*").repartition(tasks, OBJECT, "day")
+    by_day = changes.groupBy(OBJECT, "day").agg(F.sum("by").alias("by"), F.sum("days").alias("days"), F.sum("amount").alias("amount")).repartition(tasks, OBJECT)
     history, whole = Window.partitionBy(OBJECT).orderBy("day"), Window.partitionBy(OBJECT)
     rows = by_day.select(
         OBJECT, "day", F.sum("by").over(history).alias("covering"), F.lead("day").over(history).alias("next"),

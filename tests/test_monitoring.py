@@ -18,6 +18,15 @@ def test_gap_between_readings(spark):
     assert [tuple(r) for r in got] == [("o", D(2015, 3, 11), D(2015, 3, 13), 3, 6.0)]
 
 
+def test_tasks_follow_the_number_of_readings(spark, monkeypatch):
+    monkeypatch.setattr(MO, "READINGS_A_TASK", 2)
+    rows = [(f"{i}{c}", "o", D(2015, 3, i), D(2015, 3, i + 1), 1.0) for i in range(1, 30, 2) for c in "ab"]
+    readings = spark.createDataFrame(rows, READINGS)
+    assert MO.dated_readings(readings).rdd.getNumPartitions() == 15
+    gaps = MO.missing_consumption_estimates(readings)
+    assert gaps.rdd.getNumPartitions() == 15 and gaps.count() == 14
+
+
 def test_balance_spreads_readings_over_months(spark):
     monthly = spark.createDataFrame([(z, D(y, 1, 31), 100.0) for z in (1, 2) for y in (2010, 2011)], "zone_id long, month_end date, demand double")
     readings = spark.createDataFrame([("a", "o", D(2010, 1, 22), D(2010, 2, 11), 20.0), ("b", "o", D(2009, 12, 31), D(2010, 1, 2), 2.0)], READINGS)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tapwise.llm.hashing import mix, prefix_sums, run_hashes, slices, text_buffers
+from tapwise.llm.hashing import distinct, mix, prefix_sums, run_hashes, slices, text_buffers
 
 GRAM, WINDOW = 10, 10  # short, so that texts of a sentence or two keep several hashes
 INDEX_BITS = 24
@@ -100,7 +100,7 @@ def likeness(left: Kept, right: Kept) -> np.ndarray:
     """Distinct hashes that both texts of a pair keep, as a share of all that either keeps."""
     n = len(left.firsts) - 1
     bits = np.uint64(INDEX_BITS)
-    side = lambda k: np.unique(np.repeat(np.arange(n, dtype=np.uint64), np.diff(k.firsts)) << (np.uint64(64) - bits) | k.hashes)
+    side = lambda k: distinct(np.repeat(np.arange(n, dtype=np.uint64), np.diff(k.firsts)) << (np.uint64(64) - bits) | k.hashes)
     a, b = side(left), side(right)
     both = np.sort(np.concatenate([a, b]))
     shared = both[1:][both[1:] == both[:-1]]

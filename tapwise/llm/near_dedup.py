@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from tapwise.llm.components import connected_components
 from tapwise.llm.embedding_dedup import first_in_group
-from tapwise.llm.hashing import mix, prefix_sums, run_hashes, slices, text_buffers, word_hashes
+from tapwise.llm.hashing import distinct, mix, prefix_sums, run_hashes, slices, text_buffers, word_hashes
 from tapwise.session import checkpointed
 
 SHINGLE_WORDS = 5
@@ -153,7 +153,7 @@ def shared_weights(left: tuple, right: tuple, n: int, m: int) -> np.ndarray:
         order = np.argsort(elements, kind="stable")
         sides.append([owner[order], elements[order], weights[order]])
     holders = lambda keys, side: np.searchsorted(side[1], keys, "right") - np.searchsorted(side[1], keys)
-    keys = np.intersect1d(left[1], right[1])
+    keys = np.intersect1d(distinct(left[1]), distinct(right[1]), assume_unique=True)
     common = keys[holders(keys, sides[0]) * holders(keys, sides[1]) > DENSE]
     # every weight is at least 1: for common shingles that part is a product, and the rest stays
     for first in range(0, len(common), 2048):

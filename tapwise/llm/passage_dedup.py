@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tapwise.llm import chunks
-from tapwise.llm.hashing import covered, keep_words, member, repeated, text_buffers, window_hashes, word_hashes
+from tapwise.llm.hashing import covered, distinct, keep_words, member, repeated, text_buffers, window_hashes, word_hashes
 
 WINDOW_WORDS = 35
 
@@ -44,7 +44,7 @@ def block_starts(firsts: np.ndarray, block: int) -> np.ndarray:
 def matched_blocks(table: pa.Table) -> pa.Table:
     """One shard of the index: which blocks do windows of two or more chunks equal?"""
     blocks = chunks.unpack(table["blocks"], np.uint32)
-    index = np.unique(np.concatenate(blocks))
+    index = distinct(np.concatenate(blocks))
     seen = np.zeros(len(index), np.int32)
     for probes in chunks.unpack(table["probes"], np.uint32):
         seen[np.searchsorted(index, probes[member(probes, index)])] += 1
@@ -94,9 +94,9 @@ def remove_repeated_passages(
         words, firsts = word_hashes(*text_buffers(table["text"]))
         at, rolling = window_hashes(words, firsts, block)
         anchors = block_starts(firsts, block)
-        own = np.unique(rolling[np.searchsorted(at, anchors)])
+        own = distinct(rolling[np.searchsorted(at, anchors)])
         blocks = dict(chunks.by_shard(own, n))
-        low = lambda h: np.unique(h.astype(np.uint32))
+        low = lambda h: distinct(h.astype(np.uint32))
         none = np.zeros(0, np.uint32)
         chunk = table["chunk"][0].as_py()
         rows = ((chunk, s, low(h), low(blocks[s]) if s in blocks else none) for s, h in chunks.by_shard(np.sort(rolling), n))
@@ -123,7 +123,7 @@ def remove_repeated_passages(
     def extend(docs: pa.Table, found: pa.Table) -> pa.Table:
         _, _, full = windows_at_anchors(docs, chunks.answers(found, "found", np.uint64))
         chunk = docs["chunk"][0].as_py() if docs.num_rows else -1
-        return chunks.pack(((chunk, s, h) for s, h in chunks.by_shard(np.unique(full), n)), ASK)
+        return chunks.pack(((chunk, s, h) for s, h in chunks.by_shard(distinct(full), n)), ASK)
 
     def rewrite(docs: pa.Table, found: pa.Table) -> pa.Table:
         raw, offsets = text_buffers(docs["text"])

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tapwise.llm import chunks
 from tapwise.llm.fingerprints import window_minima
-from tapwise.llm.hashing import BYTE_VALUES, covered, member, mix, prefix_sums, repeated, rolling_hashes, run_hashes, slices, text_buffers
+from tapwise.llm.hashing import BYTE_VALUES, covered, distinct, member, mix, prefix_sums, repeated, rolling_hashes, run_hashes, slices, text_buffers
 
 MATCH_BYTES = 50
 GRAM = 16
@@ -220,9 +220,9 @@ def remove_earlier_text(docs: DataFrame, length: int = MATCH_BYTES, id_col: str
         return ((anchors >> half) * np.uint64(n)) >> half << half | (anchors & np.uint64(0xFFFFFFFF))
 
     def anchors(table: pa.Table) -> pa.Table:
-        found = np.unique(find_spans(*text_buffers(table["text"]), length).anchor)
+        found = distinct(find_spans(*text_buffers(table["text"]), length).anchor)
         chunk = table["chunk"][0].as_py()
-        return chunks.pack(((chunk, s, np.unique(a.astype(np.uint32))) for s, a in chunks.by_shard(found, n)), ANCHORS)
+        return chunks.pack(((chunk, s, distinct(a.astype(np.uint32))) for s, a in chunks.by_shard(found, n)), ANCHORS)
 
     def repeated_spans(table: pa.Table, found: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, Spans]:
         """Bytes, text offsets and ids of a chunk, and its spans whose anchor occurs elsewhere."""

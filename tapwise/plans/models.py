@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapwise.operators.ordering import global_positions
+from tapwise.session import checkpointed
 
 
 def gram(df: DataFrame, cols: Sequence[str]) -> tuple[np.ndarray, int]:
@@ -161,16 +162,68 @@ def expanding_folds(rows: DataFrame, order: Sequence[str], n_splits: int = 5) ->
 FOREST_GRID = {"num_trees": [10, 30], "max_depth": [4, 8], "feature_subset": ["onethird"], "min_leaf": [1]}
 
 
-def object_year_features(yearly: DataFrame) -> DataFrame:
-    """Object-year rows with numeric features for demand regression: year, allocated days,
-    indexed object type and region; the label is the yearly consumption."""
-    from pyspark.ml.feature import StringIndexer
+DAY_BINS = 32
+POISSON = np.cumsum([np.exp(-1) / np.prod(np.arange(1.0, k + 1)) for k in range(10)])  # how often a bootstrap takes a row
+CELL = ["year", "days_bin", "object_type", "region"]
 
-    indexed = StringIndexer(inputCols=["object_type", "region"], outputCols=["type_ix", "region_ix"],
-                            handleInvalid="keep").fit(yearly).transform(yearly)
-    return indexed.select("object_id", "year", F.col("year").cast("double").alias("year_x"),
-                          F.col("days").cast("double").alias("days_x"), "type_ix", "region_ix",
-                          F.col("consumption").alias("label"))
+
+def features_tried(subset: str, trees: int, n: int) -> int:
+    """Number of the n features that a split may choose from."""
+    if subset == "auto":
+        subset = "all" if trees == 1 else "onethird"
+    named = {"all": n, "onethird": n / 3, "sqrt": n**0.5, "log2": np.log2(n)}
+    share = named[subset] if subset in named else int(subset) if subset.isdigit() else float(subset) * n
+    return int(min(max(np.ceil(share), 1), n))
+
+
+def bin_cuts(counts: Sequence[tuple[int, int]], bins: int) -> list[int]:
+    """Last value of each bin but the largest, from ascending values and their counts.
+
+    Bins hold alike many rows; where one value fills several, the values behind it get bins of their own.
+    """
+    step = sum(n for _, n in counts) / bins if len(counts) > bins else 0
+    cuts, seen = [], 0
+    for (value, n), (_, following) in zip(counts, counts[1:]):
+        seen, target = seen + n, (len(cuts) + 1) * step
+        if abs(seen - target) < abs(seen + following - target):
+            cuts.append(value)
+    return cuts
+
+
+def tree_levels(codes: np.ndarray, ordered: list[bool], weight: np.ndarray, total: np.ndarray, tried: int, leaf: int, depth: int,
+                rng: np.random.Generator) -> list[np.ndarray]:
+    """Predictions of a regression tree for every cell, cut off after 0, 1, ... ``depth`` splits.
+
+    A cell has one code per feature, the weight of its training rows (0: none) and the sum of their labels. The values of
+    an unordered feature are split in the order of their means, those without rows last.
+    """
+    node, is_open, levels = np.zeros(codes.shape[1], np.int64), np.ones(1, bool), []
+    while True:
+        n = len(is_open)
+        weights, totals = np.bincount(node, weight, n), np.bincount(node, total, n)
+        levels.append((totals / weights)[node])
+        if len(levels) > depth:
+            return levels
+        allowed = rng.random((n, len(codes))).argsort(axis=1).argsort(axis=1) < tried
+        best, right = np.zeros(n), np.zeros(len(node), bool)
+        for code, in_order, may in zip(codes, ordered, allowed.T):
+            size = int(code.max()) + 1
+            w, t = (np.bincount(node * size + code, v, n * size).reshape(n, size) for v in (weight, total))
+            mean = np.divide(t, w, out=np.full(w.shape, np.inf), where=w > 0)
+            order = np.tile(np.arange(size), (n, 1)) if in_order else mean.argsort(axis=1, kind="stable")
+            w, t = (np.take_along_axis(v, order, axis=1).cumsum(axis=1) for v in (w, t))
+            rest, rest_total = weights[:, None] - w, totals[:, None] - t
+            fits = (w >= leaf) & (rest >= leaf) & (may & is_open)[:, None]
+            gain = np.where(fits, t**2 / np.maximum(w, 1) + rest_total**2 / np.maximum(rest, 1) - (totals**2 / weights)[:, None], 0)
+            cut = gain.argmax(axis=1)
+            gain = gain[np.arange(n), cut]
+            better = (gain > best)[node]
+            right = np.where(better, order.argsort(axis=1)[node, code] > cut[node], right)
+            best = np.maximum(best, gain)
+        split = best > 0
+        first = np.cumsum(1 + split) - (1 + split)
+        node = first[node] + (right & split[node])
+        is_open = np.repeat(split, 1 + split)
 
 
 def forest_grid_search(yearly: DataFrame, grid: dict | None = None, n_splits: int = 5, seed: int = 42) -> DataFrame:
@@ -178,29 +231,66 @@ def forest_grid_search(yearly: DataFrame, grid: dict | None = None, n_splits: in
 
     Rows are ordered by year then object; each fold trains on every row before its test block.
     Returns one row per setting and fold, plus one row per setting (fold null) with the mean.
-    """
-    from pyspark.ml.evaluation import RegressionEvaluator
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import RandomForestRegressor
 
+    Trees see a row only by its year, type, region and bin of allocated days. Every tree draws its own bootstrap of all rows,
+    which is summed by these cells once for all folds; trees then grow from the sums, each in a task of its own. A smaller
+    forest is the first trees of a larger one, and a shallow tree the top of a deep one.
+    """
     grid = FOREST_GRID | (grid or {})
     spark = yearly.sparkSession
-    data = object_year_features(yearly)
-    folds = expanding_folds(data, ["year", "object_id"], n_splits)
-    assembled = VectorAssembler(inputCols=["year_x", "days_x", "type_ix", "region_ix"], outputCol="features",
-                                handleInvalid="skip").transform(folds).persist()
-    evaluator = RegressionEvaluator(metricName="r2", labelCol="label", predictionCol="prediction")
-    results = []
-    for fold in range(1, n_splits + 1):
-        train = assembled.filter((F.col("fold") == fold) & (F.col("role") == "train"))
-        test = assembled.filter((F.col("fold") == fold) & (F.col("role") == "test"))
-        for trees, depth, subset, leaf in product(*(grid[name] for name in FOREST_GRID)):
-            forest = RandomForestRegressor(
-                numTrees=trees, maxDepth=depth, featureSubsetStrategy=subset, minInstancesPerNode=leaf, seed=seed, labelCol="label"
-            )
-            results.append((trees, depth, subset, leaf, fold, float(evaluator.evaluate(forest.fit(train).transform(test)))))
-    assembled.unpersist()
-    out = spark.createDataFrame(results, "num_trees int, max_depth int, feature_subset string, min_leaf int, fold int, r2 double")
+    row = F.xxhash64("object_id", "year", F.lit(seed)).alias("row")
+    ranked = global_positions(yearly.select("object_id", "year", "days", "object_type", "region", "consumption"), ["year", "object_id"])
+    n = ranked.count()
+    size = n // (n_splits + 1)
+    start = n - n_splits * size  # every fold trains on the rows before it
+    block = F.when(F.col("position") < start, 0).otherwise(F.floor((F.col("position") - start) / max(size, 1)) + 1).cast("int")
+    cuts = bin_cuts(ranked.groupBy("days").count().orderBy("days").collect(), DAY_BINS)
+    days_bin = sum(((F.col("days") > cut).cast("int") for cut in cuts), F.lit(0)).alias("days_bin")
+    rows = ranked.select(row, block.alias("block"), "year", days_bin, "object_type", "region", F.col("consumption").alias("label"))
+
+    trees = F.explode(F.sequence(F.lit(0), F.lit(max(grid["num_trees"]) - 1))).alias("tree")
+    chance = F.pmod(F.xxhash64("row", "tree"), F.lit(2**32)) / 2**32
+    drawn = rows.filter(F.col("block") < n_splits).select("*", trees).withColumn("chance", chance)
+    drawn = drawn.withColumn("times", sum(((F.col("chance") >= float(p)).cast("int") for p in POISSON), F.lit(0))).filter("times > 0")
+    sums = drawn.groupBy("block", "tree", *CELL).agg(F.sum("times").cast("double").alias("weight"), F.sum(F.col("times") * F.col("label")).alias("total"))
+    train = sums.select(F.explode(F.sequence(F.col("block") + 1, F.lit(n_splits))).alias("fold"), "tree", *CELL, "weight", "total")
+    label = F.col("label")
+    tested = checkpointed(rows.filter("block > 0").groupBy(F.col("block").alias("fold"), *CELL).agg(
+        F.count(label).alias("n"), F.sum(label).alias("sum"), F.sum(label**2).alias("squares")
+    ).withColumn("cell", F.monotonically_increasing_id()))
+    none = F.lit(0.0)
+    test = tested.select("fold", trees, *CELL, none.alias("weight"), none.alias("total"), "cell")
+
+    settings = [(*s, features_tried(s[2], s[0], len(CELL))) for s in product(*(grid[name] for name in FOREST_GRID))]
+    kinds = sorted({(tried, leaf) for *_, leaf, tried in settings})
+    depths = sorted(set(grid["max_depth"]))
+
+    def grow(key, cells):
+        import pandas as pd
+
+        fold, tree = map(int, key)
+        codes = np.stack([pd.factorize(cells[c], sort=True, use_na_sentinel=False)[0] for c in CELL])
+        asked = cells["cell"].notna().to_numpy()
+        weight, total = cells["weight"].to_numpy(), cells["total"].to_numpy()
+        parts = []
+        for tried, leaf in kinds:
+            rng = np.random.default_rng([seed, fold, tree, tried, leaf])
+            levels = tree_levels(codes, [True, True, False, False], weight, total, tried, leaf, depths[-1], rng)
+            parts += [pd.DataFrame({"cell": cells["cell"][asked].astype("int64"), "tree": tree, "tried": tried, "min_leaf": leaf, "max_depth": d,
+                                    "prediction": levels[d][asked]}) for d in depths]
+        return pd.concat(parts)
+
+    grown = train.withColumn("cell", F.lit(None).cast("long")).unionByName(test).groupBy("fold", "tree").applyInPandas(
+        grow, "cell long, tree int, tried int, min_leaf int, max_depth int, prediction double"
+    )
+    names = spark.createDataFrame(settings, "num_trees int, max_depth int, feature_subset string, min_leaf int, tried int")
+    forests = grown.join(F.broadcast(names), ["max_depth", "min_leaf", "tried"]).filter("tree < num_trees")
+    p = F.col("prediction")
+    scored = forests.groupBy("cell", *FOREST_GRID).agg(F.avg(p).alias("prediction")).join(tested, "cell").groupBy(*FOREST_GRID, "fold").agg(
+        F.sum(F.col("squares") - 2 * p * F.col("sum") + F.col("n") * p**2).alias("rss"),
+        (F.sum("squares") - F.sum("sum") ** 2 / F.sum("n")).alias("tss"),
+    )
+    out = checkpointed(scored.select(*FOREST_GRID, "fold", F.when(F.col("tss") > 0, 1 - F.col("rss") / F.col("tss")).alias("r2")))
     means = out.groupBy(*FOREST_GRID).agg(F.avg("r2").alias("r2")).select(
         *FOREST_GRID, F.lit(None).cast("int").alias("fold"), "r2"
     )

@@ -136,3 +136,22 @@ def test_forest_search_takes_a_grid(spark, sf001):
 
     out = jobs.forest_grid_search(spark, f"{sf001}/../sf0.001", {"num_trees": [2], "max_depth": [3]}).collect()
     assert {(r.num_trees, r.max_depth) for r in out} == {(2, 3)} and len(out) == 6
+
+
+def test_forest_search_does_not_depend_on_partitions(spark):
+    from tapwise.plans.models import forest_grid_search
+
+    rows = [(f"o{i}", 2010 + i % 6, 100 + i % 50, "AB"[i // 6 % 2], None if i % 7 == 0 else "r", float(i // 6 % 2 * 100 + i % 50)) for i in range(240)]
+    yearly = spark.createDataFrame(rows, "object_id string, year int, days long, object_type string, region string, consumption double")
+    grid = {"num_trees": [1, 5], "max_depth": [1, 6], "feature_subset": ["all", "auto"], "min_leaf": [1, 3]}
+    first, second = ({tuple(r)[:5]: r.r2 for r in forest_grid_search(yearly.repartition(n), grid).collect()} for n in (2, 5))
+    assert len(first) == 16 * 6 and first == pytest.approx(second)
+    assert first[5, 6, "all", 1, None] > 0.97 and first[5, 6, "all", 1, None] > first[5, 1, "all", 1, None] > 0.8
+    assert first[1, 6, "auto", 1, 3] == first[1, 6, "all", 1, 3]
+
+
+def test_trees_keep_leaves_large_enough():
+    codes, labels = np.array([[0, 1, 2, 3], [0, 0, 0, 0]]), np.array([0.0, 0.0, 0.0, 8.0])
+    grow = lambda leaf: [level.tolist() for level in models.tree_levels(codes, [True, False], np.ones(4), labels, 2, leaf, 2, np.random.default_rng(1))]
+    assert grow(1) == [[2] * 4, [0, 0, 0, 8], [0, 0, 0, 8]]
+    assert grow(2) == [[2] * 4, [0, 0, 4, 4], [0, 0, 4, 4]]

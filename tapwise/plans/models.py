@@ -162,7 +162,7 @@ def expanding_folds(rows: DataFrame, order: Sequence[str], n_splits: int = 5) ->
 FOREST_GRID = {"num_trees": [10, 30], "max_depth": [4, 8], "feature_subset": ["onethird"], "min_leaf": [1]}
 
 
-DAY_BINS = 32
+DAY_BINS = 128
 POISSON = np.cumsum([np.exp(-1) / np.prod(np.arange(1.0, k + 1)) for k in range(10)])  # how often a bootstrap takes a row
 CELL = ["year", "days_bin", "object_type", "region"]
 
@@ -190,12 +190,13 @@ def bin_cuts(counts: Sequence[tuple[int, int]], bins: int) -> list[int]:
     return cuts
 
 
-def tree_levels(codes: np.ndarray, ordered: list[bool], weight: np.ndarray, total: np.ndarray, tried: int, leaf: int, depth: int,
+def tree_levels(codes: np.ndarray, scales: list[np.ndarray | None], weight: np.ndarray, total: np.ndarray, tried: int, leaf: int, depth: int,
                 rng: np.random.Generator) -> list[np.ndarray]:
     """Predictions of a regression tree for every cell, cut off after 0, 1, ... ``depth`` splits.
 
-    A cell has one code per feature, the weight of its training rows (0: none) and the sum of their labels. The values of
-    an unordered feature are split in the order of their means, those without rows last.
+    A cell has one code per feature, the weight of its training rows (0: none) and the sum of their labels. A feature with
+    a scale, the ascending values of its codes, is split halfway between two values with rows; the codes of any other are
+    split in the order of their means, those without rows last.
     """
     node, is_open, levels = np.zeros(codes.shape[1], np.int64), np.ones(1, bool), []
     while True:
@@ -206,19 +207,24 @@ def tree_levels(codes: np.ndarray, ordered: list[bool], weight: np.ndarray, tota
             return levels
         allowed = rng.random((n, len(codes))).argsort(axis=1).argsort(axis=1) < tried
         best, right = np.zeros(n), np.zeros(len(node), bool)
-        for code, in_order, may in zip(codes, ordered, allowed.T):
+        for code, scale, may in zip(codes, scales, allowed.T):
             size = int(code.max()) + 1
             w, t = (np.bincount(node * size + code, v, n * size).reshape(n, size) for v in (weight, total))
-            mean = np.divide(t, w, out=np.full(w.shape, np.inf), where=w > 0)
-            order = np.tile(np.arange(size), (n, 1)) if in_order else mean.argsort(axis=1, kind="stable")
+            filled = w > 0
+            mean = np.divide(t, w, out=np.full(w.shape, np.inf), where=filled)
+            order = np.tile(np.arange(size), (n, 1)) if scale is not None else mean.argsort(axis=1, kind="stable")
             w, t = (np.take_along_axis(v, order, axis=1).cumsum(axis=1) for v in (w, t))
             rest, rest_total = weights[:, None] - w, totals[:, None] - t
             fits = (w >= leaf) & (rest >= leaf) & (may & is_open)[:, None]
             gain = np.where(fits, t**2 / np.maximum(w, 1) + rest_total**2 / np.maximum(rest, 1) - (totals**2 / weights)[:, None], 0)
             cut = gain.argmax(axis=1)
             gain = gain[np.arange(n), cut]
-            better = (gain > best)[node]
-            right = np.where(better, order.argsort(axis=1)[node, code] > cut[node], right)
+            if scale is None:
+                above = order.argsort(axis=1)[node, code] > cut[node]
+            else:
+                following = (filled & (np.arange(size) > cut[:, None])).argmax(axis=1)
+                above = scale[code] > ((scale[cut] + scale[following]) / 2)[node]
+            right = np.where((gain > best)[node], above, right)
             best = np.maximum(best, gain)
         split = best > 0
         first = np.cumsum(1 + split) - (1 + split)
@@ -244,7 +250,9 @@ def forest_grid_search(yearly: DataFrame, grid: dict | None = None, n_splits: in
     size = n // (n_splits + 1)
     start = n - n_splits * size  # every fold trains on the rows before it
     block = F.when(F.col("position") < start, 0).otherwise(F.floor((F.col("position") - start) / max(size, 1)) + 1).cast("int")
-    cuts = bin_cuts(ranked.groupBy("days").count().orderBy("days").collect(), DAY_BINS)
+    lengths = ranked.groupBy("days").count().orderBy("days").collect()
+    cuts = bin_cuts(lengths, DAY_BINS)
+    bin_ends = np.array(cuts + [days for days, _ in lengths[-1:]])
     days_bin = sum(((F.col("days") > cut).cast("int") for cut in cuts), F.lit(0)).alias("days_bin")
     rows = ranked.select(row, block.alias("block"), "year", days_bin, "object_type", "region", F.col("consumption").alias("label"))
 
@@ -269,13 +277,14 @@ def forest_grid_search(yearly: DataFrame, grid: dict | None = None, n_splits: in
         import pandas as pd
 
         fold, tree = map(int, key)
-        codes = np.stack([pd.factorize(cells[c], sort=True, use_na_sentinel=False)[0] for c in CELL])
+        codes, values = zip(*(pd.factorize(cells[c], sort=True, use_na_sentinel=False) for c in CELL))
+        scales = [values[0].to_numpy(), bin_ends[values[1]], None, None]
         asked = cells["cell"].notna().to_numpy()
         weight, total = cells["weight"].to_numpy(), cells["total"].to_numpy()
         parts = []
         for tried, leaf in kinds:
             rng = np.random.default_rng([seed, fold, tree, tried, leaf])
-            levels = tree_levels(codes, [True, True, False, False], weight, total, tried, leaf, depths[-1], rng)
+            levels = tree_levels(np.stack(codes), scales, weight, total, tried, leaf, depths[-1], rng)
             parts += [pd.DataFrame({"cell": cells["cell"][asked].astype("int64"), "tree": tree, "tried": tried, "min_leaf": leaf, "max_depth": d,
                                     "prediction": levels[d][asked]}) for d in depths]
         return pd.concat(parts)

@@ -152,6 +152,12 @@ def test_forest_search_does_not_depend_on_partitions(spark):
 
 def test_trees_keep_leaves_large_enough():
     codes, labels = np.array([[0, 1, 2, 3], [0, 0, 0, 0]]), np.array([0.0, 0.0, 0.0, 8.0])
-    grow = lambda leaf: [level.tolist() for level in models.tree_levels(codes, [True, False], np.ones(4), labels, 2, leaf, 2, np.random.default_rng(1))]
+    grow = lambda leaf: [level.tolist() for level in models.tree_levels(codes, [np.arange(4), None], np.ones(4), labels, 2, leaf, 2, np.random.default_rng(1))]
     assert grow(1) == [[2] * 4, [0, 0, 0, 8], [0, 0, 0, 8]]
     assert grow(2) == [[2] * 4, [0, 0, 4, 4], [0, 0, 4, 4]]
+
+
+def test_trees_split_halfway_between_known_values():
+    codes, weight = np.array([[0, 1, 2, 3]]), np.array([1.0, 0, 0, 1])
+    levels = models.tree_levels(codes, [np.array([10, 12, 40, 50])], weight, np.array([0.0, 0, 0, 9]), 1, 1, 1, np.random.default_rng(1))
+    assert levels[1].tolist() == [0, 0, 9, 9]

@@ -48,11 +48,16 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document; ``intact`` says that they decode to its very text."""
+    """Token ids of every document; ``intact`` says that they decode to its very text.
+
+    The ids are written before they are decoded. In one plan every running task would keep two
+    worker processes, each with a vocabulary and a batch of texts.
+    """
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
-    encoded = encode(docs.withColumn("_digest", digest), ranks, carry=["lang", "source", "_digest"])
-    return decode(encoded, ranks).select(
+    path = new_run_dir(spark, "encoded_tokens")
+    encode(docs.withColumn("_digest", digest), ranks, carry=["lang", "source", "_digest"]).write.parquet(path)
+    return decode(spark.read.parquet(path), ranks).select(
         "doc_id", "carry.lang", "carry.source", F.size("tokens").alias("n_tokens"), "tokens",
         (F.sha2("decoded", 256) == F.col("carry")["_digest"]).alias("intact"),
     )

@@ -35,3 +35,9 @@ def test_odd_rows(spark, sf001, number):
         docs = docs.withColumn("doc_id", F.when(F.col("doc_id") >= 100, F.col("doc_id") - 100).otherwise(F.col("doc_id") + 10_000))
     assert STAGES[number][1](spark, docs, sf001).count() > 0
     assert STAGES[number][1](spark, docs.limit(0), sf001).count() == 0
+
+
+def test_a_task_of_the_encoding_runs_one_worker(spark, sf001, capsys):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").limit(10)
+    dict(STAGES)["token_encoding"](spark, docs, sf001).explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1

@@ -204,6 +204,31 @@ def mark_spans(table: pa.Table, length: int) -> pa.Table:
     return chunks.pack(rows, MARKS)
 
 
+def cut_windows(raw: np.ndarray, offsets: np.ndarray, spans: Spans, marks: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes and runs that each text loses with the marked windows of its spans, and the bytes left of all texts.
+
+    Positions and counts take many times the memory of the bytes they stand for, so they are held for one slice at a time.
+    """
+    losses, runs, kept = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint8)]
+    some = np.flatnonzero(marks)
+    for a, b in slices(offsets):
+        part, cuts = raw[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
+        own = some[slice(*np.searchsorted(spans.row[some], [a, b]))]
+        windows = spans.windows[own]
+        index = np.repeat(own, windows)
+        window = np.arange(len(index)) - np.repeat(np.cumsum(windows) - windows, windows)
+        gone = (marks[index] >> window.astype(np.uint64)) & np.uint64(1) > 0
+        removed = covered(spans.start[index[gone]] + window[gone] - offsets[a], length, len(part))
+        begins = removed.copy()
+        begins[1:] &= ~removed[:-1]
+        inner = cuts[:-1][cuts[:-1] < len(part)]
+        begins[inner] = removed[inner]
+        for counts, flags in ((losses, removed), (runs, begins)):
+            counts.append(np.diff(np.append(0, np.cumsum(flags))[cuts]))
+        kept.append(part[~removed])
+    return np.concatenate(losses), np.concatenate(runs), np.concatenate(kept)
+
+
 def remove_earlier_text(docs: DataFrame, length: int = MATCH_BYTES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Drop every byte covered by a string of ``length`` bytes that a document with a smaller id also holds.
 
@@ -266,23 +291,11 @@ def remove_earlier_text(docs: DataFrame, length: int = MATCH_BYTES, id_col: str
         least = docs[order][new][np.cumsum(new) - 1]
         later = order[docs[order] > least]
         mark[later] = (np.uint64(1) << spans.windows[later].astype(np.uint64)) - np.uint64(1)
-        some = np.flatnonzero(mark)
-        index = np.repeat(some, spans.windows[some])
-        firsts = np.cumsum(spans.windows[some]) - spans.windows[some]
-        window = np.arange(len(index)) - np.repeat(firsts, spans.windows[some])
-        gone = (mark[index] >> window.astype(np.uint64)) & np.uint64(1) > 0
-        removed = covered(spans.start[index[gone]] + window[gone], length, len(raw))
-        total = np.append(0, np.cumsum(removed))
-        begins = removed.copy()
-        begins[1:] &= ~removed[:-1]
-        inner = offsets[:-1][offsets[:-1] < len(raw)]
-        begins[inner] = removed[inner]
-        runs = np.append(0, np.cumsum(begins))
-        kept = offsets - total[offsets]
-        data = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(table), [None, pa.py_buffer(kept.astype(np.int64)), pa.py_buffer(raw[~removed])])
+        removed, runs, kept = cut_windows(raw, offsets, spans, mark, length)
+        ends = np.append(0, np.cumsum(np.diff(offsets) - removed))
+        data = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(table), [None, pa.py_buffer(ends), pa.py_buffer(kept)])
         return pa.table({
-            "doc_id": table["doc_id"], "n_bytes": np.diff(offsets), "n_removed": np.diff(total[offsets]), "n_spans": np.diff(runs[offsets]),
-            "kept": data.cast(pa.binary()),
+            "doc_id": table["doc_id"], "n_bytes": np.diff(offsets), "n_removed": removed, "n_spans": runs, "kept": data.cast(pa.binary()),
         })
 
     asked = dealt.applyInArrow(anchors, "chunk int, shard int, anchors binary")
